@@ -8,10 +8,14 @@ that publish tables write them under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock
-from shiftlens.plans import events
-from shiftlens.sources.tables import Sources
+from shiftlens.config import DEFAULT_CONFIG
+from shiftlens.plans import assignments, business, clickstream, events, fill_rate, profile, quality, reports, vectors
+from shiftlens.session import new_run_token, shared_dir
+from shiftlens.sources import sinks
+from shiftlens.sources.tables import Sources, source_row_counts
 
 
 def _ctx(spark: SparkSession, root: str, as_of) -> tuple[Sources, Clock]:
@@ -65,3 +69,505 @@ def pair_upcoming_total(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     """Counts of all future shifts per worker and business."""
     src, clock = _ctx(spark, root, as_of)
     return events.pair_upcoming(src, clock, mode="total")
+
+
+# --- worker profile, quiz, experience ------------------------------------------------
+
+def worker_profile(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Profile flags, days since activity and tier milestones per worker with a status."""
+    src, clock = _ctx(spark, root, as_of)
+    return profile.worker_profile(src, clock)
+
+
+def quiz_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Quiz attempts, passes and recency per worker."""
+    src, clock = _ctx(spark, root, as_of)
+    return profile.quiz_features(src, clock)
+
+
+def experience_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Counts and months of self-reported experience per worker."""
+    src, clock = _ctx(spark, root, as_of)
+    return profile.experience_features(src, clock)
+
+
+def level_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Per worker and tier level: times reached, first and last time."""
+    return profile.level_milestones(Sources(spark, root).level_log)
+
+
+# --- clickstream ----------------------------------------------------------------------
+
+def app_user_id_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Clickstream user id text to integer worker ids."""
+    return clickstream.app_user_ids(Sources(spark, root).app_events)
+
+
+def app_session_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, worker and session rollup of the whole clickstream."""
+    return clickstream.app_session_rollup(Sources(spark, root).app_events)
+
+
+def session_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Five app-activity measures in five recency buckets per worker."""
+    src, clock = _ctx(spark, root, as_of)
+    return clickstream.session_features(src.app_events, clock)
+
+
+def session_recency_buckets(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                            edges=(1, 3, 7, 30)) -> DataFrame:
+    """Session rollup summed per worker and disjoint recency bucket."""
+    src, clock = _ctx(spark, root, as_of)
+    return clickstream.session_recency_buckets(clickstream.app_session_rollup(src.app_events), clock, edges)
+
+
+def app_url_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and chosen parameters of page URLs."""
+    return clickstream.app_url_parts(Sources(spark, root).app_events)
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users per day."""
+    return clickstream.approx_daily_active_users(Sources(spark, root).app_events)
+
+
+def top_event_types(spark: SparkSession, root: str, max_records: int | None = None) -> DataFrame:
+    """Event types by frequency with their rank."""
+    return clickstream.top_event_types(Sources(spark, root).app_events, max_records)
+
+
+def check_activity_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Activity days that do not follow the previous one by a day."""
+    return clickstream.check_activity_day_gaps(Sources(spark, root).app_events)
+
+
+def check_app_event_recency(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                            interval_days: int = 1) -> DataFrame:
+    """Stale-clickstream check against the clock."""
+    src, clock = _ctx(spark, root, as_of)
+    return clickstream.check_app_event_recency(src.app_events, clock, interval_days)
+
+
+# --- business features ----------------------------------------------------------------
+
+def shift_facts_flat(spark: SparkSession, root: str) -> DataFrame:
+    """One flat row per shift with its lookups."""
+    return business.shift_facts_flat(Sources(spark, root))
+
+
+def business_shift_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per business, company and type: volume, fill, ratings and rates."""
+    src, clock = _ctx(spark, root, as_of)
+    return business.business_shift_summary(src, clock)
+
+
+def business_cancellations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Past cancelled shifts per business."""
+    src, clock = _ctx(spark, root, as_of)
+    return business.business_cancellations(src, clock)
+
+
+def company_tenure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First filled shift date and tenure labels per company."""
+    src, clock = _ctx(spark, root, as_of)
+    return business.company_tenure(src, clock)
+
+
+def company_sector(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hospitality or Light Industrial per company."""
+    src, clock = _ctx(spark, root, as_of)
+    return business.company_sector(src, clock)
+
+
+def business_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The business feature vector for one clock."""
+    src, clock = _ctx(spark, root, as_of)
+    return business.business_features(src, clock)
+
+
+# --- fill rate --------------------------------------------------------------------
+
+def group_demand_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Seats requested, filled and cancelled per shift group, with labels."""
+    src = Sources(spark, root)
+    return fill_rate.group_demand_counts(business.shift_facts_flat(src), src.companies)
+
+
+def competing_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of the same region, position and week posted earlier."""
+    return fill_rate.competing_demand(Sources(spark, root))
+
+
+def shift_group_demand(spark: SparkSession, root: str) -> DataFrame:
+    """The fill-rate training row per shift group."""
+    return fill_rate.shift_group_demand(Sources(spark, root))
+
+
+def booking_cancel_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings paired with same-rank cancellations and the urgent label."""
+    return fill_rate.booking_cancel_pairs(Sources(spark, root))
+
+
+def booking_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The late-cancel training table."""
+    src, clock = _ctx(spark, root, as_of)
+    return fill_rate.booking_history(src, clock)
+
+
+def completed_shifts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                     target: str | None = None) -> DataFrame:
+    """Started, uncancelled shifts with length and rank, published as a table."""
+    src, clock = _ctx(spark, root, as_of)
+    target = target or f"{shared_dir(spark)}/completed_shifts"
+    return sinks.publish_table(fill_rate.completed_shifts(src, clock), target)
+
+
+def booking_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day and four-week booking cadence per booking."""
+    return fill_rate.booking_cadence(fill_rate.booking_cancel_pairs(Sources(spark, root)))
+
+
+def commute_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Home-to-business miles per shift and booking worker."""
+    src = Sources(spark, root)
+    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src)
+
+
+def commute_distance_reference_axes(spark: SparkSession, root: str) -> DataFrame:
+    """Commute miles with latitude and longitude in swapped roles, as first specified."""
+    src = Sources(spark, root)
+    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src, axis_order="reference")
+
+
+def business_centre_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Miles from each business place to its region's centre."""
+    return fill_rate.business_centre_distance(Sources(spark, root))
+
+
+def workload_style(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tenure and workload label per booking."""
+    src, clock = _ctx(spark, root, as_of)
+    return fill_rate.workload_style(fill_rate.booking_cancel_pairs(src), fill_rate.completed_shifts(src, clock))
+
+
+# --- assignments and calendars -----------------------------------------------------------
+
+def assignment_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Yesterday's assignments with pay, duration, lead time and local start."""
+    src, clock = _ctx(spark, root, as_of)
+    return assignments.assignment_features(src, clock)
+
+
+def assignment_lead_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar boundaries from assignment to shift start in five units."""
+    return assignments.assignment_lead_periods(Sources(spark, root))
+
+
+def local_shift_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Local and UTC calendar fields per shift group."""
+    return assignments.local_shift_calendar(Sources(spark, root))
+
+
+# --- table helpers --------------------------------------------------------------------
+
+def typed_source_read(spark: SparkSession, root: str) -> DataFrame:
+    """Every source table read with its declared schema, with its row count."""
+    return source_row_counts(spark, root)
+
+
+def pay_rate_buckets(spark: SparkSession, root: str, lo: float = 10.0, hi: float = 50.0,
+                     n: int = 8) -> DataFrame:
+    """Histogram of applicant pay rates."""
+    return reports.pay_rate_buckets(Sources(spark, root).shifts, lo, hi, n)
+
+
+def approx_rate_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of pay rate per region."""
+    return reports.approx_rate_percentiles(Sources(spark, root))
+
+
+def event_code_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per worker, undeleted log rows per known event code."""
+    return reports.event_code_pivot(Sources(spark, root).worker_log)
+
+
+def worker_features_long(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Worker history features in long form."""
+    src, clock = _ctx(spark, root, as_of)
+    return reports.features_long(events.worker_history(src, clock), ["ds", "id_worker_id"])
+
+
+def shift_event_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate key per worker-log row."""
+    return reports.shift_event_keys(Sources(spark, root).worker_log)
+
+
+def blank_to_null_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Work experience with empty strings as NULL."""
+    from shiftlens.functions.text import blank_to_null
+    return blank_to_null(Sources(spark, root).work_experience)
+
+
+def worker_geocode_points(spark: SparkSession, root: str) -> DataFrame:
+    """Worker home geocodes as two 32-bit coordinates."""
+    return reports.worker_geocode_points(Sources(spark, root).workers)
+
+
+def log_date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every log day with the rows created that day."""
+    return reports.log_date_spine(Sources(spark, root).worker_log)
+
+
+def number_series(spark: SparkSession, root: str) -> DataFrame:
+    """1 to the largest number of shifts in one group."""
+    return reports.number_series(spark, reports.largest_group_size(Sources(spark, root).shifts))
+
+
+# --- data checks ----------------------------------------------------------------------
+
+def check_overlapping_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_overlapping_shifts(Sources(spark, root).shifts)
+
+
+def check_shift_times(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_shift_times(Sources(spark, root).shift_groups)
+
+
+def check_geocode_share(spark: SparkSession, root: str, at_least: float = 0.95,
+                        at_most: float = 1.0) -> DataFrame:
+    return quality.check_geocode_share(Sources(spark, root).workers, at_least, at_most)
+
+
+def check_log_id_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_log_id_unique(Sources(spark, root).worker_log)
+
+
+def check_rejected_levels(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rejected_levels(Sources(spark, root).level_log)
+
+
+def check_event_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_event_codes(Sources(spark, root).worker_log)
+
+
+def check_rating_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rating_range(Sources(spark, root).shifts)
+
+
+def check_log_shift_links(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.check_log_shift_links(src.worker_log, src.shifts)
+
+
+def check_booking_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.check_booking_cardinality(src.worker_log, src.shifts)
+
+
+def check_feature_health(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Not-empty and not-constant checks of the worker history counters."""
+    src, clock = _ctx(spark, root, as_of)
+    history = events.worker_history(src, clock)
+    return quality.check_feature_health(history, [c for c in history.columns if c.startswith("rv_")])
+
+
+def check_vector_rowcount(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                          run_id: str = "check") -> DataFrame:
+    """The worker vector's row count against active and all workers."""
+    src, clock = _ctx(spark, root, as_of)
+    vector = vectors.worker_vector(vectors.worker_parts(src, clock), clock, run_id)
+    return quality.check_vector_rowcount(vector, src.workers)
+
+
+def feature_sets(src: Sources, clock: Clock, flags: DataFrame | None = None) -> list:
+    """(name, frame, key, not-null columns) of every checked feature set."""
+    flags = flags if flags is not None else events.shift_event_flags(src.worker_log)
+    w = ["id_worker_id"]
+    pair = ["id_worker_id", "id_business_id"]
+    return [
+        ("worker_history", events.worker_history(src, clock, flags=flags), w, None),
+        ("worker_upcoming", events.worker_upcoming(src, clock, flags=flags), w, None),
+        ("worker_profile", profile.worker_profile(src, clock), w, None),
+        ("quiz_features", profile.quiz_features(src, clock), w, None),
+        ("experience_features", profile.experience_features(src, clock), w, None),
+        ("session_features", clickstream.session_features(src.app_events, clock), w, None),
+        ("pair_history", events.pair_history(src, clock, flags=flags), pair, ["id_worker_id"]),
+        ("pair_upcoming", events.pair_upcoming(src, clock, flags=flags), pair, ["id_worker_id"]),
+        ("assignment_features", assignments.assignment_features(src, clock),
+         ["id_worker_id", "id_shift_id", "ts_event_recorded_at"], None),
+        ("shift_event_flags", flags, ["worker_id", "shift_id"], None),
+    ]
+
+
+def feature_contract_checks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Key checks of every feature set as one table of failure counts."""
+    src, clock = _ctx(spark, root, as_of)
+    return quality.feature_contract_checks(feature_sets(src, clock))
+
+
+# --- snapshots and the daily run ---------------------------------------------------------
+
+def _snapshots_root(spark: SparkSession, root_dir: str | None) -> str:
+    return (root_dir or f"{shared_dir(spark)}/snapshots").rstrip("/")
+
+
+def worker_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+                           snapshots: str | None = None, export_root: str | None = None) -> DataFrame:
+    """Append the worker vector of one clock as a run-stamped snapshot, export the run
+    and return the stored rows of this run."""
+    src, clock = _ctx(spark, root, as_of)
+    run_id = run_id or new_run_token()
+    table = f"{_snapshots_root(spark, snapshots)}/worker_vector"
+    sinks.snapshot_append(vectors.worker_vector(vectors.worker_parts(src, clock), clock, run_id), table)
+    return _stored_run(spark, table, "worker_vector", run_id, export_root)
+
+
+def business_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+                             snapshots: str | None = None, export_root: str | None = None) -> DataFrame:
+    """Append the business vector of one clock as a snapshot, export it, return this run's rows."""
+    src, clock = _ctx(spark, root, as_of)
+    run_id = run_id or new_run_token()
+    table = f"{_snapshots_root(spark, snapshots)}/business_vector"
+    sinks.snapshot_append(vectors.business_vector(business.business_features(src, clock), clock, run_id), table)
+    return _stored_run(spark, table, "business_vector", run_id, export_root)
+
+
+def pair_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+                         snapshots: str | None = None, export_root: str | None = None) -> DataFrame:
+    """Append the worker-business vector of one clock as a snapshot, export it, return this run's rows."""
+    src, clock = _ctx(spark, root, as_of)
+    run_id = run_id or new_run_token()
+    flags = events.shift_event_flags(src.worker_log)
+    vector = vectors.pair_vector(events.pair_history(src, clock, flags=flags),
+                                 events.pair_upcoming(src, clock, flags=flags), clock, run_id)
+    table = f"{_snapshots_root(spark, snapshots)}/pair_vector"
+    sinks.snapshot_append(vector, table)
+    return _stored_run(spark, table, "pair_vector", run_id, export_root)
+
+
+def _stored_run(spark: SparkSession, table: str, name: str, run_id: str, export_root: str | None) -> DataFrame:
+    stored = sinks.read_snapshots(spark, table).where(F.col("invocation_uuid") == run_id)
+    sinks.export_snapshot(stored, export_root or f"{shared_dir(spark)}/exports", name, run_id)
+    return stored
+
+
+def daily_feature_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+                      snapshots: str | None = None, export_root: str | None = None) -> DataFrame:
+    """The daily run: build every feature set for one clock, check their keys, append
+    and export the worker, business and pair snapshots. The worker-log rollup is
+    computed once and checkpointed to the shared folder, so the four jobs that
+    read it neither recompute it nor carry its lineage. Returns one row per
+    snapshot (name, rows) plus the failing checks, as (item, kind, value)."""
+    from shiftlens.session import ensure_checkpoint_dir
+    src, clock = _ctx(spark, root, as_of)
+    run_id = run_id or new_run_token()
+    ensure_checkpoint_dir(spark)
+    flags = events.shift_event_flags(src.worker_log).checkpoint()
+    base = _snapshots_root(spark, snapshots)
+    export_root = export_root or f"{shared_dir(spark)}/exports"
+    checks = quality.feature_contract_checks(feature_sets(src, clock, flags))
+    failing = checks.where(~F.col("passed")).select(
+        F.concat_ws(":", "feature_set", "check_name").alias("item"), F.lit("failed_check").alias("kind"),
+        F.col("failures").alias("value"))
+    outputs = {
+        "worker_vector": vectors.worker_vector(vectors.worker_parts(src, clock, flags=flags), clock, run_id),
+        "business_vector": vectors.business_vector(business.business_features(src, clock), clock, run_id),
+        "pair_vector": vectors.pair_vector(events.pair_history(src, clock, flags=flags),
+                                           events.pair_upcoming(src, clock, flags=flags), clock, run_id),
+    }
+    written = None
+    for name, vector in outputs.items():
+        table = f"{base}/{name}"
+        sinks.snapshot_append(vector, table)
+        stored = _stored_run(spark, table, name, run_id, export_root)
+        part = stored.agg(F.count(F.lit(1)).alias("value")).select(
+            F.lit(name).alias("item"), F.lit("snapshot_rows").alias("kind"), "value")
+        written = part if written is None else written.unionByName(part)
+    return written.unionByName(failing)
+
+
+def snapshot_diff(spark: SparkSession, root: str, as_of_a=DEFAULT_AS_OF, as_of_b="2026-03-16 12:00:00"
+                  ) -> DataFrame:
+    """Rows of the worker vector present at only one of two clocks (key and features
+    compared, NULL matching NULL, duplicates ignored)."""
+    from shiftlens.operators.checks import check_equality
+    src = Sources(spark, root)
+    flags = events.shift_event_flags(src.worker_log)
+    ca, cb = Clock.at(as_of_a), Clock.at(as_of_b)
+    a = vectors.worker_vector(vectors.worker_parts(src, ca, flags=flags), ca, "a")
+    b = vectors.worker_vector(vectors.worker_parts(src, cb, flags=flags), cb, "b")
+    cols = [c for c in a.columns if c not in ("date", "invocation_uuid")]
+    return check_equality(a, b, cols).select("which_diff", "key")
+
+
+def snapshot_diff_failures(spark: SparkSession, root: str, as_of_a=DEFAULT_AS_OF,
+                           as_of_b="2026-03-16 12:00:00") -> int:
+    """Failure count of the snapshot equality check: differing rows plus the
+    absolute difference of the two sides' row counts."""
+    from shiftlens.operators.checks import check_equality, equality_failures
+    src = Sources(spark, root)
+    ca, cb = Clock.at(as_of_a), Clock.at(as_of_b)
+    a = vectors.worker_vector(vectors.worker_parts(src, ca), ca, "a")
+    b = vectors.worker_vector(vectors.worker_parts(src, cb), cb, "b")
+    cols = [c for c in a.columns if c not in ("date", "invocation_uuid")]
+    return equality_failures(a, b, check_equality(a, b, cols))
+
+
+# --- storage jobs ------------------------------------------------------------------------
+
+def compact_worker_log(spark: SparkSession, root: str, table_dir: str | None = None,
+                       target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Rewrite the worker log into files of about ``target_file_bytes``, each sorted by
+    worker, time and id, publish it as the table's new version and refresh its
+    statistics. Returns the rewritten rows."""
+    src = Sources(spark, root)
+    table_dir = table_dir or f"{shared_dir(spark)}/worker_log_compacted"
+    from shiftlens.sources.tables import table_path
+    size = sinks.folder_size(spark, table_path(root, "worker_log"))
+    return sinks.compact_table(src.worker_log, table_dir, ["worker_id", "created_at", "id"], size,
+                               target_file_bytes, table_name="worker_log_compacted")
+
+
+def table_layout_profile(spark: SparkSession, root: str, sort_key=("worker_id", "created_at", "id")) -> DataFrame:
+    """File layout of the stored worker log."""
+    from shiftlens.sources.tables import table_path
+    return sinks.table_layout_profile(spark, table_path(root, "worker_log"), list(sort_key))
+
+
+def worker_log_backfill(spark: SparkSession, root: str, start=None, stop=None, full_refresh: bool = True,
+                        target: str | None = None) -> DataFrame:
+    """Load the worker log into a target one week at a time, resuming after the
+    target's newest created_at. Without bounds, the log's own first and last
+    days (widened by a day) are used. Returns the target's rows."""
+    import datetime as dt
+    src = Sources(spark, root)
+    log = src.worker_log
+    if start is None or stop is None:
+        row = log.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+        start = start or dt.datetime.combine(row["lo"].date(), dt.time()) - dt.timedelta(days=1)
+        stop = stop or dt.datetime.combine(row["hi"].date(), dt.time()) + dt.timedelta(days=2)
+    start, stop = Clock.at(start).as_of_value, Clock.at(stop).as_of_value
+    target = target or f"{shared_dir(spark)}/worker_log_backfill"
+    sinks.period_backfill(lambda lo, hi: sinks.between_bounds(log, "created_at", lo, hi), target, "created_at",
+                          start, stop, spark, "week", full_refresh)
+    return sinks.read_version(spark, target)
+
+
+def delimited_export(spark: SparkSession, root: str, where: str | None = "is_cancelled = 0",
+                     delimiter: str = ",", header: bool = False, null_as: str = "", escape: bool = True,
+                     max_file_bytes: int = 1024 * 1024, path: str | None = None) -> DataFrame:
+    """Export shifts meeting ``where`` as delimited text and return the exported lines."""
+    path = path or f"{shared_dir(spark)}/exports/shifts-{new_run_token()}"
+    sinks.export_table(Sources(spark, root).shifts, path, where=where, delimiter=delimiter, header=header,
+                       null_as=null_as, escape=escape, max_file_bytes=max_file_bytes, manifest=True)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def worker_log_validated_ingest(spark: SparkSession, root: str, clean: str | None = None,
+                                quarantine: str | None = None) -> DataFrame:
+    """Distinct worker-log rows split into a clean table and a quarantine with reasons."""
+    from shiftlens.plans.ingest import validated_worker_log
+    src = Sources(spark, root)
+    base = shared_dir(spark)
+    return validated_worker_log(src.worker_log, src.shifts, clean or f"{base}/worker_log_clean",
+                                quarantine or f"{base}/worker_log_quarantine")

@@ -1,0 +1,360 @@
+"""Fill-rate jobs: shift-group demand, bookings with their cancellations, the
+worker's record at booking time, booking cadence, commute distance, workload
+style and nearby worker supply.
+
+Every "strictly before" lookup here is a point-in-time join written as an
+ordered union and a running aggregate (:mod:`shiftlens.operators.joins`), so
+no job pairs each booking with every earlier row of the same worker. The
+running windows are split by calendar day, so a worker or a region holding a
+large share of all rows is spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftlens.clock import Clock
+from shiftlens.config import DEFAULT_CONFIG, URGENT_HOURS, FeatureConfig
+from shiftlens.functions.dates import day_of_week, elapsed
+from shiftlens.functions.geo import geocode_part, sphere_miles
+from shiftlens.operators.joins import (
+    earlier_peers, interval_overlap_sums, neighbour_count, prior_aggregate, prior_excluding,
+    trailing_day_totals, valid_from_lookup)
+from shiftlens.operators.shape import rule_labels, threshold_band
+from shiftlens.operators.windows import Measure, sequence_rank
+from shiftlens.plans.business import shift_facts_flat
+from shiftlens.sources.tables import Sources
+
+DEFECT_CODES = [15, 26, 43]
+
+
+def _day(col: str):
+    return F.to_date(F.col(col))
+
+
+# --- shift-group demand ---------------------------------------------------------------
+
+def group_demand_counts(flat: DataFrame, companies: DataFrame,
+                        cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per shift group: seats requested, filled and cancelled, calendar flags,
+    length and wages, wage band, lead days, pricing type and sector."""
+    comp = companies.select(F.col("id").alias("company_id"), "has_enabled_position_rate",
+                            "business_type_reference")
+    rows = flat.join(comp, "company_id", "left")
+    started = F.col("actual_starts_at").isNotNull() & (F.col("is_cancelled") == 0)
+    agg = rows.groupBy("shift_group_id").agg(
+        F.count_distinct("shift_id").alias("requested_pros"),
+        F.count_distinct(F.when(started, F.col("worker_id"))).alias("fill_0d"),
+        F.sum("is_cancelled").cast("bigint").alias("bus_cancel"),
+        F.max("starts_at").alias("starts_at"), F.max("ends_at").alias("ends_at"),
+        F.max("created_at").alias("created_at"),
+        F.max("booking_applicant_rate_usd").alias("rate"),
+        F.max("has_enabled_position_rate").alias("__fixed"),
+        F.max("business_type_reference").alias("__type"))
+    length = elapsed("hour", "starts_at", "ends_at")
+    dow = day_of_week("starts_at")
+    return agg.select(
+        "shift_group_id", "requested_pros", "fill_0d", "bus_cancel",
+        (F.col("requested_pros") - F.col("bus_cancel")).alias("final_requested"),
+        F.when(dow.isin(0, 6), 1).otherwise(0).cast("int").alias("weekend_gig"),
+        F.when(F.hour("starts_at") > 18, 1).otherwise(0).cast("int").alias("night"),
+        length.alias("shift_length"),
+        (length * F.col("rate")).alias("total_shift_wages"),
+        threshold_band(F.col("rate"), list(cfg.wage_band_edges), null_band=5).alias("wage_bucket_num"),
+        elapsed("day", "created_at", "starts_at").alias("created_days_to_shift"),
+        F.when(F.col("__fixed") == 1, F.lit("fixed")).otherwise(F.lit("flexible")).alias("pricing_type"),
+        F.when(F.col("__type").isNotNull() & (F.col("__type") != cfg.industrial_business_type),
+               F.lit("Hospitality")).otherwise(F.lit("Light Industrial")).alias("industry"))
+
+
+def group_attributes(src: Sources) -> DataFrame:
+    """Per shift group with at least one shift: region display name of the template's
+    business, template position, Monday week of the start, seats, creation time and rate."""
+    seats = src.shifts.groupBy("shift_group_id").agg(F.count(F.lit(1)).alias("requested"))
+    groups = src.shift_groups.select(F.col("id").alias("shift_group_id"), "gig_id", "created_at",
+                                     "starts_at", "booking_applicant_rate_usd")
+    templates = src.gig_templates.select(F.col("id").alias("gig_id"), "business_id", "position_fk_id")
+    businesses = src.businesses.select(F.col("id").alias("business_id"),
+                                       F.col("regionmapping_id").alias("__region"))
+    regions = src.regions.select(F.col("id").alias("__region"), F.col("displayname").alias("region"))
+    out = (groups.join(seats, "shift_group_id")
+           .join(templates, "gig_id", "left").join(businesses, "business_id", "left")
+           .join(regions, "__region", "left"))
+    return out.select("shift_group_id", "region", F.col("position_fk_id").alias("position"),
+                      F.trunc(F.to_date("starts_at"), "week").alias("week"), "requested",
+                      "created_at", "booking_applicant_rate_usd")
+
+
+def competing_demand(src: Sources) -> DataFrame:
+    """Per shift group: groups of the same region, position and week posted strictly
+    earlier, their mean booking rate and their total seats.
+
+    The self-join on ``created_at <`` is a running aggregate per (region,
+    position, week) split by creation day, so a busy region and position is
+    never paired group by group.
+    """
+    attrs = group_attributes(src)
+    measures = [Measure("mp_shift_groups", "count", F.lit(1)),
+                Measure("__rate_sum", "sum", F.col("booking_applicant_rate_usd")),
+                Measure("__rate_n", "count", F.col("booking_applicant_rate_usd")),
+                Measure("mp_total_requested", "sum", F.col("requested"))]
+    peers = earlier_peers(attrs, ["region", "position", "week"], "created_at", measures,
+                          bucket=F.to_date(F.col("created_at")))
+    return peers.select(
+        "shift_group_id", "mp_shift_groups",
+        F.when(F.col("__rate_n") > 0, F.col("__rate_sum") / F.col("__rate_n")).alias("mp_avg_wage"),
+        F.col("mp_total_requested").cast("bigint").alias("mp_total_requested"))
+
+
+def shift_group_demand(src: Sources, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The fill-rate training row per shift group: who posted it, when, for how
+    long and at what rate; seats requested, filled and cancelled; and competing
+    demand posted earlier for the same region, position and week."""
+    flat = shift_facts_flat(src)
+    counts = group_demand_counts(flat, src.companies, cfg)
+    described = flat.groupBy("shift_group_id").agg(
+        F.max("business_id").alias("business_id"), F.max("business_name").alias("business_name"),
+        F.max("biz_region_name").alias("biz_region_name"), F.max("company_id").alias("company_id"),
+        F.max("company_name").alias("company_name"), F.max("business_type").alias("business_type"),
+        F.max("gig_position").alias("gig_position"), F.max("starts_at").alias("starts_at"),
+        F.max("ends_at").alias("ends_at"), F.max("created_at").alias("created_at"),
+        F.max("booking_applicant_rate_usd").alias("booking_applicant_rate_usd"),
+        F.avg("booking_applicant_rate_usd").alias("avg_wage"))
+    peers = competing_demand(src)
+    out = described.join(counts, "shift_group_id").join(peers, "shift_group_id", "left")
+    return out.select(
+        "shift_group_id", "business_id", "business_name", "biz_region_name", "company_id",
+        "company_name", "weekend_gig", "night", "shift_length", "total_shift_wages", "starts_at",
+        "ends_at", "created_at", "booking_applicant_rate_usd", "business_type", "industry",
+        "pricing_type", "wage_bucket_num", "gig_position", "avg_wage", "created_days_to_shift",
+        "requested_pros", "fill_0d", "bus_cancel", "final_requested",
+        F.coalesce(F.col("mp_shift_groups"), F.lit(0)).cast("bigint").alias("mp_shift_groups"),
+        "mp_avg_wage", "mp_total_requested")
+
+
+# --- bookings and cancellations ---------------------------------------------------------
+
+def shift_starts(src: Sources) -> DataFrame:
+    """Existing shifts that have an existing group, with the group's start and end."""
+    groups = src.shift_groups.select(F.col("id").alias("shift_group_id"), "starts_at", "ends_at")
+    return src.shifts.select(F.col("id").alias("shift_id"), "shift_group_id").join(groups, "shift_group_id")
+
+
+def urgent(cancel_time: str, start: str) -> F.Column:
+    """1 if fewer than 25 hour boundaries lie between the cancellation and the start
+    (a cancellation after the start included), else 0 (also with no cancellation)."""
+    return F.when(elapsed("hour", cancel_time, start) < URGENT_HOURS, 1).otherwise(0).cast("int")
+
+
+def booking_cancel_pairs(src: Sources) -> DataFrame:
+    """Each booking (code 9, distinct on worker, shift and time) paired with the
+    cancellation (code 10) of the same worker, shift and rank, plus the urgent label.
+    Deleted log rows count; a (worker, shift) pair is small, so ranking it is cheap."""
+    starts = shift_starts(src).select("shift_id", "starts_at")
+    log = src.worker_log
+    bookings = (log.where(F.col("event") == 9).select("worker_id", "shift_id", "created_at").distinct()
+                .join(starts, "shift_id"))
+    cancels = log.where(F.col("event") == 10).select("worker_id", "shift_id", "created_at")
+    ranked_b = sequence_rank(bookings, ["worker_id", "shift_id"], "created_at", "booked_shift_n")
+    ranked_c = sequence_rank(cancels, ["worker_id", "shift_id"], "created_at", "booked_shift_n")
+    pairs = ranked_b.join(ranked_c.withColumnRenamed("created_at", "pro_cancel_time"),
+                          ["worker_id", "shift_id", "booked_shift_n"], "left")
+    return pairs.select("shift_id", "worker_id", F.col("created_at").alias("booked_time"),
+                        F.col("booked_shift_n").cast("int"), "pro_cancel_time",
+                        urgent("pro_cancel_time", "starts_at").alias("urgent_defect_shift"))
+
+
+def completed_shifts(src: Sources, clock: Clock) -> DataFrame:
+    """Uncancelled shifts started before the clock, with hours (hour boundaries)
+    and the worker's rank by start (ties share a rank). The rank is a running
+    count split by start day, so one very busy worker spans many tasks."""
+    kept = src.shifts.where((F.col("is_cancelled") == 0) & (F.col("actual_starts_at") < clock.as_of))
+    kept = kept.select("worker_id", "actual_starts_at", "actual_ends_at",
+                       elapsed("hour", "actual_starts_at", "actual_ends_at").alias("shift_length"),
+                       F.col("id").alias("shift_id"))
+    ranked = sequence_rank(kept, ["worker_id"], "actual_starts_at", "completed_shift_n",
+                           bucket=_day("actual_starts_at"))
+    return ranked.select("worker_id", "actual_starts_at", "actual_ends_at", "shift_length", "shift_id",
+                         "completed_shift_n")
+
+
+def defects(src: Sources) -> DataFrame:
+    """No-shows, worker cancels and auto cancels logged under 25 hour boundaries
+    before the start (distinct), ranked per worker by log time."""
+    starts = shift_starts(src).select("shift_id", "starts_at")
+    d = (src.worker_log.where(F.col("event").isin(DEFECT_CODES))
+         .join(starts, "shift_id")
+         .where(elapsed("hour", "created_at", "starts_at") < URGENT_HOURS)
+         .select("created_at", "shift_id", "worker_id", "starts_at").distinct())
+    return sequence_rank(d, ["worker_id"], "created_at", "defect_n", bucket=_day("created_at"))
+
+
+def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The late-cancel training table: every shift with each of its bookings, the
+    paired cancellation and urgent label, and the booking worker's completed
+    shifts and defects on other shifts strictly before the booking time.
+
+    ``n_completed_shifts`` and ``n_defects`` are the largest ranks seen, not
+    counts, so tied times count once. Unbooked shifts keep one row with a NULL
+    worker.
+    """
+    pairs = booking_cancel_pairs(src)
+    bookings = pairs.select("worker_id", "shift_id", "booked_time").distinct()
+    per_worker = sequence_rank(bookings, ["worker_id"], "booked_time", "worker_booking_n",
+                               bucket=_day("booked_time"))
+    record = _completed_before(bookings, completed_shifts(src, clock))
+    defect_rows = defects(src).select("worker_id", "shift_id", F.col("created_at").alias("booked_time"),
+                                      F.col("defect_n"), F.col("created_at").alias("last_defect_time"))
+    prior_defects = prior_excluding(bookings, defect_rows, ["worker_id"], "booked_time", "shift_id",
+                                    ["defect_n", "last_defect_time"])
+    enriched = (pairs.join(per_worker, ["worker_id", "shift_id", "booked_time"], "left")
+                .join(record, ["worker_id", "shift_id", "booked_time"], "left")
+                .join(prior_defects, ["worker_id", "shift_id", "booked_time"], "left"))
+    flat = shift_facts_flat(src).where(F.col("starts_at").isNotNull())
+    out = flat.drop("worker_id").join(enriched, "shift_id", "left")
+    return out.select(
+        "shift_group_id", "shift_id", "business_id", "business_name", "gig_position", "biz_region_name",
+        "worker_id", F.col("starts_at").alias("shift_starttime"), F.col("ends_at").alias("shift_enddate"),
+        elapsed("hour", "starts_at", "ends_at").alias("shift_length"), "booked_time", "pro_cancel_time",
+        F.coalesce(F.col("urgent_defect_shift"), F.lit(0)).cast("int").alias("urgent_defect_shift"),
+        F.col("worker_booking_n").alias("booked_shift_n"),
+        threshold_band(F.col("booking_applicant_rate_usd"), list(cfg.wage_band_edges), null_band=5)
+        .alias("wage_bucket_num"),
+        "booking_applicant_rate_usd", "last_completed_shift", "first_completed_shift",
+        F.coalesce(F.col("n_completed_shifts"), F.lit(0)).cast("int").alias("n_completed_shifts"),
+        F.coalesce(F.col("defect_n"), F.lit(0)).cast("int").alias("n_defects"), "last_defect_time")
+
+
+def _completed_before(bookings: DataFrame, completed: DataFrame) -> DataFrame:
+    """First and last completed start, and the largest completed rank, strictly
+    before each booking of the same worker."""
+    events = completed.where(F.col("worker_id").isNotNull()).select(
+        "worker_id", F.col("actual_starts_at").alias("booked_time"), "completed_shift_n",
+        F.col("actual_starts_at").alias("__start"))
+    got = prior_aggregate(
+        bookings, events, ["worker_id"], "booked_time",
+        [Measure("last_completed_shift", "max", F.col("__start")),
+         Measure("first_completed_shift", "min", F.col("__start")),
+         Measure("n_completed_shifts", "max", F.col("completed_shift_n"))],
+        bucket=_day("booked_time"))
+    return got.select("worker_id", "shift_id", "booked_time", "last_completed_shift",
+                      "first_completed_shift", "n_completed_shifts")
+
+
+# --- booking cadence, commute, workload ------------------------------------------------
+
+def booking_cadence(pairs: DataFrame) -> DataFrame:
+    """Per booking: the worker's booking rows that day, and over the earlier days
+    within 28 days of the booking time the number of active days and the mean
+    rows per active day (0 when none). A booking not at midnight reaches back 27
+    whole days, one at midnight 28."""
+    daily = pairs.groupBy("worker_id", _day("booked_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("total"))
+    spans = trailing_day_totals(daily, ["worker_id"], "day", "total", [27, 28])
+    bookings = pairs.select("worker_id", "shift_id", "booked_time").distinct().withColumn(
+        "day", _day("booked_time"))
+    joined = bookings.join(spans, ["worker_id", "day"], "left")
+    at_midnight = F.col("booked_time") == F.col("day").cast("timestamp_ntz")
+    n_days = F.when(at_midnight, F.col("n_days_28")).otherwise(F.col("n_days_27"))
+    total = F.when(at_midnight, F.col("sum_28")).otherwise(F.col("sum_27"))
+    return joined.select(
+        "worker_id", "shift_id", "booked_time", F.col("total").cast("bigint").alias("same_day_booked_shifts"),
+        F.coalesce(n_days, F.lit(0)).cast("bigint").alias("n_days_shift_book"),
+        F.when(n_days > 0, total / n_days).otherwise(F.lit(0.0)).cast("double").alias("avg_shift_booked"))
+
+
+def commute_distance(pairs: DataFrame, src: Sources, axis_order: str = "geographic") -> DataFrame:
+    """Per shift and booking worker, the smallest great-circle miles from the
+    worker's home to the business place over the pair's bookings. Only bookings
+    made after the worker signed up, by workers with a home point and an inferred
+    region, count."""
+    templates = src.gig_templates.select(F.col("id").alias("gig_id"), "business_id")
+    places = src.businesses.select(F.col("id").alias("business_id"),
+                                   F.col("place_latitude").cast("float").alias("place_lat"),
+                                   F.col("place_longitude").cast("float").alias("place_lon"))
+    shift_place = (src.shifts.select(F.col("id").alias("shift_id"), "gig_id")
+                   .join(templates, "gig_id", "left").join(places, "business_id", "left"))
+    homes = src.workers.where(F.col("inferred_regionmapping_id").isNotNull()).select(
+        F.col("id").alias("home_worker"), "date_created",
+        geocode_part("geocode", 1).alias("home_lat"), geocode_part("geocode", 2).alias("home_lon")
+    ).where(F.col("home_lat").isNotNull() & F.col("home_lon").isNotNull())
+    booked = pairs.select("shift_id", "worker_id", "booked_time").join(shift_place, "shift_id", "left")
+    looked = valid_from_lookup(booked, homes, "worker_id", "home_worker", "booked_time", "date_created")
+    dist = sphere_miles("home_lat", "home_lon", "place_lat", "place_lon", axis_order)
+    return looked.groupBy("shift_id", "worker_id").agg(F.min(dist).alias("dist"))
+
+
+def business_centre_distance(src: Sources, cfg: FeatureConfig = DEFAULT_CONFIG,
+                             axis_order: str = "geographic") -> DataFrame:
+    """Miles from each business place to its region's centre (the region's geocode,
+    with one fixed longitude override); NULL without a region or a coordinate."""
+    regions = src.regions.where(F.col("geocode").isNotNull()).select(
+        F.col("id").alias("__rid"), "geocode", F.col("displayname").alias("bus_region_name"),
+        geocode_part("geocode", 1).alias("__clat"),
+        F.when(F.col("id") == cfg.centre_override_region, F.lit(cfg.centre_override_longitude).cast("float"))
+        .otherwise(geocode_part("geocode", 2)).alias("__clon"))
+    b = src.businesses.select(F.col("id").alias("business_id"), "name",
+                              F.col("place_latitude").alias("latitude"),
+                              F.col("place_longitude").alias("longitude"),
+                              F.col("place_regionmapping_id").alias("regionmapping_id"))
+    joined = b.join(regions, b["regionmapping_id"] == regions["__rid"], "left")
+    dist = sphere_miles("__clat", "__clon", "latitude", "longitude", axis_order)
+    return joined.groupBy("business_id", "name", "latitude", "longitude", "regionmapping_id", "geocode",
+                          "bus_region_name").agg(F.min(dist).alias("dist"))
+
+
+def workload_style(pairs: DataFrame, completed: DataFrame, idle_as_zero: bool = False) -> DataFrame:
+    """Label each booking (distinct worker, shift and time) by tenure and recent hours:
+    F14 (no first shift or booked under 15 days after it), inertia (no hours in
+    the previous week), overworked, fulltime, else multi_app. Hours come from
+    completed shifts overlapping the last 168 and 48 hours before the booking;
+    tied first shifts give one row each. A worker with no recent shift has NULL
+    weekly hours and is multi_app unless ``idle_as_zero``."""
+    bookings = pairs.select("worker_id", "shift_id", "booked_time").distinct()
+    spans = completed.where(F.col("worker_id").isNotNull())
+    hours = interval_overlap_sums(bookings, spans, ["worker_id"], "booked_time", "actual_starts_at",
+                                  "actual_ends_at", "shift_length", [168, 48],
+                                  bucket_of=lambda t: F.to_date(t))
+    first = spans.where(F.col("completed_shift_n") == 1).select(
+        "worker_id", F.col("actual_ends_at").alias("first_shift_end"))
+    rows = hours.join(first, "worker_id", "left")
+    week = F.when(F.col("n_168") > 0, F.col("sum_168"))
+    if idle_as_zero:
+        week = F.coalesce(week, F.lit(0))
+    h48 = F.col("sum_48")
+    label = rule_labels([
+        (F.col("first_shift_end").isNull() | (elapsed("day", "first_shift_end", "booked_time") < 15), "F14"),
+        (week == 0, "inertia"),
+        ((week > 50) | (h48 > 23), "overworked"),
+        ((week > 36) | (h48 > 15), "fulltime"),
+    ], "multi_app")
+    return rows.select("worker_id", "shift_id", "booked_time", "first_shift_end", label.alias("shift_style"))
+
+
+# --- nearby supply --------------------------------------------------------------------
+
+def zip_neighbours_from_codes(zips: DataFrame, column: str = "zipcode") -> DataFrame:
+    """A five-mile zip adjacency table that links each five-digit zip to itself and
+    to the next zip number (written with five or more digits)."""
+    z = zips.select(F.col(column).alias("zipcode")).where(F.col("zipcode").rlike("^[0-9]{5}$")).distinct()
+    nxt = F.format_string("%05d", F.col("zipcode").cast("int") + 1)
+    return (z.select("zipcode", F.col("zipcode").alias("zipcode_5mi"))
+            .unionByName(z.select("zipcode", nxt.alias("zipcode_5mi"))).distinct())
+
+
+def nearby_supply(groups: DataFrame, zip_edges: DataFrame, src: Sources) -> DataFrame:
+    """Per (business, shift group, creation time): distinct workers (by account)
+    living in a zip adjacent to the business's place zip who signed up strictly
+    before the group was created; 0 without a business, zip or neighbour.
+
+    Each worker counts once per place zip, at the first time it appears in any
+    neighbouring zip, and a running count per zip answers every group, so the
+    cost is linear in workers and groups rather than their product.
+    """
+    places = src.businesses.select(F.col("id").alias("business_id"), "place_zipcode")
+    probes = groups.select("business_id", "shift_group_id", "created_at").join(places, "business_id", "left")
+    counted = neighbour_count(probes, "place_zipcode", "created_at", zip_edges, "zipcode", "zipcode_5mi",
+                              src.workers, "zipcode", "user_id", "date_created", "pro_5mi",
+                              bucket=F.to_date(F.col("__t")))
+    return counted.select("business_id", "shift_group_id", "created_at", "pro_5mi")
