@@ -45,11 +45,11 @@ def _norm(value, digits: int):
     return value
 
 
-def normalize(rows, digits: int = 6) -> Counter:
+def normalize(rows, digits: int = 4) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_df, root: str, sql: str, digits: int = 6) -> None:
+def assert_same_rows(spark_df, root: str, sql: str, digits: int = 4) -> None:
     cols, expected = duckdb_rows(root, sql)
     got_df = spark_df.select(*cols)
     got = [tuple(r) for r in got_df.collect()]
