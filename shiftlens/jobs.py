@@ -571,3 +571,18 @@ def worker_log_validated_ingest(spark: SparkSession, root: str, clean: str | Non
     base = shared_dir(spark)
     return validated_worker_log(src.worker_log, src.shifts, clean or f"{base}/worker_log_clean",
                                 quarantine or f"{base}/worker_log_quarantine")
+
+
+def urgent_defect_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Train the urgent late-cancellation classifier and return its held-out metrics."""
+    from shiftlens.plans.model import train_urgent_defect_model
+    src, clock = _ctx(spark, root, as_of)
+    _, metrics, _ = train_urgent_defect_model(src, clock)
+    return metrics
+
+
+def nearby_supply(spark: SparkSession, root: str, groups: DataFrame, zip_edges: DataFrame) -> DataFrame:
+    """Distinct nearby workers signed up before each training row's creation time.
+    ``groups`` holds (business_id, shift_group_id, created_at) training rows and
+    ``zip_edges`` the (zipcode, zipcode_5mi) adjacency table."""
+    return fill_rate.nearby_supply(groups, zip_edges, Sources(spark, root))

@@ -334,15 +334,6 @@ def workload_style(pairs: DataFrame, completed: DataFrame, idle_as_zero: bool =
 
 # --- nearby supply --------------------------------------------------------------------
 
-def zip_neighbours_from_codes(zips: DataFrame, column: str = "zipcode") -> DataFrame:
-    """A five-mile zip adjacency table that links each five-digit zip to itself and
-    to the next zip number (written with five or more digits)."""
-    z = zips.select(F.col(column).alias("zipcode")).where(F.col("zipcode").rlike("^[0-9]{5}$")).distinct()
-    nxt = F.format_string("%05d", F.col("zipcode").cast("int") + 1)
-    return (z.select("zipcode", F.col("zipcode").alias("zipcode_5mi"))
-            .unionByName(z.select("zipcode", nxt.alias("zipcode_5mi"))).distinct())
-
-
 def nearby_supply(groups: DataFrame, zip_edges: DataFrame, src: Sources) -> DataFrame:
     """Per (business, shift group, creation time): distinct workers (by account)
     living in a zip adjacent to the business's place zip who signed up strictly
