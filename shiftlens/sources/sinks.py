@@ -285,7 +285,7 @@ def export_table(df: DataFrame, path: str, where: Column | str | None = None, de
     files = [p for p, _ in list_data_files(spark, path)]
     if manifest:
         import json
-        write_text_file(spark, f"{path.rstrip('/')}/manifest.json",
+        write_text_file(spark, f"{path.rstrip('/')}/_manifest.json",
                         json.dumps({"entries": [{"url": f, "mandatory": True} for f in files]}, indent=1))
     return files
 
