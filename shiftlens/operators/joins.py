@@ -100,7 +100,7 @@ def prior_aggregate(probes: DataFrame, events: DataFrame, by: list[str], ts: str
 
 
 def prior_excluding(probes: DataFrame, events: DataFrame, by: list[str], ts: str,
-                    differs_on: str, values: list[str]) -> DataFrame:
+                    differs_on: str, values: list[str], bucket_of=None) -> DataFrame:
     """As-of join that skips events on the probe's own ``differs_on`` value.
 
     Returns, for each probe, ``values`` of the latest strictly earlier event
@@ -112,7 +112,18 @@ def prior_excluding(probes: DataFrame, events: DataFrame, by: list[str], ts: str
     just before its current run of equal ``differs_on`` values. The last event
     before the probe answers unless it is on the probe's own value, in which
     case the event before its run does.
+
+    With ``bucket_of`` (a function of the time column giving a value that never
+    decreases with time, such as its day) that search runs inside each (key,
+    bucket). A probe without an answer in its own bucket takes one from the
+    earlier buckets: per bucket, the latest event (A) and the latest event on
+    another value than A's (B) are kept, and from all earlier buckets' A and B
+    the latest event (A*) and the latest one on another value than A*'s (B*)
+    are found; the answer is A* unless it is on the probe's value, else B*.
+    Every step is bounded by a bucket or by the number of buckets of a key.
     """
+    if bucket_of is not None:
+        return _prior_excluding_bucketed(probes, events, by, ts, differs_on, values, bucket_of)
     ev = events.where(F.col(ts).isNotNull() & F.col(differs_on).isNotNull())
     for k in by:
         ev = ev.where(F.col(k).isNotNull())
@@ -149,6 +160,47 @@ def prior_excluding(probes: DataFrame, events: DataFrame, by: list[str], ts: str
     return probes_out.select(*pr_cols, *[F.col(f"__pick.{v}").alias(v) for v in values])
 
 
+def _prior_excluding_bucketed(probes: DataFrame, events: DataFrame, by: list[str], ts: str,
+                              differs_on: str, values: list[str], bucket_of) -> DataFrame:
+    bkey = "__bucket"
+    keys = by + [bkey]
+    pr = probes.withColumn(bkey, bucket_of(F.col(ts)))
+    ev = events.where(F.col(ts).isNotNull() & F.col(differs_on).isNotNull())
+    for k in by:
+        ev = ev.where(F.col(k).isNotNull())
+    ev = ev.select(*by, ts, differs_on, *values).withColumn(bkey, bucket_of(F.col(ts)))
+    within = prior_excluding(pr, ev.withColumn("__hit", F.lit(1)), keys, ts, differs_on, values + ["__hit"])
+
+    # Per event bucket: the latest event (A) and the latest on another value (B).
+    item = F.struct(F.col(ts).alias("t"), F.col(differs_on).alias("d"), *[F.col(v).alias(v) for v in values])
+    tops = ev.groupBy(*keys).agg(F.max(item).alias("__a"))
+    second = (ev.join(tops, keys).where(F.col(differs_on) != F.col("__a.d"))
+              .groupBy(*keys).agg(F.max(item).alias("__b")))
+    per_bucket = tops.join(second, keys, "left")
+    # Through each event bucket: the latest event, and the latest on another value
+    # than that one's, from all (A, B) pairs up to the bucket (one row per bucket).
+    upto = Window.partitionBy(*by).orderBy(bkey).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    thru = per_bucket.select(
+        *by, F.col(bkey).alias("__event_bucket"), F.max("__a").over(upto).alias("__ta"),
+        F.flatten(F.collect_list(F.array(F.col("__a"), F.col("__b"))).over(upto)).alias("__cands"))
+    thru = thru.select(*by, "__event_bucket", "__ta", F.array_max(F.filter(
+        "__cands", lambda x: x.isNotNull() & (x["d"] != F.col("__ta.d")))).alias("__tb"))
+
+    # Each probe bucket looks at the latest event bucket strictly before it.
+    spine = (per_bucket.select(*keys, F.lit(1).alias("__s"))
+             .unionByName(pr.select(*keys).distinct().withColumn("__s", F.lit(0))))
+    before = Window.partitionBy(*by).orderBy(bkey, "__s").rowsBetween(Window.unboundedPreceding, -1)
+    mapped = (spine.withColumn("__event_bucket", F.last(F.when(F.col("__s") == 1, F.col(bkey)), True).over(before))
+              .where(F.col("__s") == 0).select(*keys, "__event_bucket"))
+    fallback = mapped.join(thru, by + ["__event_bucket"], "left").select(*keys, "__ta", "__tb")
+
+    joined = within.join(fallback, keys, "left")
+    chosen = F.when(F.col("__ta.d") != F.col(differs_on), F.col("__ta")).otherwise(F.col("__tb"))
+    hit = F.col("__hit").isNotNull()
+    picked = [F.when(hit, F.col(v)).otherwise(chosen.getField(v)).alias(v) for v in values]
+    return joined.select(*[c for c in probes.columns], *picked)
+
+
 def earlier_peers(df: DataFrame, by: list[str], ts: str,
                   measures: list[Measure], bucket: Column | None = None) -> DataFrame:
     """Theta self-join written as a running aggregate: for each row, aggregates over

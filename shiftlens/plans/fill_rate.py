@@ -207,7 +207,7 @@ def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CON
     defect_rows = defects(src).select("worker_id", "shift_id", F.col("created_at").alias("booked_time"),
                                       F.col("defect_n"), F.col("created_at").alias("last_defect_time"))
     prior_defects = prior_excluding(bookings, defect_rows, ["worker_id"], "booked_time", "shift_id",
-                                    ["defect_n", "last_defect_time"])
+                                    ["defect_n", "last_defect_time"], bucket_of=F.to_date)
     enriched = (pairs.join(per_worker, ["worker_id", "shift_id", "booked_time"], "left")
                 .join(record, ["worker_id", "shift_id", "booked_time"], "left")
                 .join(prior_defects, ["worker_id", "shift_id", "booked_time"], "left"))

@@ -107,3 +107,31 @@ def test_bucketed_rank_and_next_equal_plain_windows(spark, rows):
     b = {r["rid"]: r["nx"] for r in next_in_order(df.where(F.col("t").isNotNull()), ["k"], ["t", "rid"], "t", "nx",
                                                   bucket=F.to_date("t")).collect()}
     assert a == b
+
+
+def test_day_split_prior_excluding_matches_brute_force(spark, rows):
+    probes, events = rows
+    p = spark.createDataFrame(probes, "pid int, k int, t timestamp_ntz, d int")
+    e = spark.createDataFrame(events, "k int, t timestamp_ntz, d int, v int").withColumn("tv", F.col("t"))
+    got = prior_excluding(p, e, ["k"], "t", "d", ["tv"], bucket_of=lambda c: F.to_date(c))
+    res = {r["pid"]: r["tv"] for r in got.collect()}
+    assert len(res) == len(probes)
+    for pid, k, t, d in probes:
+        seen = [et for ek, et, ed, _ in events if k is not None and t is not None and ek == k
+                and et is not None and et < t and ed != d]
+        assert res[pid] == (max(seen) if seen else None), (pid, k, t, d)
+
+
+def test_day_split_prior_excluding_with_empty_days(spark):
+    rng = random.Random(11)
+    events = [(1, BASE + dt.timedelta(days=day, hours=rng.randrange(24)), rng.choice([10, 11]), 0)
+              for day in (1, 1, 1, 3, 3, 6) for _ in range(3)]
+    probes = [(i, 1, BASE + dt.timedelta(days=rng.randrange(8), hours=rng.randrange(24)), rng.choice([10, 11]))
+              for i in range(60)]
+    p = spark.createDataFrame(probes, "pid int, k int, t timestamp_ntz, d int")
+    e = spark.createDataFrame(events, "k int, t timestamp_ntz, d int, v int").withColumn("tv", F.col("t"))
+    got = prior_excluding(p, e, ["k"], "t", "d", ["tv"], bucket_of=lambda c: F.to_date(c))
+    res = {r["pid"]: r["tv"] for r in got.collect()}
+    for pid, k, t, d in probes:
+        seen = [et for _, et, ed, _ in events if et < t and ed != d]
+        assert res[pid] == (max(seen) if seen else None), (pid, t, d)
