@@ -42,13 +42,27 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
+# Stored tables whose schema was already checked in this process, keyed by path,
+# size and modification time, so a table that changes is checked again.
+_CHECKED: set[tuple[str, int, int, str]] = set()
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return int(status.getLen()), int(status.getModificationTime())
+
+
 def read_source(spark: SparkSession, root: str, name: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read one source table with its declared schema, checking the stored one first."""
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(name, stored, declared)
+    key = (path, *_file_stamp(spark, path), declared.simpleString())
+    if key not in _CHECKED:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -127,3 +127,14 @@ def test_compaction_keeps_rows_and_sorts_files(spark, scratch_dir):
     prof = sinks.table_layout_profile(spark, sinks.current_version_path(spark, f"{scratch_dir}/c"),
                                       ["worker_id", "created_at", "id"])
     assert prof.agg(F.max("pct_unsorted")).first()[0] == 0.0
+
+
+def test_typed_read_rejects_a_mismatched_file(spark, scratch_dir):
+    import pytest
+    from shiftlens.sources.tables import SchemaMismatchError, read_source
+    # a made-up regions table whose id is text instead of a 64-bit integer
+    bad = spark.createDataFrame([("1", "a", "A", "1,2", "UTC")], "id string, name string, displayname string, "
+                                                                 "geocode string, timezone string")
+    bad.write.parquet(f"{scratch_dir}/regions.parquet")
+    with pytest.raises(SchemaMismatchError):
+        read_source(spark, scratch_dir, "regions")
