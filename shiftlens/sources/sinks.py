@@ -107,6 +107,7 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """A small CSV with a header, double-quoted fields that may hold commas, and
     declared column types; empty fields are NULL."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 

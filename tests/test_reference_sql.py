@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same_rows
+from tests.compare import assert_same_rows
 from shiftlens import jobs
 from shiftlens.plans import reference_sql, reference_sql_names
 
