@@ -72,11 +72,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, naming one under the shared folder if unset."""
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
-        ckpt = shared_dir(spark) + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(ckpt)
+    """Make ``DataFrame.checkpoint`` usable and return its folder: the context's
+    folder if set, else the cluster's ``spark.checkpoint.dir``, else (only when
+    neither is named, as in local tests) a folder under the shared folder."""
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = None
+    if current:
+        return current
+    ckpt = _conf(spark, "spark.checkpoint.dir") or shared_dir(spark) + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(ckpt)
     return ckpt
 
 
