@@ -153,3 +153,12 @@ def ts_text_micros(ts: str | Column) -> Column:
     frac = F.pmod(epoch_micros(c), F.lit(1_000_000))
     return F.when(c.isNotNull(), F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit("."),
                                           F.lpad(frac.cast("string"), 6, "0")))
+
+
+def calendar_features(df, col: str, prefix: str = ""):
+    """Add day of week (Sunday 0), hour, weekend flag and night flag (hour above 18)."""
+    dow = day_of_week(col)
+    return (df.withColumn(f"{prefix}day_of_week", dow)
+              .withColumn(f"{prefix}hour", F.hour(col_of(col)).cast("int"))
+              .withColumn(f"{prefix}weekend", F.when(dow.isin(0, 6), 1).otherwise(0).cast("int"))
+              .withColumn(f"{prefix}night", F.when(F.hour(col_of(col)) > 18, 1).otherwise(0).cast("int")))

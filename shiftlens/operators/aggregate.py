@@ -136,3 +136,13 @@ def first_activity_cohort(df: DataFrame, by: list[str], ts: str, cond: Column |
     """First time of activity (optionally restricted by ``cond``) per key."""
     value = F.col(ts) if cond is None else F.when(cond, F.col(ts))
     return df.groupBy(*by).agg(F.min(value).alias(name))
+
+
+def distinct_counts(df: DataFrame, by: list[str], cols: dict[str, Column],
+                    where: dict[str, Column] | None = None) -> DataFrame:
+    """Exact distinct counts per group: ``cols`` maps output names to columns;
+    ``where`` optionally restricts a count to rows meeting a condition."""
+    where = where or {}
+    aggs = [F.count_distinct(F.when(where[name], c) if name in where else c).alias(name)
+            for name, c in cols.items()]
+    return df.groupBy(*by).agg(*aggs)

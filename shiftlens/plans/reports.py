@@ -71,6 +71,24 @@ def date_spine(bounds: DataFrame, start: str, end: str, name: str = "date_day")
     return bounds.where(F.col(end) > F.col(start)).select(F.explode(days).alias(name))
 
 
+def period_spine(spark: SparkSession, part: str, start: str, end: str) -> DataFrame:
+    """``date_<part>`` = start + i parts for i from 0 up to the boundaries crossed
+    from start to end, end excluded. Rows come from ``spark.range`` (distributed)."""
+    from shiftlens.clock import Clock
+    from shiftlens.functions.dates import add_periods, elapsed
+
+    def lit(value):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+    s, e = Clock.at(start).as_of_value, Clock.at(end).as_of_value
+    n = spark.range(1).select(elapsed(part, lit(s), lit(e)).alias("n")).first()["n"]
+    steps = spark.range(0, max(int(n), 0))
+    value = add_periods(lit(s), part, F.col("id").cast("int"))
+    if part.lower() in ("day", "week", "month", "quarter", "year"):
+        value = F.to_date(value)
+    return steps.select(value.alias(f"date_{part.lower()}"))
+
+
 def log_date_spine(worker_log: DataFrame) -> DataFrame:
     """Every day from the first to the last log day with the rows created that day (0 if none)."""
     per_day = worker_log.groupBy(F.to_date("created_at").alias("date_day")).agg(

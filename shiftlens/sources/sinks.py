@@ -306,6 +306,29 @@ def _with_header(lines: DataFrame, head: str) -> DataFrame:
     return lines.mapInPandas(prepend, "value string")
 
 
+def export_frame(df: DataFrame, path: str, fmt: str = "csv", where: Column | str | None = None,
+                 partition_by: list[str] | None = None, header: bool = False, delimiter: str = ",",
+                 null_as: str = "", compression: str | None = None, max_records_per_file: int | None = None,
+                 overwrite: bool = False) -> None:
+    """Export rows meeting ``where`` as quoted CSV or Parquet, optionally partitioned
+    by columns; for the escaped delimited text of the warehouse use :func:`export_table`."""
+    rows = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
+    writer = rows.write.mode("overwrite" if overwrite else "errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if compression:
+        writer = writer.option("compression", compression)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        (writer.option("header", header).option("sep", delimiter).option("nullValue", null_as)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
+    else:
+        raise ValueError("fmt must be 'csv' or 'parquet'")
+
+
 def export_snapshot(df: DataFrame, root: str, table: str, run_id: str, load_mode: str = "drop",
                     run_col: str = "invocation_uuid") -> list[str]:
     """Export one run's rows of a snapshot table: pipe-delimited with a header,
