@@ -252,39 +252,52 @@ def interval_overlap_sums(probes: DataFrame, spans: DataFrame, by: list[str], pr
     ``end > t - h`` and ``start <= t``, for each look-back ``h`` in hours.
 
     A span contributes exactly while ``start <= t < end + h``. Each span becomes
-    two events, ``+length`` at ``start`` and ``-length`` at ``end + h``, and a
-    running sum over the key's events up to the probe gives the answer. Events
-    at a probe's own time are applied before it, matching ``<=`` on the start
-    and ``>`` on the end. Spans whose interval is empty (``end + h <= start``)
-    emit nothing.
+    an opening event (``+length`` at ``start``) and, per look-back, a closing
+    event (``-length`` at ``end + h``); one running sum over the key's events up
+    to the probe answers every look-back at once. Events at a probe's own time
+    are applied before it, matching ``<=`` on the start and ``>`` on the end.
+    Spans whose interval is empty for a look-back (``end + h <= start``) emit
+    nothing for it.
     """
-    results = probes
+    s = spans.where(F.col(start).isNotNull() & F.col(end).isNotNull() & F.col(length).isNotNull())
+    for k in by:
+        s = s.where(F.col(k).isNotNull())
+    parts = []
     for h in lookback_hours:
-        s = spans.where(F.col(start).isNotNull() & F.col(end).isNotNull() & F.col(length).isNotNull())
-        for k in by:
-            s = s.where(F.col(k).isNotNull())
         stop = F.timestamp_add("HOUR", F.lit(h), F.col(end))
-        s = s.where(stop > F.col(start))
-        plus = s.select(*by, F.col(start).alias("__t"), F.col(length).alias("__dv"),
-                        F.lit(1).alias("__dn"))
-        minus = s.select(*by, stop.alias("__t"), (-F.col(length)).alias("__dv"),
-                         F.lit(-1).alias("__dn"))
-        events = plus.unionByName(minus).withColumn(_SIDE, F.lit(0))
-        pr = probes.select(*by, F.col(probe_ts).alias("__t")).distinct()
-        pr = pr.select(*by, "__t", F.lit(None).cast("bigint").alias("__dv"),
-                       F.lit(None).cast("int").alias("__dn"), F.lit(1).alias(_SIDE))
-        unioned = events.unionByName(pr)
-        bucket = bucket_of(F.col("__t")) if bucket_of else None
-        run = prefix_aggregate(unioned, by, [F.col("__t"), F.col(_SIDE)],
-                               [Measure(f"sum_{h}", "sum", F.col("__dv")),
-                                Measure(f"n_{h}", "sum", F.col("__dn"))],
-                               inclusive=True, bucket=bucket)
-        run = run.where(F.col(_SIDE) == 1).select(
-            *by, F.col("__t").alias(probe_ts),
-            F.coalesce(F.col(f"sum_{h}"), F.lit(0)).alias(f"sum_{h}"),
-            F.coalesce(F.col(f"n_{h}"), F.lit(0)).alias(f"n_{h}"))
-        results = results.join(run, on=by + [probe_ts], how="left")
-    return results
+        live = s.where(stop > F.col(start))
+        cols = {}
+        for other in lookback_hours:
+            same = other == h
+            cols[f"__v{other}"] = None if not same else F.col(length)
+            cols[f"__n{other}"] = None if not same else F.lit(1)
+        opened = live.select(*by, F.col(start).alias("__t"), *[
+            (c if c is not None else F.lit(None)).cast("double" if n.startswith("__v") else "int").alias(n)
+            for n, c in cols.items()])
+        closed = live.select(*by, stop.alias("__t"), *[
+            ((-c) if c is not None else F.lit(None)).cast("double" if n.startswith("__v") else "int").alias(n)
+            for n, c in cols.items()])
+        parts += [opened, closed]
+    events = parts[0]
+    for part in parts[1:]:
+        events = events.unionByName(part)
+    events = events.withColumn(_SIDE, F.lit(0))
+    pr = probes.select(*by, F.col(probe_ts).alias("__t")).distinct()
+    for h in lookback_hours:
+        pr = pr.withColumn(f"__v{h}", F.lit(None).cast("double")).withColumn(f"__n{h}", F.lit(None).cast("int"))
+    pr = pr.withColumn(_SIDE, F.lit(1))
+    unioned = events.unionByName(pr)
+    bucket = bucket_of(F.col("__t")) if bucket_of else None
+    measures = []
+    for h in lookback_hours:
+        measures += [Measure(f"sum_{h}", "sum", F.col(f"__v{h}")), Measure(f"n_{h}", "sum", F.col(f"__n{h}"))]
+    run = prefix_aggregate(unioned, by, [F.col("__t"), F.col(_SIDE)], measures, inclusive=True, bucket=bucket)
+    outs = []
+    for h in lookback_hours:
+        outs += [F.coalesce(F.col(f"sum_{h}"), F.lit(0.0)).alias(f"sum_{h}"),
+                 F.coalesce(F.col(f"n_{h}"), F.lit(0)).cast("bigint").alias(f"n_{h}")]
+    run = run.where(F.col(_SIDE) == 1).select(*by, F.col("__t").alias(probe_ts), *outs)
+    return probes.join(run, on=by + [probe_ts], how="left")
 
 
 def rank_pairs(opens: DataFrame, closes: DataFrame, by: list[str], ts: str,

@@ -35,15 +35,12 @@ def _day(col: str):
 
 # --- shift-group demand ---------------------------------------------------------------
 
-def group_demand_counts(flat: DataFrame, companies: DataFrame,
-                        cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per shift group: seats requested, filled and cancelled, calendar flags,
-    length and wages, wage band, lead days, pricing type and sector."""
+def _group_measures(flat: DataFrame, companies: DataFrame, extra: list | None = None) -> DataFrame:
     comp = companies.select(F.col("id").alias("company_id"), "has_enabled_position_rate",
                             "business_type_reference")
     rows = flat.join(comp, "company_id", "left")
     started = F.col("actual_starts_at").isNotNull() & (F.col("is_cancelled") == 0)
-    agg = rows.groupBy("shift_group_id").agg(
+    return rows.groupBy("shift_group_id").agg(
         F.count_distinct("shift_id").alias("requested_pros"),
         F.count_distinct(F.when(started, F.col("worker_id"))).alias("fill_0d"),
         F.sum("is_cancelled").cast("bigint").alias("bus_cancel"),
@@ -51,11 +48,13 @@ def group_demand_counts(flat: DataFrame, companies: DataFrame,
         F.max("created_at").alias("created_at"),
         F.max("booking_applicant_rate_usd").alias("rate"),
         F.max("has_enabled_position_rate").alias("__fixed"),
-        F.max("business_type_reference").alias("__type"))
+        F.max("business_type_reference").alias("__type"), *(extra or []))
+
+
+def _group_labels(cfg: FeatureConfig) -> list:
     length = elapsed("hour", "starts_at", "ends_at")
     dow = day_of_week("starts_at")
-    return agg.select(
-        "shift_group_id", "requested_pros", "fill_0d", "bus_cancel",
+    return [
         (F.col("requested_pros") - F.col("bus_cancel")).alias("final_requested"),
         F.when(dow.isin(0, 6), 1).otherwise(0).cast("int").alias("weekend_gig"),
         F.when(F.hour("starts_at") > 18, 1).otherwise(0).cast("int").alias("night"),
@@ -65,7 +64,15 @@ def group_demand_counts(flat: DataFrame, companies: DataFrame,
         elapsed("day", "created_at", "starts_at").alias("created_days_to_shift"),
         F.when(F.col("__fixed") == 1, F.lit("fixed")).otherwise(F.lit("flexible")).alias("pricing_type"),
         F.when(F.col("__type").isNotNull() & (F.col("__type") != cfg.industrial_business_type),
-               F.lit("Hospitality")).otherwise(F.lit("Light Industrial")).alias("industry"))
+               F.lit("Hospitality")).otherwise(F.lit("Light Industrial")).alias("industry")]
+
+
+def group_demand_counts(flat: DataFrame, companies: DataFrame,
+                        cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per shift group: seats requested, filled and cancelled, calendar flags,
+    length and wages, wage band, lead days, pricing type and sector."""
+    agg = _group_measures(flat, companies)
+    return agg.select("shift_group_id", "requested_pros", "fill_0d", "bus_cancel", *_group_labels(cfg))
 
 
 def group_attributes(src: Sources) -> DataFrame:
@@ -110,23 +117,21 @@ def competing_demand(src: Sources) -> DataFrame:
 def shift_group_demand(src: Sources, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """The fill-rate training row per shift group: who posted it, when, for how
     long and at what rate; seats requested, filled and cancelled; and competing
-    demand posted earlier for the same region, position and week."""
+    demand posted earlier for the same region, position and week. The flat shift
+    rows are aggregated once for both the counts and the descriptive fields."""
     flat = shift_facts_flat(src)
-    counts = group_demand_counts(flat, src.companies, cfg)
-    described = flat.groupBy("shift_group_id").agg(
-        F.max("business_id").alias("business_id"), F.max("business_name").alias("business_name"),
-        F.max("biz_region_name").alias("biz_region_name"), F.max("company_id").alias("company_id"),
-        F.max("company_name").alias("company_name"), F.max("business_type").alias("business_type"),
-        F.max("gig_position").alias("gig_position"), F.max("starts_at").alias("starts_at"),
-        F.max("ends_at").alias("ends_at"), F.max("created_at").alias("created_at"),
-        F.max("booking_applicant_rate_usd").alias("booking_applicant_rate_usd"),
-        F.avg("booking_applicant_rate_usd").alias("avg_wage"))
-    peers = competing_demand(src)
-    out = described.join(counts, "shift_group_id").join(peers, "shift_group_id", "left")
+    described = [F.max("business_id").alias("business_id"), F.max("business_name").alias("business_name"),
+                 F.max("biz_region_name").alias("biz_region_name"), F.max("company_id").alias("company_id"),
+                 F.max("company_name").alias("company_name"), F.max("business_type").alias("business_type"),
+                 F.max("gig_position").alias("gig_position"),
+                 F.avg("booking_applicant_rate_usd").alias("avg_wage")]
+    agg = _group_measures(flat, src.companies, described)
+    counts = agg.select("*", *_group_labels(cfg))
+    out = counts.join(competing_demand(src), "shift_group_id", "left")
     return out.select(
         "shift_group_id", "business_id", "business_name", "biz_region_name", "company_id",
         "company_name", "weekend_gig", "night", "shift_length", "total_shift_wages", "starts_at",
-        "ends_at", "created_at", "booking_applicant_rate_usd", "business_type", "industry",
+        "ends_at", "created_at", F.col("rate").alias("booking_applicant_rate_usd"), "business_type", "industry",
         "pricing_type", "wage_bucket_num", "gig_position", "avg_wage", "created_days_to_shift",
         "requested_pros", "fill_0d", "bus_cancel", "final_requested",
         F.coalesce(F.col("mp_shift_groups"), F.lit(0)).cast("bigint").alias("mp_shift_groups"),
