@@ -454,27 +454,41 @@ def _stored_run(spark: SparkSession, table: str, name: str, run_id: str, export_
 def daily_feature_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
                       snapshots: str | None = None, export_root: str | None = None) -> DataFrame:
     """The daily run: build every feature set for one clock, check their keys, append
-    and export the worker, business and pair snapshots. The worker-log rollup is
-    computed once and checkpointed to the shared folder, so the four jobs that
-    read it neither recompute it nor carry its lineage. Returns one row per
-    snapshot (name, rows) plus the failing checks, as (item, kind, value)."""
-    from shiftlens.session import ensure_checkpoint_dir
+    and export the worker, business and pair snapshots.
+
+    Each feature set is computed once and written as a table under this run's
+    folder in the shared storage (the worker-log rollup first, since four sets
+    read it); the key checks and the three snapshots then read those tables, so
+    nothing is computed twice, lineage stays short and a lost executor only
+    repeats the table being written. Returns one row per snapshot (item, kind,
+    value) with its row count, plus one row per failing key check."""
     src, clock = _ctx(spark, root, as_of)
     run_id = run_id or new_run_token()
-    ensure_checkpoint_dir(spark)
-    flags = events.shift_event_flags(src.worker_log).checkpoint()
-    base = _snapshots_root(spark, snapshots)
-    export_root = export_root or f"{shared_dir(spark)}/exports"
-    checks = quality.feature_contract_checks(feature_sets(src, clock, flags))
+    staging = f"{shared_dir(spark)}/runs/{run_id}-{new_run_token()}"
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+        return spark.read.parquet(f"{staging}/{name}")
+
+    flags = staged("shift_event_flags", events.shift_event_flags(src.worker_log))
+    sets = [(name, df if name == "shift_event_flags" else staged(name, df), keys, not_null)
+            for name, df, keys, not_null in feature_sets(src, clock, flags)]
+    by_name = {name: df for name, df, _, _ in sets}
+    parts = vectors.WorkerParts(
+        sessions=by_name["session_features"], upcoming=by_name["worker_upcoming"],
+        history=by_name["worker_history"], profile=by_name["worker_profile"],
+        quiz=by_name["quiz_features"], experience=by_name["experience_features"])
+    checks = quality.feature_contract_checks(sets)
     failing = checks.where(~F.col("passed")).select(
         F.concat_ws(":", "feature_set", "check_name").alias("item"), F.lit("failed_check").alias("kind"),
         F.col("failures").alias("value"))
     outputs = {
-        "worker_vector": vectors.worker_vector(vectors.worker_parts(src, clock, flags=flags), clock, run_id),
+        "worker_vector": vectors.worker_vector(parts, clock, run_id),
         "business_vector": vectors.business_vector(business.business_features(src, clock), clock, run_id),
-        "pair_vector": vectors.pair_vector(events.pair_history(src, clock, flags=flags),
-                                           events.pair_upcoming(src, clock, flags=flags), clock, run_id),
+        "pair_vector": vectors.pair_vector(by_name["pair_history"], by_name["pair_upcoming"], clock, run_id),
     }
+    base = _snapshots_root(spark, snapshots)
+    export_root = export_root or f"{shared_dir(spark)}/exports"
     written = None
     for name, vector in outputs.items():
         table = f"{base}/{name}"
