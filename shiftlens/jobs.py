@@ -208,10 +208,23 @@ def booking_cancel_pairs(spark: SparkSession, root: str) -> DataFrame:
     return fill_rate.booking_cancel_pairs(Sources(spark, root))
 
 
+def run_stager(spark: SparkSession, label: str):
+    """A ``stage(name, frame)`` function that writes each frame once as a table under a
+    new folder of this run in the shared storage and returns it read back."""
+    folder = f"{shared_dir(spark)}/runs/{label}-{new_run_token()}"
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return stage
+
+
 def booking_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The late-cancel training table."""
+    """The late-cancel training table. The booking log rows, shift starts and
+    booking pairs are written once under the run folder and read by every step."""
     src, clock = _ctx(spark, root, as_of)
-    return fill_rate.booking_history(src, clock)
+    return fill_rate.booking_history(src, clock, stage=run_stager(spark, "booking_history"))
 
 
 def completed_shifts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

@@ -152,14 +152,16 @@ def urgent(cancel_time: str, start: str) -> F.Column:
     return F.when(elapsed("hour", cancel_time, start) < URGENT_HOURS, 1).otherwise(0).cast("int")
 
 
-def booking_cancel_pairs(src: Sources) -> DataFrame:
-    """Each booking (code 9, distinct on worker, shift and time) paired with the
-    cancellation (code 10) of the same worker, shift and rank, plus the urgent label.
-    Deleted log rows count; a (worker, shift) pair is small, so ranking it is cheap."""
-    starts = shift_starts(src).select("shift_id", "starts_at")
-    log = src.worker_log
+def booking_log(worker_log: DataFrame) -> DataFrame:
+    """The log rows the booking jobs read: bookings, cancellations and defect codes."""
+    return worker_log.where(F.col("event").isin([9, 10] + DEFECT_CODES)).select(
+        "worker_id", "shift_id", "event", "created_at")
+
+
+def pairs_from(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Bookings paired with same-rank cancellations, from booking log rows and shift starts."""
     bookings = (log.where(F.col("event") == 9).select("worker_id", "shift_id", "created_at").distinct()
-                .join(starts, "shift_id"))
+                .join(starts.select("shift_id", "starts_at"), "shift_id"))
     cancels = log.where(F.col("event") == 10).select("worker_id", "shift_id", "created_at")
     ranked_b = sequence_rank(bookings, ["worker_id", "shift_id"], "created_at", "booked_shift_n")
     ranked_c = sequence_rank(cancels, ["worker_id", "shift_id"], "created_at", "booked_shift_n")
@@ -170,6 +172,13 @@ def booking_cancel_pairs(src: Sources) -> DataFrame:
                         urgent("pro_cancel_time", "starts_at").alias("urgent_defect_shift"))
 
 
+def booking_cancel_pairs(src: Sources) -> DataFrame:
+    """Each booking (code 9, distinct on worker, shift and time) paired with the
+    cancellation (code 10) of the same worker, shift and rank, plus the urgent label.
+    Deleted log rows count; a (worker, shift) pair is small, so ranking it is cheap."""
+    return pairs_from(booking_log(src.worker_log), shift_starts(src))
+
+
 def completed_shifts(src: Sources, clock: Clock) -> DataFrame:
     """Uncancelled shifts started before the clock, with hours (hour boundaries)
     and the worker's rank by start (ties share a rank). The rank is a running
@@ -184,18 +193,26 @@ def completed_shifts(src: Sources, clock: Clock) -> DataFrame:
                          "completed_shift_n")
 
 
-def defects(src: Sources) -> DataFrame:
+def defects_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     """No-shows, worker cancels and auto cancels logged under 25 hour boundaries
     before the start (distinct), ranked per worker by log time."""
-    starts = shift_starts(src).select("shift_id", "starts_at")
-    d = (src.worker_log.where(F.col("event").isin(DEFECT_CODES))
-         .join(starts, "shift_id")
+    d = (log.where(F.col("event").isin(DEFECT_CODES))
+         .join(starts.select("shift_id", "starts_at"), "shift_id")
          .where(elapsed("hour", "created_at", "starts_at") < URGENT_HOURS)
          .select("created_at", "shift_id", "worker_id", "starts_at").distinct())
     return sequence_rank(d, ["worker_id"], "created_at", "defect_n", bucket=_day("created_at"))
 
 
-def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def defects(src: Sources) -> DataFrame:
+    return defects_from(booking_log(src.worker_log), shift_starts(src))
+
+
+def _no_staging(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CONFIG,
+                    stage=_no_staging) -> DataFrame:
     """The late-cancel training table: every shift with each of its bookings, the
     paired cancellation and urgent label, and the booking worker's completed
     shifts and defects on other shifts strictly before the booking time.
@@ -203,13 +220,19 @@ def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CON
     ``n_completed_shifts`` and ``n_defects`` are the largest ranks seen, not
     counts, so tied times count once. Unbooked shifts keep one row with a NULL
     worker.
+
+    ``stage(name, frame)`` may store an intermediate result and return it read
+    back (the booking log rows, shift starts and booking pairs are each read by
+    several steps); by default nothing is stored.
     """
-    pairs = booking_cancel_pairs(src)
+    log = stage("booking_log", booking_log(src.worker_log))
+    starts = stage("shift_starts", shift_starts(src))
+    pairs = stage("booking_pairs", pairs_from(log, starts))
     bookings = pairs.select("worker_id", "shift_id", "booked_time").distinct()
     per_worker = sequence_rank(bookings, ["worker_id"], "booked_time", "worker_booking_n",
                                bucket=_day("booked_time"))
     record = _completed_before(bookings, completed_shifts(src, clock))
-    defect_rows = defects(src).select("worker_id", "shift_id", F.col("created_at").alias("booked_time"),
+    defect_rows = defects_from(log, starts).select("worker_id", "shift_id", F.col("created_at").alias("booked_time"),
                                       F.col("defect_n"), F.col("created_at").alias("last_defect_time"))
     prior_defects = prior_excluding(bookings, defect_rows, ["worker_id"], "booked_time", "shift_id",
                                     ["defect_n", "last_defect_time"], bucket_of=F.to_date)
