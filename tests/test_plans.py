@@ -26,3 +26,19 @@ def test_scan_pushdown_and_pruning(spark, small_tables):
     assert scans
     assert "IsNotNull(shift_id)" in scans[0] and "EqualTo(is_deleted,0)" in scans[0]
     assert "device_id" not in plan and "created_at" not in scans[0]
+
+
+def test_business_features_equal_their_blocks(spark, small_tables, odd_tables):
+    from pyspark.sql import functions as F
+
+    from tests.compare_blocks import business_features_from_blocks
+    from shiftlens.clock import Clock
+    from shiftlens.plans.business import business_features
+    from shiftlens.sources.tables import Sources
+    for root in (small_tables, odd_tables):
+        src, clock = Sources(spark, root), Clock.at("2026-03-15 12:00:00")
+        one_pass = business_features(src, clock)
+        blocks = business_features_from_blocks(src, clock).select(*one_pass.columns)
+        rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in one_pass.dtypes]
+        assert sorted(map(tuple, one_pass.select(*rounded).collect()), key=repr) == \
+            sorted(map(tuple, blocks.select(*rounded).collect()), key=repr)
