@@ -44,7 +44,7 @@ def worker_history_with_latest(spark: SparkSession, root: str, as_of=DEFAULT_AS_
 def worker_upcoming(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upcoming-shift counters per worker as originally defined (always 0)."""
     src, clock = _ctx(spark, root, as_of)
-    return events.worker_upcoming(src, clock, mode="reference")
+    return events.worker_upcoming(src, clock, mode="as_defined")
 
 
 def worker_upcoming_total(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -62,7 +62,7 @@ def pair_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
 def pair_upcoming(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upcoming pair counters as originally defined (always 0)."""
     src, clock = _ctx(spark, root, as_of)
-    return events.pair_upcoming(src, clock, mode="reference")
+    return events.pair_upcoming(src, clock, mode="as_defined")
 
 
 def pair_upcoming_total(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -246,10 +246,10 @@ def commute_distance(spark: SparkSession, root: str) -> DataFrame:
     return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src)
 
 
-def commute_distance_reference_axes(spark: SparkSession, root: str) -> DataFrame:
+def commute_distance_swapped_axes(spark: SparkSession, root: str) -> DataFrame:
     """Commute miles with latitude and longitude in swapped roles, as first specified."""
     src = Sources(spark, root)
-    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src, axis_order="reference")
+    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src, axis_order="swapped")
 
 
 def business_centre_distance(spark: SparkSession, root: str) -> DataFrame:

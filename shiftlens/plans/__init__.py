@@ -3,7 +3,7 @@
 Some pipelines ship a plain-SQL statement of what they compute, as a ``.sql``
 file beside the module (for example ``worker_history.sql``). The statements
 are written for DuckDB over the source tables registered as views and serve
-as independent checks of the Spark jobs; :func:`reference_sql` reads them.
+as independent checks of the Spark jobs; :func:`sql_statement` reads them.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement stored as ``<name>.sql`` beside the pipelines."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

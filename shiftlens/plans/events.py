@@ -111,8 +111,8 @@ def _history_counters(placed: DataFrame, by: list[str], counters: list[tuple[str
 
 def _upcoming_counters(placed: DataFrame, by: list[str], counters: list[tuple[str, str]],
                        mode: str, prefix: str) -> DataFrame:
-    if mode not in ("reference", "total"):
-        raise ValueError("mode must be 'reference' or 'total'")
+    if mode not in ("as_defined", "total"):
+        raise ValueError("mode must be 'as_defined' or 'total'")
     aggs = []
     for name, flag in counters:
         if mode == "total":
@@ -140,7 +140,7 @@ def worker_history(src: Sources, clock: Clock, include_latest: bool = False,
                           *[f"rv_int_running_{n}" for n, _ in HISTORY_COUNTERS])
 
 
-def worker_upcoming(src: Sources, clock: Clock, mode: str = "reference",
+def worker_upcoming(src: Sources, clock: Clock, mode: str = "as_defined",
                     flags: DataFrame | None = None) -> DataFrame:
     """Per worker with future shifts (start after the clock), seven counters."""
     flags = flags if flags is not None else shift_event_flags(src.worker_log)
@@ -163,7 +163,7 @@ def pair_history(src: Sources, clock: Clock, include_latest: bool = False,
     return _pair_output(counted, src, clock, "rv_int_running_")
 
 
-def pair_upcoming(src: Sources, clock: Clock, mode: str = "reference",
+def pair_upcoming(src: Sources, clock: Clock, mode: str = "as_defined",
                   flags: DataFrame | None = None) -> DataFrame:
     """Per worker and business with future shifts; a NULL business is its own pair."""
     flags = flags if flags is not None else shift_event_flags(src.worker_log)

@@ -50,7 +50,7 @@ def worker_parts(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CONFIG
     flags = flags if flags is not None else events.shift_event_flags(src.worker_log)
     return WorkerParts(
         sessions=clickstream.session_features(src.app_events, clock, cfg),
-        upcoming=events.worker_upcoming(src, clock, "reference", flags),
+        upcoming=events.worker_upcoming(src, clock, "as_defined", flags),
         history=events.worker_history(src, clock, False, flags),
         profile=profile.worker_profile(src, clock),
         quiz=profile.quiz_features(src, clock),

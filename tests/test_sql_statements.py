@@ -7,11 +7,11 @@ import pytest
 
 from tests.compare import assert_same_rows
 from shiftlens import jobs
-from shiftlens.plans import reference_sql, reference_sql_names
+from shiftlens.plans import sql_statement, sql_statement_names
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 @pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_sql_statement(spark, request, name, which):
     root = request.getfixturevalue(which)
-    assert_same_rows(getattr(jobs, name)(spark, root), root, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, root), root, sql_statement(name))
