@@ -229,15 +229,12 @@ def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CON
     starts = stage("shift_starts", shift_starts(src))
     pairs = stage("booking_pairs", pairs_from(log, starts))
     bookings = pairs.select("worker_id", "shift_id", "booked_time").distinct()
-    per_worker = sequence_rank(bookings, ["worker_id"], "booked_time", "worker_booking_n",
-                               bucket=_day("booked_time"))
-    record = _completed_before(bookings, completed_shifts(src, clock))
+    record = _record_before(bookings, src, clock)
     defect_rows = defects_from(log, starts).select("worker_id", "shift_id", F.col("created_at").alias("booked_time"),
                                       F.col("defect_n"), F.col("created_at").alias("last_defect_time"))
     prior_defects = prior_excluding(bookings, defect_rows, ["worker_id"], "booked_time", "shift_id",
                                     ["defect_n", "last_defect_time"], bucket_of=F.to_date)
-    enriched = (pairs.join(per_worker, ["worker_id", "shift_id", "booked_time"], "left")
-                .join(record, ["worker_id", "shift_id", "booked_time"], "left")
+    enriched = (pairs.join(record, ["worker_id", "shift_id", "booked_time"], "left")
                 .join(prior_defects, ["worker_id", "shift_id", "booked_time"], "left"))
     flat = shift_facts_flat(src).where(F.col("starts_at").isNotNull())
     out = flat.drop("worker_id").join(enriched, "shift_id", "left")
@@ -254,20 +251,33 @@ def booking_history(src: Sources, clock: Clock, cfg: FeatureConfig = DEFAULT_CON
         F.coalesce(F.col("defect_n"), F.lit(0)).cast("int").alias("n_defects"), "last_defect_time")
 
 
-def _completed_before(bookings: DataFrame, completed: DataFrame) -> DataFrame:
-    """First and last completed start, and the largest completed rank, strictly
-    before each booking of the same worker."""
-    events = completed.where(F.col("worker_id").isNotNull()).select(
-        "worker_id", F.col("actual_starts_at").alias("booked_time"), "completed_shift_n",
-        F.col("actual_starts_at").alias("__start"))
+def _record_before(bookings: DataFrame, src: Sources, clock: Clock) -> DataFrame:
+    """For each booking, in one as-of pass over the worker's rows split by day:
+    its rank among the worker's bookings (1 + bookings at earlier times), and the
+    first and last start and the largest rank of the worker's completed shifts
+    that started strictly before it. The largest rank is that of the latest
+    earlier start: 1 + earlier completed shifts - shifts tied at that start."""
+    completed = (src.shifts.where((F.col("is_cancelled") == 0) & (F.col("actual_starts_at") < clock.as_of) &
+                                  F.col("worker_id").isNotNull())
+                 .groupBy("worker_id", "actual_starts_at").agg(F.count(F.lit(1)).alias("__c")))
+    completed_events = completed.select(
+        "worker_id", F.col("actual_starts_at").alias("booked_time"),
+        F.struct(F.col("actual_starts_at").alias("s"), F.col("__c").alias("c")).alias("__last"),
+        F.col("actual_starts_at").alias("__first"), F.col("__c"), F.lit(None).cast("bigint").alias("__b"))
+    booking_events = bookings.groupBy("worker_id", "booked_time").agg(F.count(F.lit(1)).alias("__b")).select(
+        "worker_id", "booked_time", F.lit(None).cast(completed_events.schema["__last"].dataType).alias("__last"),
+        F.lit(None).cast("timestamp_ntz").alias("__first"), F.lit(None).cast("bigint").alias("__c"), "__b")
     got = prior_aggregate(
-        bookings, events, ["worker_id"], "booked_time",
-        [Measure("last_completed_shift", "max", F.col("__start")),
-         Measure("first_completed_shift", "min", F.col("__start")),
-         Measure("n_completed_shifts", "max", F.col("completed_shift_n"))],
+        bookings, completed_events.unionByName(booking_events), ["worker_id"], "booked_time",
+        [Measure("__last", "max", F.col("__last")), Measure("__first", "min", F.col("__first")),
+         Measure("__c", "sum", F.col("__c")), Measure("__b", "sum", F.col("__b"))],
         bucket=_day("booked_time"))
-    return got.select("worker_id", "shift_id", "booked_time", "last_completed_shift",
-                      "first_completed_shift", "n_completed_shifts")
+    n_completed = F.when(F.col("__c") > 0, F.col("__c") - F.col("__last.c") + 1).otherwise(F.lit(0))
+    return got.select("worker_id", "shift_id", "booked_time",
+                      (F.coalesce(F.col("__b"), F.lit(0)) + 1).cast("int").alias("worker_booking_n"),
+                      F.col("__last.s").alias("last_completed_shift"),
+                      F.col("__first").alias("first_completed_shift"),
+                      n_completed.cast("int").alias("n_completed_shifts"))
 
 
 # --- booking cadence, commute, workload ------------------------------------------------
