@@ -260,7 +260,7 @@ def business_centre_distance(spark: SparkSession, root: str) -> DataFrame:
 def workload_style(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tenure and workload label per booking."""
     src, clock = _ctx(spark, root, as_of)
-    return fill_rate.workload_style(fill_rate.booking_cancel_pairs(src), fill_rate.completed_shifts(src, clock))
+    return fill_rate.workload_style(fill_rate.booking_cancel_pairs(src), fill_rate.completed_rows(src, clock))
 
 
 # --- assignments and calendars -----------------------------------------------------------

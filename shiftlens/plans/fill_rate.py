@@ -179,15 +179,19 @@ def booking_cancel_pairs(src: Sources) -> DataFrame:
     return pairs_from(booking_log(src.worker_log), shift_starts(src))
 
 
+def completed_rows(src: Sources, clock: Clock) -> DataFrame:
+    """Uncancelled shifts started before the clock, with hours (hour boundaries)."""
+    kept = src.shifts.where((F.col("is_cancelled") == 0) & (F.col("actual_starts_at") < clock.as_of))
+    return kept.select("worker_id", "actual_starts_at", "actual_ends_at",
+                       elapsed("hour", "actual_starts_at", "actual_ends_at").alias("shift_length"),
+                       F.col("id").alias("shift_id"))
+
+
 def completed_shifts(src: Sources, clock: Clock) -> DataFrame:
     """Uncancelled shifts started before the clock, with hours (hour boundaries)
     and the worker's rank by start (ties share a rank). The rank is a running
     count split by start day, so one very busy worker spans many tasks."""
-    kept = src.shifts.where((F.col("is_cancelled") == 0) & (F.col("actual_starts_at") < clock.as_of))
-    kept = kept.select("worker_id", "actual_starts_at", "actual_ends_at",
-                       elapsed("hour", "actual_starts_at", "actual_ends_at").alias("shift_length"),
-                       F.col("id").alias("shift_id"))
-    ranked = sequence_rank(kept, ["worker_id"], "actual_starts_at", "completed_shift_n",
+    ranked = sequence_rank(completed_rows(src, clock), ["worker_id"], "actual_starts_at", "completed_shift_n",
                            bucket=_day("actual_starts_at"))
     return ranked.select("worker_id", "actual_starts_at", "actual_ends_at", "shift_length", "shift_id",
                          "completed_shift_n")
@@ -354,7 +358,9 @@ def workload_style(pairs: DataFrame, completed: DataFrame, idle_as_zero: bool =
     hours = interval_overlap_sums(bookings, spans, ["worker_id"], "booked_time", "actual_starts_at",
                                   "actual_ends_at", "shift_length", [168, 48],
                                   bucket_of=lambda t: F.to_date(t))
-    first = spans.where(F.col("completed_shift_n") == 1).select(
+    # The first completed shifts are those at the worker's earliest start (rank 1).
+    earliest = spans.groupBy("worker_id").agg(F.min("actual_starts_at").alias("actual_starts_at"))
+    first = spans.join(earliest, ["worker_id", "actual_starts_at"]).select(
         "worker_id", F.col("actual_ends_at").alias("first_shift_end"))
     rows = hours.join(first, "worker_id", "left")
     week = F.when(F.col("n_168") > 0, F.col("sum_168"))
