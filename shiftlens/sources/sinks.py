@@ -360,7 +360,8 @@ def period_bounds_list(start: dt.datetime, stop: dt.datetime, period: str = "wee
 
 
 def period_backfill(build, target_dir: str, ts: str, start: dt.datetime, stop: dt.datetime,
-                    spark: SparkSession, period: str = "week", full_refresh: bool = False) -> int:
+                    spark: SparkSession, period: str = "week", full_refresh: bool = False,
+                    include_start: bool = False) -> int:
     """Load ``build(lo, hi)`` (rows with ``lo < ts <= hi``) into the versioned table
     ``target_dir``, one committed append per period, resuming after the newest
     ``ts`` already loaded. Rows exactly at ``start``, and late rows at or before the
@@ -374,7 +375,10 @@ def period_backfill(build, target_dir: str, ts: str, start: dt.datetime, stop: d
         resume = spark.read.parquet(current).agg(F.max(ts).alias("m")).first()["m"]
     loaded = 0
     for lo, hi in period_bounds_list(start, stop, period, resume):
-        build(lo, hi).write.mode("append").parquet(current)
+        batch = build(lo, hi)
+        if include_start and resume is None and lo == start:
+            batch = batch.unionByName(build(lo - dt.timedelta(microseconds=1), lo))
+        batch.write.mode("append").parquet(current)
         loaded += 1
     return loaded
 

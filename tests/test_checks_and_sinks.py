@@ -138,3 +138,16 @@ def test_typed_read_rejects_a_mismatched_file(spark, scratch_dir):
     bad.write.parquet(f"{scratch_dir}/regions.parquet")
     with pytest.raises(SchemaMismatchError):
         read_source(spark, scratch_dir, "regions")
+
+
+def test_backfill_can_include_the_start(spark, scratch_dir):
+    rows = [(i, T(2026, 1, 1) + dt.timedelta(days=i)) for i in range(5)]
+    log = spark.createDataFrame(rows, "id int, created_at timestamp_ntz")
+
+    def build(lo, hi):
+        return sinks.between_bounds(log, "created_at", lo, hi)
+
+    target = f"{scratch_dir}/bf_start"
+    sinks.period_backfill(build, target, "created_at", T(2026, 1, 1), T(2026, 1, 10), spark, "week",
+                          full_refresh=True, include_start=True)
+    assert sorted(r["id"] for r in sinks.read_version(spark, target).collect()) == [0, 1, 2, 3, 4]
