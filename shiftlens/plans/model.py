@@ -4,12 +4,13 @@ Every training row is one booking with its label (cancelled under 25 hour
 boundaries before the start) and features known at booking time: the worker's
 completed shifts and defects before the booking, booking cadence, the shift's
 length, rate band and lead time, and the worker's profile flags and history
-counters from the daily worker features. Rows are split by booking time:
+counters from the daily worker features, and the worker-business pair's
+history counters from the pair features. Rows are split by booking time:
 earlier bookings train, later ones test, so the score is a held-out one.
 
 Training runs on Spark ML (vector assembly, scaling and logistic regression
-are distributed). Profile flags and history counters are taken at the run's
-clock, so they can see past a booking; the point-in-time features come from the
+are distributed). Profile flags and worker and pair history counters are taken
+at the run's clock, so they can see past a booking; the point-in-time features come from the
 booking history itself.
 """
 
@@ -41,12 +42,16 @@ def training_rows(src: Sources, clock: Clock) -> DataFrame:
             .withColumn("lead_hours", elapsed("hour", "booked_time", "shift_starttime")))
     worker = profile.worker_profile(src, clock).drop("ds")
     counters = events.worker_history(src, clock).drop("ds")
+    pair = events.pair_history(src, clock).drop("ds", "mc_business_region")
     flags = [c for c in worker.columns if c.startswith("b_") or c.startswith("rv_int_days")]
     hist = [c for c in counters.columns if c.startswith("rv_")]
+    pair_hist = [c for c in pair.columns if c.startswith("rv_")]
     joined = (rows.join(worker.select("id_worker_id", *flags), rows["worker_id"] == worker["id_worker_id"], "left")
               .drop("id_worker_id")
-              .join(counters, rows["worker_id"] == counters["id_worker_id"], "left").drop("id_worker_id"))
-    features = BOOKING_FEATURES + flags + hist
+              .join(counters, rows["worker_id"] == counters["id_worker_id"], "left").drop("id_worker_id")
+              .join(pair, (rows["worker_id"] == pair["id_worker_id"]) & (rows["business_id"] == pair["id_business_id"]),
+                    "left").drop("id_worker_id", "id_business_id"))
+    features = BOOKING_FEATURES + flags + hist + pair_hist
     filled = joined.select("worker_id", "shift_id", "booked_time",
                            F.col("urgent_defect_shift").cast("double").alias("label"),
                            *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])

@@ -212,6 +212,22 @@ def snapshot_append(df: DataFrame, path: str, date_col: str = "date",
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def read_snapshot_run(spark: SparkSession, path: str, date, run_id: str, date_col: str = "date",
+                      run_col: str = "invocation_uuid") -> DataFrame:
+    """One run's rows of a snapshot table, reading only that run's partition folder.
+    The partition columns stay in the result (``basePath``); key columns come first."""
+    import re
+    base = path.rstrip("/")
+    if not re.fullmatch(r"[A-Za-z0-9_.\-]+", str(run_id)):
+        # Run ids with other characters are escaped in folder names; filter instead.
+        return read_snapshots(spark, path, ("key", date_col, run_col)).where(
+            (F.col(run_col) == F.lit(str(run_id))) & (F.col(date_col) == F.lit(date)))
+    part = f"{base}/{date_col}={date.isoformat()}/{run_col}={run_id}"
+    df = spark.read.option("basePath", base).parquet(part)
+    first = [c for c in ("key", date_col, run_col) if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def read_snapshots(spark: SparkSession, path: str, key_cols: list[str] = ("key", "date", "invocation_uuid")
                    ) -> DataFrame:
     """All stored snapshot rows; columns are the union over runs (schema merge), a
