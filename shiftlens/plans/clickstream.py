@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
 from shiftlens.config import DEFAULT_CONFIG, FeatureConfig
-from shiftlens.functions.dates import elapsed
 from shiftlens.functions.text import digits_to_integer, url_host, url_parameter, url_path
 from shiftlens.operators.aggregate import bucket_label, recency_buckets, session_rollup
 from shiftlens.operators.shape import top_values
@@ -114,7 +113,3 @@ def check_app_event_recency(app_events: DataFrame, clock: Clock, interval_days:
     ``interval_days`` before the clock; no row otherwise or when empty."""
     from shiftlens.operators.checks import check_recency
     return check_recency(app_events, "client_event_time", clock.as_of, "day", interval_days)
-
-
-def session_days_ago(sessions: DataFrame, clock: Clock) -> DataFrame:
-    return sessions.withColumn("days_ago", elapsed("day", "session_start", clock.as_of))

@@ -24,14 +24,37 @@ SESSION_DEFAULTS = {
 TABLES_DIR_KEY = "spark.shiftlens.tables.dir"
 
 
+# Target bytes of one shuffle partition after adaptive coalescing, and of one scan split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings sized for a run reading about ``input_bytes`` on ``cores`` executor cores:
+    one initial shuffle partition per 256 MB of input, between two and four
+    per core (shuffles carry a projected, pre-aggregated part of the input, and
+    adaptive execution merges small partitions and splits skewed ones), and
+    256 MB scan splits."""
+    partitions = min(4 * cores, max(2 * cores, -(-int(input_bytes) // PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shiftlens",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the package defaults applied."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """Create or reuse a session with the package defaults applied. With
+    ``input_bytes`` and ``cores`` the shuffle and scan sizes follow
+    :func:`scale_settings`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
+    if input_bytes and cores:
+        conf.update(scale_settings(input_bytes, cores))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -55,3 +55,10 @@ def test_spines_and_series(spark):
     except ValueError:
         raised = True
     assert raised
+
+
+def test_scale_settings_stay_within_core_bounds():
+    from shiftlens.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(32000)
+    assert scale_settings(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"] == "16"
