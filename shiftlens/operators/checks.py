@@ -115,9 +115,8 @@ def check_relationship(df: DataFrame, col: str, to: DataFrame, field: str,
 def check_row_counts(a: DataFrame, b: DataFrame, name: str, mode: str = "equal") -> DataFrame:
     """Both row counts and the failure count: |a - b| (``equal``), or a's excess,
     1 when equal, else 0 (``fewer``)."""
-    ca = a.agg(F.count(F.lit(1)).alias("a_rows"))
-    cb = b.agg(F.count(F.lit(1)).alias("b_rows"))
-    both = ca.crossJoin(cb)
+    from shiftlens.operators.joins import side_by_side
+    both = side_by_side({"a_rows": a.agg(F.count(F.lit(1))), "b_rows": b.agg(F.count(F.lit(1)))})
     if mode == "equal":
         fail = F.abs(F.col("a_rows") - F.col("b_rows"))
     elif mode == "fewer":
@@ -142,9 +141,9 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None
 
 def equality_failures(a: DataFrame, b: DataFrame, diff: DataFrame) -> int:
     """Rows of the difference plus the absolute imbalance of the two sides' row counts."""
-    counts = a.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-        b.agg(F.count(F.lit(1)).alias("m"))).crossJoin(diff.agg(F.count(F.lit(1)).alias("d")))
-    row = counts.first()
+    from shiftlens.operators.joins import side_by_side
+    row = side_by_side({"n": a.agg(F.count(F.lit(1))), "m": b.agg(F.count(F.lit(1))),
+                        "d": diff.agg(F.count(F.lit(1)))}).first()
     return int(row["d"] + abs(row["n"] - row["m"]))
 
 

@@ -54,10 +54,23 @@ def assemble_features(spine: DataFrame, parts: list[DataFrame], keys: list[str])
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast, one row by construction)."""
+    """Attach a one-row aggregate to every row. The one-row side is broadcast (its
+    size is bounded by construction) and joined without a key; no row pairs beyond
+    one per input row are formed."""
     return df.crossJoin(F.broadcast(totals.limit(1)))
 
 
+def side_by_side(counts: dict[str, DataFrame]) -> DataFrame:
+    """Put several one-row, one-column aggregates next to each other in one row,
+    without a join: the rows are unioned with a label and folded by one aggregate."""
+    parts = [df.select(F.lit(name).alias("__name"), F.col(df.columns[0]).cast("double").alias("__v"))
+             for name, df in counts.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.agg(*[F.max(F.when(F.col("__name") == name, F.col("__v"))).alias(name) for name in counts])
+
+
 def valid_from_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                       fact_ts: str, valid_from: str) -> DataFrame:
     """Left lookup that matches only dimension rows that already existed at ``fact_ts``."""

@@ -86,13 +86,17 @@ def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
     spark = rows_spark
-    metrics = scored.agg(
+    test_stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.sum("label").cast("bigint").alias("test_positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
-        F.avg(F.when(F.col("label") == 0, 1.0).otherwise(0.0)).alias("majority_accuracy")
-    ).crossJoin(train.agg(F.count(F.lit(1)).alias("train_rows"),
-                          F.sum("label").cast("bigint").alias("train_positives"))
-    ).withColumn("test_auc", F.lit(float(auc)))
+        F.avg(F.when(F.col("label") == 0, 1.0).otherwise(0.0)).alias("majority_accuracy"),
+        F.lit(None).cast("bigint").alias("train_rows"), F.lit(None).cast("bigint").alias("train_positives"))
+    train_stats = train.agg(
+        F.lit(None).cast("bigint").alias("test_rows"), F.lit(None).cast("bigint").alias("test_positives"),
+        F.lit(None).cast("double").alias("test_accuracy"), F.lit(None).cast("double").alias("majority_accuracy"),
+        F.count(F.lit(1)).alias("train_rows"), F.sum("label").cast("bigint").alias("train_positives"))
+    metrics = test_stats.unionByName(train_stats).agg(
+        *[F.max(c).alias(c) for c in test_stats.columns]).withColumn("test_auc", F.lit(float(auc)))
     weights = model.stages[-1].coefficients.toArray().tolist()
     coef = spark.createDataFrame([(f, float(w)) for f, w in zip(features, weights)], "feature string, weight double")
     return model, metrics, coef

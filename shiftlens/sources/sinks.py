@@ -187,7 +187,9 @@ def table_layout_profile(spark: SparkSession, path: str, sort_key: list[str]) ->
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("__key") < F.col("__prev"), F.lit(1))).alias("__unsorted"))
     totals = per_file.agg(F.max("file_bytes").alias("__max"), F.min("file_bytes").alias("__min"))
-    out = per_file.crossJoin(F.broadcast(totals))
+    from shiftlens.operators.joins import attach_totals
+    # One table-wide figure on every file row: a one-row broadcast attachment.
+    out = attach_totals(per_file, totals)
     return out.select(
         "file_path", F.col("rows").cast("bigint"), F.col("file_bytes").cast("bigint"),
         F.lit(n_cols).cast("int").alias("columns"),
