@@ -606,7 +606,7 @@ def urgent_defect_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     """Train the urgent late-cancellation classifier and return its held-out metrics."""
     from shiftlens.plans.model import train_urgent_defect_model
     src, clock = _ctx(spark, root, as_of)
-    _, metrics, _ = train_urgent_defect_model(src, clock)
+    _, metrics, _ = train_urgent_defect_model(src, clock, stage=run_stager(spark, "urgent_defect_model"))
     return metrics
 
 

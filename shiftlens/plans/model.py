@@ -10,8 +10,8 @@ earlier bookings train, later ones test, so the score is a held-out one.
 
 Training runs on Spark ML (vector assembly, scaling and logistic regression
 are distributed). Profile flags and worker and pair history counters are taken
-at the run's clock, so they can see past a booking; the point-in-time features come from the
-booking history itself.
+at the run's clock, so they can see past a booking; the point-in-time features
+come from the booking history itself.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ BOOKING_FEATURES = ["n_completed_shifts", "n_defects", "booked_shift_n", "wage_b
                     "n_days_shift_book", "avg_shift_booked"]
 
 
-def training_rows(src: Sources, clock: Clock) -> DataFrame:
-    """One row per booking made before the clock, with label and features."""
-    history = fill_rate.booking_history(src, clock).where(
+def training_rows(src: Sources, clock: Clock, stage=None) -> DataFrame:
+    """One row per booking made before the clock, with label and features.
+    ``stage`` is passed to :func:`shiftlens.plans.fill_rate.booking_history`."""
+    history = fill_rate.booking_history(src, clock, **({"stage": stage} if stage else {})).where(
         F.col("worker_id").isNotNull() & (F.col("booked_time") < clock.as_of))
     cadence = fill_rate.booking_cadence(fill_rate.booking_cancel_pairs(src))
     rows = (history.join(cadence, ["worker_id", "shift_id", "booked_time"], "left")
@@ -59,7 +60,7 @@ def training_rows(src: Sources, clock: Clock) -> DataFrame:
 
 
 def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.2,
-                              reg_param: float = 0.01, max_iter: int = 50):
+                              reg_param: float = 0.01, max_iter: int = 50, stage=None):
     """Fit the classifier on the earlier bookings and score the later ones.
 
     Returns the fitted pipeline, a one-row metrics table (rows, positives, area
@@ -67,10 +68,11 @@ def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.
     The time cut is an approximate quantile of booking time, computed by Spark.
     """
     from shiftlens.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(rows_spark := src.spark)
+    spark = src.spark
+    ensure_checkpoint_dir(spark)
     # The optimizer scans the training rows once per iteration: cut the lineage so
     # each pass reads the checkpointed rows instead of recomputing the joins.
-    rows = training_rows(src, clock).checkpoint()
+    rows = training_rows(src, clock, stage).checkpoint()
     features = [c for c in rows.columns if c not in ("worker_id", "shift_id", "booked_time", "label")]
     stamped = rows.withColumn("__t", F.unix_micros(F.col("booked_time").cast("timestamp")))
     cut = stamped.approxQuantile("__t", [1.0 - test_share], 0.001)[0]
@@ -85,7 +87,6 @@ def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
-    spark = rows_spark
     test_stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"), F.sum("label").cast("bigint").alias("test_positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
