@@ -160,15 +160,22 @@ def check_cardinality(a: DataFrame, col: str, b: DataFrame, field: str,
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: list[str],
                            gaps: str = "allowed", zero_length: bool = False,
-                           order_extra: list[str] = ()) -> DataFrame:
+                           order_extra: list[str] = (), bucket: Column | None = None) -> DataFrame:
     """Ranges that are open (NULL upper), inverted, empty or out of step with the
     next range of the same partition, with the first reason that applies.
 
     ``gaps``: ``allowed`` needs upper <= next lower, ``not_allowed`` upper =
-    next lower, ``required`` upper < next lower.
+    next lower, ``required`` upper < next lower. With ``bucket`` (never
+    decreasing along ``lower``, such as its day) the next range is found per
+    (partition, bucket) and carried across buckets, so a partition holding many
+    ranges is not sorted in one task.
     """
-    spec = Window.partitionBy(*partition_by).orderBy(F.col(lower), *[F.col(c) for c in order_extra])
-    d = df.withColumn("__next_lower", F.lead(lower).over(spec))
+    if bucket is not None:
+        from shiftlens.operators.windows import next_in_order
+        d = next_in_order(df, list(partition_by), [lower, *order_extra], lower, "__next_lower", bucket=bucket)
+    else:
+        spec = Window.partitionBy(*partition_by).orderBy(F.col(lower), *[F.col(c) for c in order_extra])
+        d = df.withColumn("__next_lower", F.lead(lower).over(spec))
     lo, hi, nxt = F.col(lower), F.col(upper), F.col("__next_lower")
     step_ok = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
     reason = (F.when(hi.isNull() | lo.isNull(), F.lit("open"))

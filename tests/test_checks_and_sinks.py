@@ -151,3 +151,15 @@ def test_backfill_can_include_the_start(spark, scratch_dir):
     sinks.period_backfill(build, target, "created_at", T(2026, 1, 1), T(2026, 1, 10), spark, "week",
                           full_refresh=True, include_start=True)
     assert sorted(r["id"] for r in sinks.read_version(spark, target).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_exclusive_ranges_split_by_day_equal_plain(spark):
+    rows = [(i, 1 + i % 2, T(2026, 1, 1) + dt.timedelta(hours=7 * i), T(2026, 1, 1) + dt.timedelta(hours=7 * i + (i % 9)))
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, k int, lo timestamp_ntz, hi timestamp_ntz")
+    for gaps in ("allowed", "not_allowed", "required"):
+        plain = checks.check_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps, order_extra=["id"])
+        split = checks.check_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps, order_extra=["id"],
+                                              bucket=F.to_date("lo"))
+        assert sorted((r["id"], r["reason"]) for r in plain.collect()) == \
+            sorted((r["id"], r["reason"]) for r in split.collect())
