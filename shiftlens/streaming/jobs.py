@@ -114,7 +114,8 @@ def event_flags_stream(spark: SparkSession, landing_dir: str, partials_dir: str,
     """Maintain per worker and shift outcome flags from the worker log as it lands.
 
     Flags are maxima, so each micro-batch stores its own partial rollup under
-    ``partials_dir/batch=N`` and :func:`read_event_flags` combines the partials;
+    ``partials_dir/batch=N`` and :func:`read_event_flags` combines the partials
+    (and the last folded version, see :func:`fold_event_flags`);
     repeated, late or reordered rows give the same final flags."""
     log = read_landing(spark, landing_dir, "worker_log")
 
@@ -128,11 +129,46 @@ def event_flags_stream(spark: SparkSession, landing_dir: str, partials_dir: str,
     return _run(writer, trigger_once)
 
 
-def read_event_flags(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """The current flags: the maximum of every batch's partial flags per worker and shift."""
+def _combine_flags(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("worker_id", "shift_id").agg(*[F.max(c).cast("int").alias(c) for c in STREAM_FLAGS])
+
+
+def fold_event_flags(spark: SparkSession, partials_dir: str, folded_dir: str) -> int:
+    """Fold the previous folded flags and every partial batch up to the newest one
+    into a new published version of ``folded_dir`` (see
+    :func:`shiftlens.sources.sinks.publish_version`), recording the last batch
+    folded. Readers then combine that version with newer partials only, so
+    reads stop growing with the number of micro-batches. Returns the last batch
+    folded (-1 when there is nothing to fold)."""
+    from shiftlens.sources import sinks
+    partials = spark.read.parquet(partials_dir)
+    last = partials.agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    previous = sinks.current_version_path(spark, folded_dir)
+    rows = partials.where(F.col("batch") <= F.lit(last))
+    if previous is not None:
+        folded = spark.read.parquet(previous)
+        through = folded.agg(F.max("folded_through")).first()[0]
+        rows = rows.where(F.col("batch") > F.lit(through)).drop("batch").unionByName(folded.drop("folded_through"))
+    else:
+        rows = rows.drop("batch")
+    sinks.publish_version(_combine_flags(rows).withColumn("folded_through", F.lit(int(last))), folded_dir)
+    return int(last)
+
+
+def read_event_flags(spark: SparkSession, partials_dir: str, folded_dir: str | None = None) -> DataFrame:
+    """The current flags: the maximum per worker and shift over the folded flags (if
+    any) and the partial batches not folded yet."""
+    from shiftlens.sources import sinks
     partials = spark.read.parquet(partials_dir)
-    return partials.groupBy("worker_id", "shift_id").agg(
-        *[F.max(c).cast("int").alias(c) for c in STREAM_FLAGS])
+    previous = sinks.current_version_path(spark, folded_dir) if folded_dir else None
+    if previous is None:
+        return _combine_flags(partials.drop("batch"))
+    folded = spark.read.parquet(previous)
+    through = folded.agg(F.max("folded_through")).first()[0]
+    newer = partials.where(F.col("batch") > F.lit(through)).drop("batch")
+    return _combine_flags(newer.unionByName(folded.drop("folded_through")))
 
 
 def urgent_cancellations_stream(spark: SparkSession, landing_dir: str, shifts: DataFrame,

@@ -163,3 +163,25 @@ def test_exclusive_ranges_split_by_day_equal_plain(spark):
                                               bucket=F.to_date("lo"))
         assert sorted((r["id"], r["reason"]) for r in plain.collect()) == \
             sorted((r["id"], r["reason"]) for r in split.collect())
+
+
+def test_folded_event_flags_equal_all_partials(spark, scratch_dir):
+    from shiftlens.streaming.jobs import STREAM_FLAGS, fold_event_flags, read_event_flags
+
+    def partial(batch, rows):
+        cols = ", ".join(f"{c} int" for c in STREAM_FLAGS)
+        df = spark.createDataFrame([(w, s, *flags, batch) for w, s, flags in rows],
+                                   f"worker_id bigint, shift_id bigint, {cols}, batch int")
+        df.write.mode("append").partitionBy("batch").parquet(f"{scratch_dir}/partials")
+
+    zero, one = [0] * len(STREAM_FLAGS), [1] + [0] * (len(STREAM_FLAGS) - 1)
+    partial(0, [(1, 10, zero), (2, 20, one)])
+    partial(1, [(1, 10, one)])
+    fold_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded")
+    partial(2, [(3, 30, one), (2, 20, zero)])
+    whole = sorted(map(tuple, read_event_flags(spark, f"{scratch_dir}/partials").collect()))
+    mixed = sorted(map(tuple, read_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded").collect()))
+    assert whole == mixed and len(whole) == 3
+    fold_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded")
+    again = sorted(map(tuple, read_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded").collect()))
+    assert again == whole
