@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock
-from shiftlens.config import DEFAULT_CONFIG
 from shiftlens.plans import assignments, business, clickstream, events, fill_rate, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import sinks
