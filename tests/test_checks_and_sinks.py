@@ -185,3 +185,18 @@ def test_folded_event_flags_equal_all_partials(spark, scratch_dir):
     fold_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded")
     again = sorted(map(tuple, read_event_flags(spark, f"{scratch_dir}/partials", f"{scratch_dir}/folded").collect()))
     assert again == whole
+
+
+def test_frame_export_seed_and_view_round_trips(spark, scratch_dir):
+    from pyspark.sql import types as Ty
+    df = spark.createDataFrame([(1, "a, b", T(2026, 1, 2, 3, 4, 5)), (2, " x ", None)],
+                               "id bigint, name string, t timestamp_ntz")
+    sinks.export_frame(df, f"{scratch_dir}/pq", fmt="parquet", partition_by=["id"])
+    back = spark.read.parquet(f"{scratch_dir}/pq")
+    assert sorted((r["id"], r["name"]) for r in back.collect()) == [(1, "a, b"), (2, " x ")]
+    sinks.export_frame(df.select("id", "name"), f"{scratch_dir}/csv", fmt="csv", header=True)
+    schema = Ty.StructType([Ty.StructField("id", Ty.LongType()), Ty.StructField("name", Ty.StringType())])
+    seed = sinks.load_seed(spark, f"{scratch_dir}/csv", schema)
+    assert sorted(map(tuple, seed.collect())) == [(1, "a, b"), (2, " x ")]
+    view = sinks.publish_view(seed, "fill_rate", "venues")
+    assert spark.table(view).count() == 2
