@@ -420,22 +420,33 @@ def _like_to_regex(pattern: str) -> str:
 
 
 def matching_tables(spark: SparkSession, pattern: str, exclude: list[str] = (),
-                    database: str | None = None) -> list[str]:
+                    database: str | None = None, database_pattern: str | None = None) -> list[str]:
     """Catalog tables and views whose name matches a case-insensitive LIKE pattern
-    (``%`` any text, ``_`` one character), minus the excluded names, sorted."""
+    (``%`` any text, ``_`` one character), minus the excluded names, sorted. With
+    ``database_pattern`` every matching database is searched and names come back
+    qualified (``db.table``); otherwise ``database`` (or the current one) is used
+    and temporary views are included."""
     import re
     rx = re.compile(_like_to_regex(pattern.lower()))
     dropped = {e.lower() for e in exclude}
-    names = [t.name for t in spark.catalog.listTables(database) if rx.match(t.name.lower())]
-    return sorted(n for n in names if n.lower() not in dropped)
+    if database_pattern is None:
+        names = [t.name for t in spark.catalog.listTables(database) if rx.match(t.name.lower())]
+        return sorted(n for n in names if n.lower() not in dropped)
+    drx = re.compile(_like_to_regex(database_pattern.lower()))
+    found = []
+    for db in spark.catalog.listDatabases():
+        if drx.match(db.name.lower()):
+            found += [f"{db.name}.{t.name}" for t in spark.catalog.listTables(db.name)
+                      if not t.isTemporary and rx.match(t.name.lower()) and t.name.lower() not in dropped]
+    return sorted(found)
 
 
 def scan_matching_tables(spark: SparkSession, pattern: str, exclude: list[str] = (),
                          include_columns: list[str] | None = None, exclude_columns: list[str] | None = None,
-                         source_column: str = "_source_table") -> DataFrame:
+                         source_column: str = "_source_table", database_pattern: str | None = None) -> DataFrame:
     """Read every matching table as one, over the union of their columns."""
     from shiftlens.operators.sets import union_tables
-    names = matching_tables(spark, pattern, exclude)
+    names = matching_tables(spark, pattern, exclude, database_pattern=database_pattern)
     if not names:
         raise ValueError(f"no table matches {pattern!r}")
     return union_tables([(n, spark.table(n)) for n in names], include=include_columns,

@@ -200,3 +200,15 @@ def test_frame_export_seed_and_view_round_trips(spark, scratch_dir):
     assert sorted(map(tuple, seed.collect())) == [(1, "a, b"), (2, " x ")]
     view = sinks.publish_view(seed, "fill_rate", "venues")
     assert spark.table(view).count() == 2
+
+
+def test_table_discovery_by_pattern(spark, scratch_dir):
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch_dir}/d1")
+    spark.sql("CREATE DATABASE IF NOT EXISTS clicks_daily")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS clicks_daily.app_events_20260101 USING parquet LOCATION '{scratch_dir}/d1'")
+    spark.createDataFrame([(2, "y")], "x int, y string").createOrReplaceTempView("app_events_20260102")
+    assert "app_events_20260102" in sinks.matching_tables(spark, "APP_EVENTS_2026%")
+    assert sinks.matching_tables(spark, "app_events_%", database_pattern="clicks%") == [
+        "clicks_daily.app_events_20260101"]
+    both = sinks.scan_matching_tables(spark, "app_events_2026010_", exclude=["app_events_20260103"])
+    assert both.columns[0] == "_source_table"
