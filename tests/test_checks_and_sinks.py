@@ -233,3 +233,15 @@ def test_pair_snapshot_export_round_trip(spark, small_tables, scratch_dir):
     again = jobs.pair_vector_snapshot(spark, small_tables, run_id="run-x", snapshots=f"{scratch_dir}/snap",
                                       export_root=f"{scratch_dir}/exp2")
     assert again.count() == n
+
+
+def test_delimited_export_job_has_one_line_per_row(spark, small_tables, scratch_dir):
+    import re
+    from shiftlens import jobs
+    from shiftlens.sources.tables import Sources
+    lines = [r["line"] for r in jobs.delimited_export(spark, small_tables, path=f"{scratch_dir}/shifts").collect()]
+    shifts = Sources(spark, small_tables).shifts
+    assert len(lines) == shifts.where("is_cancelled = 0").count()
+    # unescaped delimiters split each line into exactly one field per column
+    fields = [re.split(r"(?<!\\),", line) for line in lines]
+    assert {len(f) for f in fields} == {len(shifts.columns)}
