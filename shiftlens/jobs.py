@@ -572,6 +572,9 @@ def worker_log_backfill(spark: SparkSession, root: str, start=None, stop=None, f
     log = src.worker_log
     if start is None or stop is None:
         row = log.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+        if row["lo"] is None:
+            # an empty log: load nothing, but leave an empty target behind
+            row = {"lo": dt.datetime(1970, 1, 2), "hi": dt.datetime(1970, 1, 1)}
         start = start or dt.datetime.combine(row["lo"].date(), dt.time()) - dt.timedelta(days=1)
         stop = stop or dt.datetime.combine(row["hi"].date(), dt.time()) + dt.timedelta(days=2)
     start, stop = Clock.at(start).as_of_value, Clock.at(stop).as_of_value
