@@ -430,8 +430,9 @@ def worker_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     src, clock = _ctx(spark, root, as_of)
     run_id = run_id or new_run_token()
     table = f"{_snapshots_root(spark, snapshots)}/worker_vector"
-    sinks.snapshot_append(vectors.worker_vector(vectors.worker_parts(src, clock), clock, run_id), table)
-    return _stored_run(spark, table, "worker_vector", run_id, export_root, clock)
+    vector = vectors.worker_vector(vectors.worker_parts(src, clock), clock, run_id)
+    sinks.snapshot_append(vector, table)
+    return _stored_run(spark, table, "worker_vector", run_id, export_root, clock, vector)
 
 
 def business_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
@@ -440,8 +441,9 @@ def business_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     src, clock = _ctx(spark, root, as_of)
     run_id = run_id or new_run_token()
     table = f"{_snapshots_root(spark, snapshots)}/business_vector"
-    sinks.snapshot_append(vectors.business_vector(business.business_features(src, clock), clock, run_id), table)
-    return _stored_run(spark, table, "business_vector", run_id, export_root, clock)
+    vector = vectors.business_vector(business.business_features(src, clock), clock, run_id)
+    sinks.snapshot_append(vector, table)
+    return _stored_run(spark, table, "business_vector", run_id, export_root, clock, vector)
 
 
 def pair_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
@@ -454,13 +456,14 @@ def pair_vector_snapshot(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ru
                                  events.pair_upcoming(src, clock, flags=flags), clock, run_id)
     table = f"{_snapshots_root(spark, snapshots)}/pair_vector"
     sinks.snapshot_append(vector, table)
-    return _stored_run(spark, table, "pair_vector", run_id, export_root, clock)
+    return _stored_run(spark, table, "pair_vector", run_id, export_root, clock, vector)
 
 
 def _stored_run(spark: SparkSession, table: str, name: str, run_id: str, export_root: str | None,
-                clock: Clock) -> DataFrame:
+                clock: Clock, vector: DataFrame | None = None) -> DataFrame:
     """Read back only this run's partition (its footers, not every stored run's) and export it."""
-    stored = sinks.read_snapshot_run(spark, table, clock.ds_value, run_id)
+    stored = sinks.read_snapshot_run(spark, table, clock.ds_value, run_id,
+                                     schema=vector.schema if vector is not None else None)
     sinks.export_snapshot(stored, export_root or f"{shared_dir(spark)}/exports", name, run_id)
     return stored
 
@@ -507,7 +510,7 @@ def daily_feature_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_i
     for name, vector in outputs.items():
         table = f"{base}/{name}"
         sinks.snapshot_append(vector, table)
-        stored = _stored_run(spark, table, name, run_id, export_root, clock)
+        stored = _stored_run(spark, table, name, run_id, export_root, clock, vector)
         part = stored.agg(F.count(F.lit(1)).alias("value")).select(
             F.lit(name).alias("item"), F.lit("snapshot_rows").alias("kind"), "value")
         written = part if written is None else written.unionByName(part)

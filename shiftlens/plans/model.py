@@ -75,7 +75,10 @@ def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.
     rows = training_rows(src, clock, stage).checkpoint()
     features = [c for c in rows.columns if c not in ("worker_id", "shift_id", "booked_time", "label")]
     stamped = rows.withColumn("__t", F.unix_micros(F.col("booked_time").cast("timestamp")))
-    cut = stamped.approxQuantile("__t", [1.0 - test_share], 0.001)[0]
+    quantiles = stamped.approxQuantile("__t", [1.0 - test_share], 0.001)
+    if not quantiles:
+        raise ValueError("no bookings before the clock to train on")
+    cut = quantiles[0]
     train = stamped.where(F.col("__t") < F.lit(cut))
     test = stamped.where(F.col("__t") >= F.lit(cut))
     pipeline = Pipeline(stages=[

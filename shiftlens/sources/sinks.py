@@ -215,11 +215,14 @@ def snapshot_append(df: DataFrame, path: str, date_col: str = "date",
 
 
 def read_snapshot_run(spark: SparkSession, path: str, date, run_id: str, date_col: str = "date",
-                      run_col: str = "invocation_uuid") -> DataFrame:
+                      run_col: str = "invocation_uuid", schema: T.StructType | None = None) -> DataFrame:
     """One run's rows of a snapshot table, reading only that run's partition folder.
-    The partition columns stay in the result (``basePath``); key columns come first."""
+    The partition columns stay in the result (``basePath``); key columns come first.
+    A run that wrote no rows has no folder; with ``schema`` it reads as empty."""
     import re
     base = path.rstrip("/")
+    if schema is not None and not path_exists(spark, f"{base}/{date_col}={date.isoformat()}/{run_col}={run_id}"):
+        return spark.createDataFrame([], schema)
     if not re.fullmatch(r"[A-Za-z0-9_.\-]+", str(run_id)):
         # Run ids with other characters are escaped in folder names; filter instead.
         return read_snapshots(spark, path, ("key", date_col, run_col)).where(

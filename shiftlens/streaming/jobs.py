@@ -161,7 +161,11 @@ def read_event_flags(spark: SparkSession, partials_dir: str, folded_dir: str | N
     """The current flags: the maximum per worker and shift over the folded flags (if
     any) and the partial batches not folded yet."""
     from shiftlens.sources import sinks
-    partials = spark.read.parquet(partials_dir)
+    if not sinks.list_data_files(spark, partials_dir) and not sinks.path_exists(spark, partials_dir + "/batch=0"):
+        cols = ", ".join(f"{c} int" for c in STREAM_FLAGS)
+        partials = spark.createDataFrame([], f"worker_id bigint, shift_id bigint, {cols}, batch int")
+    else:
+        partials = spark.read.parquet(partials_dir)
     previous = sinks.current_version_path(spark, folded_dir) if folded_dir else None
     if previous is None:
         return _combine_flags(partials.drop("batch"))
