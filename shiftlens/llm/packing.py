@@ -25,7 +25,7 @@ MERGED_PARTITIONS = 64  # partitions whose last open windows are merged by one t
 ID_BYTES = 4
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
-MEMORY = 400_000  # stretches whose ids are remembered
+MEMORY = 800_000  # stretches whose ids are remembered
 BLANKS = re.compile(r"\s\s")
 BEFORE_BLANK = re.compile(r"(?<=\S)(?=\s)")
 MARKS = ".,;:!?"
@@ -50,38 +50,38 @@ class TokenIds:
         self.known: dict[str, bytes] = {}
 
     def _stretches(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [text]
         if "\0" in text or BLANKS.search(text):
             return BEFORE_BLANK.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def _learn(self, new: set[str]) -> None:
-        ends = {s: head for s in new if (head := s.rstrip(MARKS)) != s and head[-1:].isalnum() and s not in self.special}
-        parts = (new - ends.keys()) | set(ends.values()) | {s[len(head):] for s, head in ends.items()}
-        parts -= self.known.keys()
+        known = self.known
+        heads = {s: head for s in new if (head := s.rstrip(MARKS)) != s and head[-1:].isalnum()}
+        parts = new.difference(heads).union(heads.values()).difference(known)
         # Words after one blank can stand in one text, which is cut again by the sizes of its tokens.
-        plain = [p for p in parts if p[:1] == " " and p[1:] and not p[1:2].isspace() and not p[-1].isspace()
-                 and not any(s in p for s in self.special)]
+        plain = [p for p in parts if p[:1] == " " and "\0" not in p and p[1:] and p.strip() == p[1:]]
         if plain:
             ids = np.array(self.tokenizer.encode("".join(plain), add_special_tokens=False).ids, dtype="<u4")
-            stops = np.cumsum([len(p.encode()) for p in plain])
-            cuts = ID_BYTES * np.searchsorted(np.cumsum(self.size[ids]), stops, side="right")
-            data, at = ids.tobytes(), 0
-            for part, to in zip(plain, cuts.tolist()):
-                self.known[part], at = data[at:to], to
-        other = list(parts.difference(plain))
-        for part, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for whole, head in ends.items():
-            self.known[whole] = self.known[head] + self.known[whole[len(head):]]
+            gaps = np.flatnonzero(np.frombuffer("\0".join([*plain, ""]).encode(), dtype=np.uint8) == 0)
+            cuts = ID_BYTES * np.searchsorted(np.cumsum(self.size[ids]), gaps - np.arange(len(gaps)), side="right")
+            cuts, data = cuts.tolist(), ids.tobytes()
+            known.update(zip(plain, (data[at:to] for at, to in zip([0, *cuts], cuts))))
+        other = [p for p in {*parts.difference(plain), *(s[len(head):] for s, head in heads.items())} if p not in known]
+        for part in other:
+            known[part] = self._ids(part)
+        for whole, head in heads.items():
+            known[whole] = known[head] + known[whole[len(head):]]
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [self._stretches(t) for t in texts]
+        whole = {k: self._ids(t) for k, t in enumerate(texts) if any(s in t for s in self.special)}
+        cut = [[] if k in whole else self._stretches(t) for k, t in enumerate(texts)]
         if len(self.known) > MEMORY:
             self.known.clear()
-        self._learn(set().union(*cut) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cut]
+        self._learn(set().union(*cut).difference(self.known))
+        return [whole.get(k) or b"".join(map(self.known.__getitem__, stretches)) for k, stretches in enumerate(cut)]
 
 
 @cache
