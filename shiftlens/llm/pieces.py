@@ -56,7 +56,7 @@ class PieceCoder:
         # No piece spans these places, so every segmentation has a boundary there.
         self.cuts_at_blanks = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
         self.lines_alone = not any("\n" in p for p in self.ids if len(p) > 1)
-        self.marks_alone = not any(re.search(rf"[^\W_][{MARKS}]", p) for p in self.ids)
+        self.marks_alone = not any(a.isalpha() and b in MARKS for p in self.ids for a, b in zip(p, p[1:]))
         # Scores of merges are their places in a list; those of a unigram model are logarithms.
         self.choose = self._merging if all(score == int(score) for _, score in self.ids.values()) else self._scoring
         self.fits: dict[tuple[str, str], bool] = {}
@@ -164,7 +164,7 @@ class PieceCoder:
 
     def _learnt(self, stretch: str) -> bytes:
         head = stretch.rstrip(MARKS) if self.marks_alone else stretch
-        if head != stretch and head[-1:].isalnum():
+        if head != stretch and head[-1:].isalpha():
             found = b"".join(self.known.get(s) or self._learnt(s) for s in (head, stretch[len(head):]))
         else:
             found = np.array([k for part in self.stream(stretch) for k in part], dtype="<u4").tobytes()
