@@ -167,8 +167,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed_words: int
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.coalesce(F.crc32(text_col), F.lit(-1)).alias("twin"),
                        F.struct("*").alias("row"))
     runs = _runs(rows.select("doc", "twin", F.col("row")[text_col].alias("text")), window, seed_words)
-    seeds = (runs.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
-             .where("times > 1").select("seed", F.expr("a <> b").alias("branches")))
+    # An aggregate is written before it is joined: only joins of plain shuffles are split where a key is hot.
+    seeds = staged(runs.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
+                   .where("times > 1").select("seed", F.expr("a <> b").alias("branches")))
     live = staged(runs.join(seeds, "seed"))
     branching = live.where("branches")
     stretches = staged(branching.groupBy("seed", "stretch").agg(
@@ -179,7 +180,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed_words: int
     opened = (stretches.select("one.*", "seed", F.expr("times = 1").alias("lone")).groupBy("doc", "twin")
               .agg(F.collect_list(F.struct("first", "n", "seed", "lone")).alias("runs")))
     windows = staged(_windows(rows.join(opened, ["doc", "twin"]).select("doc", "twin", "row", "runs"), window, text_col))
-    deep = windows.groupBy("seed", "path").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed", "path")
+    deep = staged(windows.groupBy("seed", "path").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed", "path"))
     single = windows.where("lone").join(deep, ["seed", "path"]).select("doc", "twin", "first", F.lit(1).alias("n"))
 
     marks = ranges.unionByName(single).groupBy("doc", "twin").agg(F.collect_set(F.struct("first", "n")).alias("marks"))

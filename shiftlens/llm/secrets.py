@@ -21,7 +21,7 @@ RULES = (
     ("github", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     ("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
 )
-SPANS = "array<struct<kind:string,start:long,end:long>>"
+SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "long").add("end", "long"))
 MASK = "[SECRET]"
 
 
