@@ -52,6 +52,10 @@ class PieceCoder:
         if len(self.bytes) < 256:
             raise ValueError("the model has no pieces for single bytes")
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # by the last three characters, the longest piece that ends so
+        for piece in self.ids:
+            if len(piece) > 2:
+                self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         self.unknown = min(score for _, score in self.ids.values()) - UNKNOWN_PENALTY
         # No piece spans these places, so every segmentation has a boundary there.
         self.cuts_at_blanks = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
@@ -74,7 +78,8 @@ class PieceCoder:
 
     def _merging(self, text: str, end: int, best: dict[int, float], back: dict[int, tuple[int, int]]) -> None:
         ids, fits = self.ids, self.fits
-        for start in range(max(0, end - self.longest), end):
+        longest = self.reach.get(text[end - 3 : end], 2) if end > 2 else 2
+        for start in range(end - longest if end > longest else 0, end):
             piece = text[start:end]
             found = ids.get(piece)
             if found is None:
