@@ -10,7 +10,8 @@ whose length depends on how often they occur:
    neighbouring windows mostly share one, so a seed stands for a run of about
    fourteen suffixes. A seed that occurs once has no inner node below it.
 2. A branch below a seed is the whole stretch that its run of windows covers.
-   A stretch that occurs twice makes each window of its run an inner node.
+   A stretch that occurs twice makes each window of its run an inner node. The
+   commonest stretch of a seed is settled first, the others by a second look.
 3. Only below seeds with several different stretches is the subtree opened down
    to single windows, for one occurrence of each stretch.
 
@@ -168,14 +169,17 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed_words: int
                        F.struct("*").alias("row"))
     runs = _runs(rows.select("doc", "twin", F.col("row")[text_col].alias("text")), window, seed_words)
     # An aggregate is written before it is joined: only joins of plain shuffles are split where a key is hot.
-    seeds = staged(runs.groupBy("seed").agg(F.count(F.lit(1)).alias("times"), F.min("stretch").alias("a"), F.max("stretch").alias("b"))
-                   .where("times > 1").select("seed", F.expr("a <> b").alias("branches")))
-    live = staged(runs.join(seeds, "seed"))
-    branching = live.where("branches")
-    stretches = staged(branching.groupBy("seed", "stretch").agg(
+    seeds = staged(runs.groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("times"))
+                   .groupBy("seed").agg(F.sum("times").alias("all"), F.count(F.lit(1)).alias("branches"),
+                                        F.max(F.struct("times", "stretch")).alias("common"))
+                   .where("all > 1").select("seed", F.expr("branches > 1").alias("branching"),
+                                            F.expr("if(common.times > 1, common.stretch, null)").alias("common")))
+    live = staged(runs.join(seeds, "seed").withColumn("settled", F.coalesce(F.expr("stretch = common"), F.lit(False))).drop("common"))
+    stretches = staged(live.where("branching").groupBy("seed", "stretch").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "twin", "first", "n")).alias("one")))
-    whole = branching.join(stretches.where("times > 1").select("seed", "stretch"), ["seed", "stretch"])
-    ranges = live.where("not branches").unionByName(whole.select(live.columns)).select("doc", "twin", "first", "n")
+    whole = live.where("branching and not settled").join(
+        stretches.where("times > 1").select("seed", "stretch"), ["seed", "stretch"])
+    ranges = live.where("settled").unionByName(whole.select(live.columns)).select("doc", "twin", "first", "n")
 
     opened = (stretches.select("one.*", "seed", F.expr("times = 1").alias("lone")).groupBy("doc", "twin")
               .agg(F.collect_list(F.struct("first", "n", "seed", "lone")).alias("runs")))
