@@ -74,7 +74,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_row
     rows = (texts.join(F.broadcast(sample), "id").select("id", "label", "text")
             .mapInArrow(describe, f"id {labels.schema[id_col].dataType.simpleString()}, label int, stats array<double>")
             .groupBy("id").agg(F.min("label").alias("label"), F.min("stats").alias("stats")).toPandas().sort_values("id"))
-    return fit(np.array(rows["stats"].tolist()).reshape(len(rows), -1), rows["label"].to_numpy(dtype=float))
+    stats = np.array(rows["stats"].tolist()) if len(rows) else np.zeros((0, 1))
+    return fit(stats, rows["label"].to_numpy(dtype=float))
 
 
 def scored(docs: DataFrame, model: BoostedTrees, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
