@@ -33,9 +33,9 @@ def safe_add(*cols: str | Column) -> Column:
 
 
 def safe_percentage(numerator: str | Column, denominator: str | Column) -> Column:
-    """100 * numerator / denominator, 0 when the denominator is 0 or NULL."""
+    """100 * numerator / denominator, 0 when the denominator is 0, NULL when either is NULL."""
     num, den = col_of(numerator).cast("double"), col_of(denominator).cast("double")
-    return F.when(F.coalesce(den, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.lit(100.0) * num / den)
+    return F.when((den == 0) & num.isNotNull(), F.lit(0.0)).otherwise(F.lit(100.0) * num / den)
 
 
 def equal_width_bucket(value: str | Column, lo: float, hi: float, n: int) -> Column:

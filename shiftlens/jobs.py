@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock
-from shiftlens.plans import assignments, business, clickstream, events, fill_rate, profile, quality, reports, vectors
+from shiftlens.plans import assignments, bookings, business, clickstream, events, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import sinks
 from shiftlens.sources.tables import Sources, source_row_counts
@@ -189,22 +189,22 @@ def business_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 def group_demand_counts(spark: SparkSession, root: str) -> DataFrame:
     """Seats requested, filled and cancelled per shift group, with labels."""
     src = Sources(spark, root)
-    return fill_rate.group_demand_counts(business.shift_facts_flat(src), src.companies)
+    return bookings.group_demand_counts(business.shift_facts_flat(src), src.companies)
 
 
 def competing_demand(spark: SparkSession, root: str) -> DataFrame:
     """Groups of the same region, position and week posted earlier."""
-    return fill_rate.competing_demand(Sources(spark, root))
+    return bookings.competing_demand(Sources(spark, root))
 
 
 def shift_group_demand(spark: SparkSession, root: str) -> DataFrame:
     """The fill-rate training row per shift group."""
-    return fill_rate.shift_group_demand(Sources(spark, root))
+    return bookings.shift_group_demand(Sources(spark, root))
 
 
 def booking_cancel_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Bookings paired with same-rank cancellations and the urgent label."""
-    return fill_rate.booking_cancel_pairs(Sources(spark, root))
+    return bookings.booking_cancel_pairs(Sources(spark, root))
 
 
 def run_stager(spark: SparkSession, label: str):
@@ -223,7 +223,7 @@ def booking_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     """The late-cancel training table. The booking log rows, shift starts and
     booking pairs are written once under the run folder and read by every step."""
     src, clock = _ctx(spark, root, as_of)
-    return fill_rate.booking_history(src, clock, stage=run_stager(spark, "booking_history"))
+    return bookings.booking_history(src, clock, stage=run_stager(spark, "booking_history"))
 
 
 def completed_shifts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -231,35 +231,35 @@ def completed_shifts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """Started, uncancelled shifts with length and rank, published as a table."""
     src, clock = _ctx(spark, root, as_of)
     target = target or f"{shared_dir(spark)}/completed_shifts"
-    return sinks.publish_table(fill_rate.completed_shifts(src, clock), target)
+    return sinks.publish_table(bookings.completed_shifts(src, clock), target)
 
 
 def booking_cadence(spark: SparkSession, root: str) -> DataFrame:
     """Same-day and four-week booking cadence per booking."""
-    return fill_rate.booking_cadence(fill_rate.booking_cancel_pairs(Sources(spark, root)))
+    return bookings.booking_cadence(bookings.booking_cancel_pairs(Sources(spark, root)))
 
 
 def commute_distance(spark: SparkSession, root: str) -> DataFrame:
     """Home-to-business miles per shift and booking worker."""
     src = Sources(spark, root)
-    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src)
+    return bookings.commute_distance(bookings.booking_cancel_pairs(src), src)
 
 
 def commute_distance_swapped_axes(spark: SparkSession, root: str) -> DataFrame:
     """Commute miles with latitude and longitude in swapped roles, as first specified."""
     src = Sources(spark, root)
-    return fill_rate.commute_distance(fill_rate.booking_cancel_pairs(src), src, axis_order="swapped")
+    return bookings.commute_distance(bookings.booking_cancel_pairs(src), src, axis_order="swapped")
 
 
 def business_centre_distance(spark: SparkSession, root: str) -> DataFrame:
     """Miles from each business place to its region's centre."""
-    return fill_rate.business_centre_distance(Sources(spark, root))
+    return bookings.business_centre_distance(Sources(spark, root))
 
 
 def workload_style(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tenure and workload label per booking."""
     src, clock = _ctx(spark, root, as_of)
-    return fill_rate.workload_style(fill_rate.booking_cancel_pairs(src), fill_rate.completed_rows(src, clock))
+    return bookings.workload_style(bookings.booking_cancel_pairs(src), bookings.completed_rows(src, clock))
 
 
 # --- assignments and calendars -----------------------------------------------------------
@@ -619,4 +619,4 @@ def nearby_supply(spark: SparkSession, root: str, groups: DataFrame, zip_edges:
     """Distinct nearby workers signed up before each training row's creation time.
     ``groups`` holds (business_id, shift_group_id, created_at) training rows and
     ``zip_edges`` the (zipcode, zipcode_5mi) adjacency table."""
-    return fill_rate.nearby_supply(groups, zip_edges, Sources(spark, root))
+    return bookings.nearby_supply(groups, zip_edges, Sources(spark, root))

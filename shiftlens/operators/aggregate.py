@@ -6,8 +6,6 @@ aggregates before the shuffle and a hot key is combined on the map side.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +64,9 @@ def category_milestones(df: DataFrame, by: list[str], category: str, values: lis
     return df.where(cat.isin(values)).groupBy(*by).agg(*aggs)
 
 
-def slugify(text: str) -> str:
-    """Lower-case ``[a-z0-9_]`` column name; a leading digit gets an underscore."""
-    slug = re.sub(r"[^a-z0-9_]", "", re.sub(r"[ -]+", "_", str(text).lower()))
-    return "_" + slug if slug[:1].isdigit() else slug
-
-
 def pivot(df: DataFrame, by: list[str], column: str, values: list, agg: str = "sum",
           cmp: str = "=", prefix: str = "", suffix: str = "", then_value=1, else_value=0,
-          distinct: bool = False, quote_identifiers: bool = True, slug: bool = False) -> DataFrame:
+          distinct: bool = False) -> DataFrame:
     """Long to wide: one aggregate of ``case when column <cmp> value then a else b``
     per listed value. Values absent from a group give the else value (0), where
     Spark's native ``pivot().count()`` would give NULL."""
@@ -89,7 +81,7 @@ def pivot(df: DataFrame, by: list[str], column: str, values: list, agg: str = "s
             expr = F.count_distinct(expr) if agg == "count" else fn(expr)
         else:
             expr = fn(expr)
-        name = f"{prefix}{slugify(v) if slug else v}{suffix}"
+        name = f"{prefix}{v}{suffix}"
         aggs.append(expr.alias(name))
     return df.groupBy(*by).agg(*aggs)
 
@@ -103,7 +95,8 @@ def session_rollup(events: DataFrame, user: str, session: str, ts: str,
             .agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                  F.count(event_type).alias("num_event_types"),
                  F.count(event_id).alias("num_event_ids"),
-                 F.count_distinct(F.col(event_type)).alias("num_unique_event_types"),
+                 # A set of the few types keeps one distinct count, so events are not expanded for two.
+                 F.size(F.collect_set(event_type)).cast("long").alias("num_unique_event_types"),
                  F.count_distinct(F.col(event_id)).alias("num_unique_event_id"))
             .withColumn("session_length_seconds",
                         elapsed("second", "session_start", "session_end")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
 from shiftlens.functions.dates import elapsed
-from shiftlens.plans import events, fill_rate, profile
+from shiftlens.plans import bookings, events, profile
 from shiftlens.sources.tables import Sources
 
 BOOKING_FEATURES = ["n_completed_shifts", "n_defects", "booked_shift_n", "wage_bucket_num", "shift_length",
@@ -35,10 +35,10 @@ BOOKING_FEATURES = ["n_completed_shifts", "n_defects", "booked_shift_n", "wage_b
 
 def training_rows(src: Sources, clock: Clock, stage=None) -> DataFrame:
     """One row per booking made before the clock, with label and features.
-    ``stage`` is passed to :func:`shiftlens.plans.fill_rate.booking_history`."""
-    history = fill_rate.booking_history(src, clock, **({"stage": stage} if stage else {})).where(
+    ``stage`` is passed to :func:`shiftlens.plans.bookings.booking_history`."""
+    history = bookings.booking_history(src, clock, **({"stage": stage} if stage else {})).where(
         F.col("worker_id").isNotNull() & (F.col("booked_time") < clock.as_of))
-    cadence = fill_rate.booking_cadence(fill_rate.booking_cancel_pairs(src))
+    cadence = bookings.booking_cadence(bookings.booking_cancel_pairs(src))
     rows = (history.join(cadence, ["worker_id", "shift_id", "booked_time"], "left")
             .withColumn("lead_hours", elapsed("hour", "booked_time", "shift_starttime")))
     worker = profile.worker_profile(src, clock).drop("ds")

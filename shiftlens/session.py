@@ -91,6 +91,9 @@ def shared_dir(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/shiftlens"
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or os.path.abspath("spark-warehouse")
+    if warehouse.startswith(("/", "file:")) and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"executors don't share the warehouse folder {warehouse}; name a shared one in "
+                         f"{TABLES_DIR_KEY} or spark.checkpoint.dir")
     return warehouse.rstrip("/") + "/shiftlens"
 
 

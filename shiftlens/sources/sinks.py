@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -216,20 +218,24 @@ def snapshot_append(df: DataFrame, path: str, date_col: str = "date",
 
 def read_snapshot_run(spark: SparkSession, path: str, date, run_id: str, date_col: str = "date",
                       run_col: str = "invocation_uuid", schema: T.StructType | None = None) -> DataFrame:
-    """One run's rows of a snapshot table, reading only that run's partition folder.
-    The partition columns stay in the result (``basePath``); key columns come first.
-    A run that wrote no rows has no folder; with ``schema`` it reads as empty."""
-    import re
-    base = path.rstrip("/")
-    if schema is not None and not path_exists(spark, f"{base}/{date_col}={date.isoformat()}/{run_col}={run_id}"):
+    """One run's rows of a snapshot table, reading only that run's partition. Key
+    columns come first, and the run id stays the text it was given as. A run that
+    wrote no rows reads as empty when ``schema`` is given."""
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    if not re.fullmatch(r"[A-Za-z0-9_.\-]+", str(run_id)):
-        # Run ids with other characters are escaped in folder names; filter instead.
-        return read_snapshots(spark, path, ("key", date_col, run_col)).where(
-            (F.col(run_col) == F.lit(str(run_id))) & (F.col(date_col) == F.lit(date)))
-    part = f"{base}/{date_col}={date.isoformat()}/{run_col}={run_id}"
-    df = spark.read.option("basePath", base).parquet(part)
-    first = [c for c in ("key", date_col, run_col) if c in df.columns]
+    declared = _text_runs(schema or spark.read.parquet(path).schema, run_col)
+    df = spark.read.schema(declared).parquet(path).where(
+        (F.col(run_col) == F.lit(str(run_id))) & (F.col(date_col) == F.lit(date)))
+    return _keys_first(df, ("key", date_col, run_col))
+
+
+def _text_runs(schema: T.StructType, run_col: str) -> T.StructType:
+    """``schema`` with run ids as text: Spark would read an id such as 0012 from its folder's name as a number."""
+    return T.StructType([T.StructField(run_col, T.StringType()) if f.name == run_col else f for f in schema.fields])
+
+
+def _keys_first(df: DataFrame, key_cols) -> DataFrame:
+    first = [c for c in key_cols if c in df.columns]
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
@@ -237,9 +243,8 @@ def read_snapshots(spark: SparkSession, path: str, key_cols: list[str] = ("key",
                    ) -> DataFrame:
     """All stored snapshot rows; columns are the union over runs (schema merge), a
     column added later being NULL in older runs. Key columns come first."""
-    df = spark.read.option("mergeSchema", True).parquet(path)
-    first = [c for c in key_cols if c in df.columns]
-    return df.select(*first, *[c for c in df.columns if c not in first])
+    merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    return _keys_first(spark.read.schema(_text_runs(merged, key_cols[-1])).parquet(path), key_cols)
 
 
 # --- delimited exports ----------------------------------------------------------------
@@ -286,10 +291,10 @@ def export_table(df: DataFrame, path: str, where: Column | str | None = None, de
     rows = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
     lines = delimited_lines(rows, delimiter, null_as, escape, add_quotes)
     stats = lines.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.max(F.length("value") + 1), F.lit(1)).alias("w")).first()
+                      F.coalesce(F.max(F.octet_length("value") + 1), F.lit(1)).alias("w")).first()
     width = max(1, int(stats["w"] or 1))
     head = delimiter.join(rows.columns) if header else None
-    per_file = max(1, int((max_file_bytes - (len(head) + 1 if head else 0)) // width))
+    per_file = max(1, int((max_file_bytes - (len(head.encode()) + 1 if head else 0)) // width))
     mode = "overwrite" if overwrite else "errorifexists"
     if head is None:
         out = lines if parallel else lines.coalesce(1)
@@ -354,12 +359,14 @@ def export_frame(df: DataFrame, path: str, fmt: str = "csv", where: Column | str
 def export_snapshot(df: DataFrame, root: str, table: str, run_id: str, load_mode: str = "drop",
                     run_col: str = "invocation_uuid") -> list[str]:
     """Export one run's rows of a snapshot table: pipe-delimited with a header,
-    files of at most 5 MB and a manifest, under ``root/run_id/table__mode__``."""
+    files of at most 5 MB and a manifest, under ``root/run_id/table__mode__``. An
+    earlier export of the same run is replaced."""
     if load_mode not in ("append", "drop"):
         raise ValueError("load_mode must be 'append' or 'drop'")
-    path = f"{root.rstrip('/')}/{run_id}/{table}__{load_mode}__"
+    folder = quote(run_id, safe="")  # file systems refuse some characters, such as colons
+    path = f"{root.rstrip('/')}/{folder}/{table}__{load_mode}__"
     return export_table(df, path, where=F.col(run_col) == F.lit(run_id), delimiter="|", header=True,
-                        max_file_bytes=5 * 1024 * 1024, manifest=True)
+                        max_file_bytes=5 * 1024 * 1024, overwrite=True, manifest=True)
 
 
 # --- period backfill ---------------------------------------------------------------

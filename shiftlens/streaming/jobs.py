@@ -3,15 +3,9 @@
 Each job reads Parquet files as they land in a folder, keeps its progress in a
 checkpoint folder, and can be stopped and restarted at any point:
 
-- :func:`ingest_clickstream` drops repeated deliveries (state bounded by a
-  watermark on arrival time) and appends to a clean table through the file
-  sink, which commits each micro-batch exactly once.
-- :func:`session_rollup_stream` and :func:`event_flags_stream` use
-  ``foreachBatch``: every micro-batch writes its own folder (named by batch id,
-  so a replayed batch replaces only its own output) and refreshes the affected
-  part of the result. Late rows simply land in a later batch.
-- :func:`urgent_cancellations_stream` filters and enriches log rows with the
-  shift start (a stream-static join) and appends them as they arrive.
+Every micro-batch writes its own folder, named by batch id, so a replayed batch
+replaces only its own output. Repeated deliveries are found in the stored rows of the
+same days, however late they arrive; no row is dropped for being late.
 
 ``trigger_once=True`` processes what has landed and stops (``availableNow``),
 which is how a scheduled run uses these jobs.
@@ -19,8 +13,11 @@ which is how a scheduled run uses these jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftlens.config import URGENT_HOURS
 from shiftlens.functions.dates import elapsed
@@ -39,14 +36,24 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, max_files: i
     return reader.parquet(landing_dir)
 
 
-def dedup_by_arrival(df: DataFrame, arrival: str, key: str, window: str) -> DataFrame:
-    """Drop repeated deliveries of ``key`` that arrive within ``window`` of each other.
-    The watermark runs on a zoned copy of the zoneless arrival time (same instant
-    with the session zone at UTC) and is dropped afterwards."""
-    return (df.withColumn("__arrival", F.col(arrival).cast("timestamp"))
-            .withWatermark("__arrival", window)
-            .dropDuplicatesWithinWatermark([key])
-            .drop("__arrival"))
+def store_new_rows(batch: DataFrame, batch_id: int, store_dir: str, key: str, ts: str, day: str) -> DataFrame:
+    """Store the rows of a micro-batch whose ``key`` is not stored yet, under
+    ``store_dir/batch=N`` by calendar day of ``ts`` (column ``day``), and return them.
+
+    Repeated deliveries are equal in every column, so only the stored rows of the
+    days that the batch touches are compared, without the batch's own on a replay."""
+    from shiftlens.sources import sinks
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates([key]).withColumn(day, F.to_date(ts))
+    if sinks.path_exists(spark, store_dir):
+        days = [r[0] for r in rows.select(day).distinct().collect()]
+        schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.IntegerType())])
+        same_day = F.col(day).isin([d for d in days if d]) | (F.col(day).isNull() if None in days else F.lit(False))
+        stored = spark.read.schema(schema).parquet(store_dir).where((F.col("batch") != batch_id) & same_day)
+        rows = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
+    target = f"{store_dir}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy(day).parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def _run(writer, trigger_once: bool):
@@ -58,17 +65,13 @@ def _run(writer, trigger_once: bool):
 
 
 def ingest_clickstream(spark: SparkSession, landing_dir: str, clean_dir: str, checkpoint_dir: str,
-                       dedup_window: str = "7 days", trigger_once: bool = True):
-    """Append each clickstream event once to ``clean_dir``, partitioned by arrival day.
-
-    Repeated deliveries of an event id are identical copies that arrive together,
-    so deduplication only needs to remember ids within ``dedup_window`` of
-    arrival time; older state is dropped by the watermark."""
-    events = dedup_by_arrival(read_landing(spark, landing_dir, "app_events"), "server_received_at",
-                              "event_id", dedup_window).withColumn("received_day", F.to_date("server_received_at"))
-    writer = (events.writeStream.format("parquet").outputMode("append").partitionBy("received_day")
-              .option("checkpointLocation", checkpoint_dir).option("path", clean_dir))
-    return _run(writer, trigger_once)
+                       trigger_once: bool = True):
+    """Store each clickstream event once under ``clean_dir``, by batch and arrival day."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, clean_dir, "event_id", "server_received_at", "received_day")
+
+    events = read_landing(spark, landing_dir, "app_events")
+    return _run(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -82,31 +85,25 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 
 def session_rollup_stream(spark: SparkSession, landing_dir: str, state_dir: str, rollup_dir: str,
-                          checkpoint_dir: str, dedup_window: str = "7 days", trigger_once: bool = True):
+                          checkpoint_dir: str, trigger_once: bool = True):
     """Keep the per day, worker and session rollup current as clickstream files land.
 
-    Each micro-batch stores its deduplicated events under
-    ``state_dir/event_day=D/batch=N`` and recomputes the rollup of the days it
-    touched from all stored events of those days, replacing only those day
-    partitions of ``rollup_dir``. Events that arrive days late recompute their
-    own day, so the result always equals the batch rollup of the deduplicated
-    events."""
-    events = dedup_by_arrival(read_landing(spark, landing_dir, "app_events"), "server_received_at",
-                              "event_id", dedup_window)
+    Each micro-batch stores its new events under ``state_dir`` and recomputes the
+    rollup of the days it touched from all stored events of those days, replacing
+    only those day partitions of ``rollup_dir``. Events that arrive days late
+    recompute their own day, so the result always equals the batch rollup of the
+    deduplicated events."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("event_day", F.to_date("client_event_time")).withColumn(
-            "batch", F.lit(batch_id))
-        _dynamic_overwrite(staged, state_dir, ["event_day", "batch"])
-        days = [r["event_day"] for r in staged.select("event_day").distinct().collect()]
+        new = store_new_rows(batch, batch_id, state_dir, "event_id", "client_event_time", "event_day")
+        days = [r["event_day"] for r in new.select("event_day").distinct().collect()]
         if not days:
             return
-        stored = spark.read.schema(staged.schema).parquet(state_dir).where(F.col("event_day").isin(days))
-        rolled = app_session_rollup(stored.drop("event_day", "batch"))
-        _dynamic_overwrite(rolled, rollup_dir, ["event_day"])
+        stored = spark.read.schema(new.schema).parquet(state_dir).where(F.col("event_day").isin(days))
+        _dynamic_overwrite(app_session_rollup(stored.drop("event_day")), rollup_dir, ["event_day"])
 
-    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, trigger_once)
+    events = read_landing(spark, landing_dir, "app_events")
+    return _run(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
 
 def event_flags_stream(spark: SparkSession, landing_dir: str, partials_dir: str, checkpoint_dir: str,
@@ -175,22 +172,24 @@ def read_event_flags(spark: SparkSession, partials_dir: str, folded_dir: str | N
     return _combine_flags(newer.unionByName(folded.drop("folded_through")))
 
 
-def urgent_cancellations_stream(spark: SparkSession, landing_dir: str, shifts: DataFrame,
-                                shift_groups: DataFrame, out_dir: str, checkpoint_dir: str,
-                                dedup_window: str = "30 days", trigger_once: bool = True):
-    """Emit undeleted worker, auto and unassign cancellations logged fewer than 25 hour
-    boundaries before the shift start (or after it), once per log row."""
-    starts = (shifts.select(F.col("id").alias("shift_id"), "shift_group_id")
-              .join(shift_groups.select(F.col("id").alias("shift_group_id"), "starts_at"), "shift_group_id")
-              .drop("shift_group_id"))
-    log = dedup_by_arrival(read_landing(spark, landing_dir, "worker_log")
-                           .where(F.col("event").isin(10, 26, 43) & (F.col("is_deleted") == 0)),
-                           "created_at", "id", dedup_window)
+def urgent_cancellations_stream(spark: SparkSession, landing_dir: str, shifts: Callable[[], DataFrame],
+                                shift_groups: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
+                                trigger_once: bool = True):
+    """Store undeleted worker, auto and unassign cancellations logged fewer than 25 hour
+    boundaries before the shift start (or after it), once per log row.
+
+    ``shifts`` and ``shift_groups`` are called for every micro-batch, so shifts that
+    were added since the stream began are found."""
     hours = elapsed("hour", "created_at", "starts_at")
-    urgent = (log.join(starts, "shift_id")
-              .where(hours < URGENT_HOURS)
-              .select("id", "worker_id", "shift_id", "event", "created_at", "starts_at",
-                      hours.alias("hours_before")))
-    writer = (urgent.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
-    return _run(writer, trigger_once)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        starts = (shifts().select(F.col("id").alias("shift_id"), "shift_group_id")
+                  .join(shift_groups().select(F.col("id").alias("shift_group_id"), "starts_at"), "shift_group_id")
+                  .drop("shift_group_id"))
+        urgent = (batch.where(F.col("event").isin(10, 26, 43) & (F.col("is_deleted") == 0)).join(starts, "shift_id")
+                  .where(hours < URGENT_HOURS)
+                  .select("id", "worker_id", "shift_id", "event", "created_at", "starts_at", hours.alias("hours_before")))
+        store_new_rows(urgent, batch_id, out_dir, "id", "created_at", "created_day")
+
+    log = read_landing(spark, landing_dir, "worker_log")
+    return _run(log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)

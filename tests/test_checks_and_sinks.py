@@ -198,7 +198,7 @@ def test_frame_export_seed_and_view_round_trips(spark, scratch_dir):
     schema = Ty.StructType([Ty.StructField("id", Ty.LongType()), Ty.StructField("name", Ty.StringType())])
     seed = sinks.load_seed(spark, f"{scratch_dir}/csv", schema)
     assert sorted(map(tuple, seed.collect())) == [(1, "a, b"), (2, " x ")]
-    view = sinks.publish_view(seed, "fill_rate", "venues")
+    view = sinks.publish_view(seed, "seeds", "venues")
     assert spark.table(view).count() == 2
 
 

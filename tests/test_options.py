@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from shiftlens.clock import Clock
-from shiftlens.plans.fill_rate import workload_style
+from shiftlens.plans.bookings import workload_style
 from shiftlens.plans.profile import experience_features
 from shiftlens.sources.schemas import SCHEMAS
 from shiftlens.sources.tables import Sources
