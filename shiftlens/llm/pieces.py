@@ -27,7 +27,8 @@ MODEL_NAME = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a blank in pieces
 MARKS = ".,;:!?"
 UNKNOWN_PENALTY = 10.0  # below the worst piece, for each character without one
-MEMORY = 500_000  # stretches whose ids are remembered
+MEMORY = 1_200_000  # stretches whose ids are remembered
+PAIR_MEMORY = 500_000  # pairs of pieces that were tested
 
 
 class PieceCoder:
@@ -90,7 +91,7 @@ class PieceCoder:
                 pair = text[back[start][0] : start], piece
                 allowed = fits.get(pair)
                 if allowed is None:
-                    if len(fits) > MEMORY:
+                    if len(fits) > PAIR_MEMORY:
                         fits.clear()
                     allowed = fits[pair] = self._merged(pair[0] + piece) == [*pair]
                 if not allowed:
