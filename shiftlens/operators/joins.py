@@ -188,24 +188,24 @@ def _prior_excluding_bucketed(probes: DataFrame, events: DataFrame, by: list[str
     item = F.struct(F.col(ts).alias("t"), F.col(differs_on).alias("d"), *[F.col(v).alias(v) for v in values])
     tops = ev.groupBy(*keys).agg(F.max(item).alias("__a"))
     second = (ev.join(tops, keys).where(F.col(differs_on) != F.col("__a.d"))
-              .groupBy(*keys).agg(F.max(item).alias("__b")))
-    per_bucket = tops.join(second, keys, "left")
-    # Through each event bucket: the latest event, and the latest on another value
-    # than that one's, from all (A, B) pairs up to the bucket (one row per bucket).
-    upto = Window.partitionBy(*by).orderBy(bkey).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    thru = per_bucket.select(
-        *by, F.col(bkey).alias("__event_bucket"), F.max("__a").over(upto).alias("__ta"),
-        F.flatten(F.collect_list(F.array(F.col("__a"), F.col("__b"))).over(upto)).alias("__cands"))
-    thru = thru.select(*by, "__event_bucket", "__ta", F.array_max(F.filter(
-        "__cands", lambda x: x.isNotNull() & (x["d"] != F.col("__ta.d")))).alias("__tb"))
-
-    # Each probe bucket looks at the latest event bucket strictly before it.
-    spine = (per_bucket.select(*keys, F.lit(1).alias("__s"))
-             .unionByName(pr.select(*keys).distinct().withColumn("__s", F.lit(0))))
-    before = Window.partitionBy(*by).orderBy(bkey, "__s").rowsBetween(Window.unboundedPreceding, -1)
-    mapped = (spine.withColumn("__event_bucket", F.last(F.when(F.col("__s") == 1, F.col(bkey)), True).over(before))
-              .where(F.col("__s") == 0).select(*keys, "__event_bucket"))
-    fallback = mapped.join(thru, by + ["__event_bucket"], "left").select(*keys, "__ta", "__tb")
+              .groupBy(*keys).agg(F.max(item).alias("__a")))
+    # These rows, at most two per bucket, in order of time: each takes along the latest
+    # one before it on another value, the last before its run of equal values.
+    order = Window.partitionBy(*by).orderBy(bkey, "__a")
+    run_start = F.col("__prev").isNull() | (F.col("__prev.d") != F.col("__a.d"))
+    before_run = F.last(F.when(run_start, F.struct(F.col("__prev").alias("p"))), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).getField("p")
+    latest = (tops.unionByName(second).withColumn("__prev", F.lag("__a").over(order))
+              .select(*keys, F.struct(F.col("__a").alias("a"), before_run.alias("b")).alias("__seen")))
+
+    # Each probe bucket looks at the last of them in the buckets strictly before it: its
+    # own row holds NULL and so comes first in its bucket.
+    spine = latest.unionByName(pr.select(*keys).distinct().withColumn(
+        "__seen", F.lit(None).cast(latest.schema["__seen"].dataType)))
+    before = Window.partitionBy(*by).orderBy(bkey, "__seen").rowsBetween(Window.unboundedPreceding, -1)
+    fallback = (spine.withColumn("__last", F.last("__seen", ignorenulls=True).over(before))
+                .where(F.col("__seen").isNull())
+                .select(*keys, F.col("__last.a").alias("__ta"), F.col("__last.b").alias("__tb")))
 
     joined = within.join(fallback, keys, "left")
     chosen = F.when(F.col("__ta.d") != F.col(differs_on), F.col("__ta")).otherwise(F.col("__tb"))
