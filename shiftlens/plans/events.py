@@ -16,7 +16,9 @@ The upcoming counters, computed the same way over *later* rows, are always 0;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
@@ -94,17 +96,25 @@ def flags_with_start(flags: DataFrame, src: Sources, with_business: bool = False
     return placed
 
 
-def _order_key() -> F.Column:
-    return F.struct(F.col("start"), F.col("shift_id"))
+def _order_key() -> Column:
+    """Start and shift id as one number. A hash aggregate can hold that; a struct would need a sort."""
+    start = F.col("start")
+    seconds = F.unix_date(F.to_date(start)).cast("bigint") * 86400 + F.hour(start) * 3600 + F.minute(start) * 60
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), start) * 1_000_000).cast("bigint")
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(2 * 10**19)) + F.col("shift_id").cast("decimal(19,0)")
 
 
 def _history_counters(placed: DataFrame, by: list[str], counters: list[tuple[str, str]],
                       include_latest: bool, prefix: str) -> DataFrame:
+    packed = F.lit(0)  # all flags of a row, one bit each
+    for k, (_, flag) in enumerate(counters):
+        packed = packed + F.shiftleft(F.col(flag), k)
+    latest = F.max_by(packed, _order_key())
     aggs = []
-    for name, flag in counters:
+    for k, (name, flag) in enumerate(counters):
         total = F.sum(F.col(flag)).cast("bigint")
         if not include_latest:
-            total = total - F.max_by(F.col(flag), _order_key()).cast("bigint")
+            total = total - F.shiftright(latest, k).bitwiseAND(F.lit(1))
         aggs.append(F.coalesce(total, F.lit(0)).cast("bigint").alias(f"{prefix}{name}"))
     return placed.groupBy(*by).agg(*aggs)
 

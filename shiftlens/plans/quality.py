@@ -82,14 +82,14 @@ def check_feature_health(features: DataFrame, columns: list[str]) -> DataFrame:
     if it has exactly one distinct non-NULL value. One pass over the features."""
     aggs = []
     for c in columns:
-        aggs += [F.count(c).alias(f"{c}__n"), F.count_distinct(c).alias(f"{c}__d")]
+        aggs += [F.count(c).alias(f"{c}__n"), (F.min(c) == F.max(c)).alias(f"{c}__same")]
     stats = features.agg(*aggs)
     rows = []
     for c in columns:
         rows.append(F.struct(F.lit(c).alias("column_name"), F.lit("at_least_one").alias("check_name"),
                              F.when(F.col(f"{c}__n") == 0, 1).otherwise(0).cast("bigint").alias("failures")))
         rows.append(F.struct(F.lit(c).alias("column_name"), F.lit("not_constant").alias("check_name"),
-                             F.when(F.col(f"{c}__d") == 1, 1).otherwise(0).cast("bigint").alias("failures")))
+                             F.when(F.col(f"{c}__same"), 1).otherwise(0).cast("bigint").alias("failures")))
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
