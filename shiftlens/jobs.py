@@ -7,6 +7,8 @@ that publish tables write them under the session's shared folder (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import sinks
 from shiftlens.sources.tables import Sources, source_row_counts
 
+log = logging.getLogger(__name__)
+
 
 def _ctx(spark: SparkSession, root: str, as_of) -> tuple[Sources, Clock]:
     return Sources(spark, root), Clock.at(as_of)
@@ -520,28 +524,17 @@ def daily_feature_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_i
 def snapshot_diff(spark: SparkSession, root: str, as_of_a=DEFAULT_AS_OF, as_of_b="2026-03-16 12:00:00"
                   ) -> DataFrame:
     """Rows of the worker vector present at only one of two clocks (key and features
-    compared, NULL matching NULL, duplicates ignored)."""
-    from shiftlens.operators.checks import check_equality
-    src = Sources(spark, root)
-    flags = events.shift_event_flags(src.worker_log)
-    ca, cb = Clock.at(as_of_a), Clock.at(as_of_b)
-    a = vectors.worker_vector(vectors.worker_parts(src, ca, flags=flags), ca, "a")
-    b = vectors.worker_vector(vectors.worker_parts(src, cb, flags=flags), cb, "b")
-    cols = [c for c in a.columns if c not in ("date", "invocation_uuid")]
-    return check_equality(a, b, cols).select("which_diff", "key")
-
-
-def snapshot_diff_failures(spark: SparkSession, root: str, as_of_a=DEFAULT_AS_OF,
-                           as_of_b="2026-03-16 12:00:00") -> int:
-    """Failure count of the snapshot equality check: differing rows plus the
-    absolute difference of the two sides' row counts."""
+    compared, NULL matching NULL, duplicates ignored). The failure count, differing
+    rows plus the absolute difference of the two sides' row counts, is logged."""
     from shiftlens.operators.checks import check_equality, equality_failures
     src = Sources(spark, root)
-    ca, cb = Clock.at(as_of_a), Clock.at(as_of_b)
-    a = vectors.worker_vector(vectors.worker_parts(src, ca), ca, "a")
-    b = vectors.worker_vector(vectors.worker_parts(src, cb), cb, "b")
-    cols = [c for c in a.columns if c not in ("date", "invocation_uuid")]
-    return equality_failures(a, b, check_equality(a, b, cols))
+    stage = run_stager(spark, "snapshot_diff")
+    flags = stage("flags", events.shift_event_flags(src.worker_log))
+    a, b = (stage(name, vectors.worker_vector(vectors.worker_parts(src, clock, flags=flags), clock, name))
+            for name, clock in (("a", Clock.at(as_of_a)), ("b", Clock.at(as_of_b))))
+    diff = stage("diff", check_equality(a, b, [c for c in a.columns if c not in ("date", "invocation_uuid")]))
+    log.info("snapshot comparison: %d failures", equality_failures(a, b, diff))
+    return diff.select("which_diff", "key")
 
 
 # --- storage jobs ------------------------------------------------------------------------

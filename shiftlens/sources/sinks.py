@@ -13,7 +13,7 @@ import math
 
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from shiftlens.functions.dates import ts_text
 from shiftlens.session import new_run_token
 
 POINTER_PREFIX = "_published."
+PARALLEL_FILE_BYTES = 128 * 1024 * 1024  # a parallel export splits no further than this
 
 
 # --- file system helpers (Hadoop FileSystem through the JVM gateway) -----------------
@@ -165,8 +166,10 @@ def compact_table(df: DataFrame, table_dir: str, sort_keys: list[str], input_byt
     path = publish_version(rewritten, table_dir)
     spark = df.sparkSession
     if table_name:
-        spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-        spark.catalog.createTable(table_name, path=path, source="parquet")
+        if spark.catalog.tableExists(table_name):  # readers by name see the old copy or the new one
+            spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{path}'")
+        else:
+            spark.catalog.createTable(table_name, path=path, source="parquet")
         spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS")
     return spark.read.parquet(path)
 
@@ -182,7 +185,6 @@ def table_layout_profile(spark: SparkSession, path: str, sort_key: list[str]) ->
                      F.col("_metadata.file_size").alias("file_bytes"),
                      F.col("_metadata.row_index").alias("__row"),
                      F.struct(*[F.col(k) for k in sort_key]).alias("__key"))
-    from pyspark.sql import Window
     spec = Window.partitionBy("file_path").orderBy("__row")
     rows = rows.withColumn("__prev", F.lag("__key").over(spec))
     per_file = rows.groupBy("file_path", "file_bytes").agg(
@@ -207,13 +209,7 @@ def snapshot_append(df: DataFrame, path: str, date_col: str = "date",
     """Append one run's rows under ``date=.../invocation_uuid=...``. Rewriting the same
     run id replaces only that run's partition (dynamic partition overwrite); other
     runs, also on the same date, stay."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(date_col, run_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col, run_col).parquet(path)
 
 
 def read_snapshot_run(spark: SparkSession, path: str, date, run_id: str, date_col: str = "date",
@@ -282,29 +278,16 @@ def export_table(df: DataFrame, path: str, where: Column | str | None = None, de
                  manifest: bool = False, compression: str | None = None) -> list[str]:
     """Export rows meeting ``where`` as delimited text files under ``path``.
 
-    Files are capped by a row count estimated from the average line length, so
-    a file exceeds the byte limit by at most about one row's length. Serial
-    output (``parallel=False``) writes from one task and is meant for small
-    tables. With ``manifest`` a ``manifest.json`` lists the files. Returns the
-    written file paths.
+    No file exceeds the byte limit (before compression) by more than one row. A
+    parallel export makes more and smaller files where the input has several
+    partitions; ``parallel=False`` makes as few as the limit allows. With
+    ``header`` every file starts with the column names. With ``manifest`` a
+    ``_manifest.json`` lists the files. Returns the written file paths.
     """
     rows = df if where is None else df.where(F.expr(where) if isinstance(where, str) else where)
     lines = delimited_lines(rows, delimiter, null_as, escape, add_quotes)
-    stats = lines.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.max(F.octet_length("value") + 1), F.lit(1)).alias("w")).first()
-    width = max(1, int(stats["w"] or 1))
     head = delimiter.join(rows.columns) if header else None
-    per_file = max(1, int((max_file_bytes - (len(head.encode()) + 1 if head else 0)) // width))
-    mode = "overwrite" if overwrite else "errorifexists"
-    if head is None:
-        out = lines if parallel else lines.coalesce(1)
-        writer = out.write.mode(mode).option("maxRecordsPerFile", per_file)
-    else:
-        # One file per partition, each starting with the header line: size the
-        # partitions so that each stays under the row cap.
-        n_files = max(1, math.ceil(int(stats["n"]) / per_file)) if parallel else 1
-        spread = lines.repartition(n_files) if n_files > 1 else lines.coalesce(1)
-        writer = _with_header(spread, head).write.mode(mode)
+    writer = _one_file_each(lines, max_file_bytes, head, parallel).write.mode("overwrite" if overwrite else "errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -317,19 +300,33 @@ def export_table(df: DataFrame, path: str, where: Column | str | None = None, de
     return files
 
 
-def _with_header(lines: DataFrame, head: str) -> DataFrame:
-    """Put ``head`` before the first line of every non-empty partition."""
-
-    def prepend(batches):
-        import pandas as pd
-        first = True
-        for pdf in batches:
-            if first and len(pdf):
-                pdf = pd.concat([pd.DataFrame({"value": [head]}), pdf], ignore_index=True)
-                first = False
-            yield pdf
-
-    return lines.mapInPandas(prepend, "value string")
+def _one_file_each(lines: DataFrame, max_bytes: int, head: str | None, parallel: bool) -> DataFrame:
+    """The lines dealt to one partition per output file, in their order.
+
+    A line belongs to the file in which its first byte falls when all lines are
+    laid end to end. Only the bytes of each input partition reach the driver. An
+    input whose partitions change when it is read again makes files of less even
+    size, but loses no line."""
+    size = F.octet_length("value") + 1
+    sizes = lines.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(size).alias("bytes")).orderBy("part").collect()
+    starts, total = [], 0
+    for part, n_bytes in sizes:
+        starts.append((part, total))
+        total += n_bytes
+    room = max(1, max_bytes - (len(head.encode()) + 1 if head else 0))
+    if parallel and sizes:
+        room = min(room, max(total // len(sizes), PARALLEL_FILE_BYTES))
+    offsets = lines.sparkSession.createDataFrame(starts, "part int, offset long")
+    rows = lines.select("value", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"))
+    upto = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.coalesce("offset", F.lit(0)) + F.sum(size).over(upto) - size
+    placed = rows.join(F.broadcast(offsets), "part", "left").withColumn("start", start).select(
+        "value", "start", F.floor(F.col("start") / room).cast("int").alias("file"))
+    if head is not None:
+        heads = placed.select("file").distinct().select(F.lit(head).alias("value"), F.lit(-1).alias("start"), "file")
+        placed = placed.unionByName(heads)
+    files = max(1, math.ceil(total / room))
+    return placed.repartitionById(files, "file").sortWithinPartitions("start").select("value")
 
 
 def export_frame(df: DataFrame, path: str, fmt: str = "csv", where: Column | str | None = None,

@@ -102,6 +102,30 @@ def test_delimited_export_escapes(spark, scratch_dir):
     assert [r["value"] for r in spark.read.text(head).collect()] == ["s|n|t", "x\\\\y|1|"]
 
 
+def test_export_keeps_the_size_limit_without_many_files(spark, scratch_dir):
+    rows = [(i, "é" * (300_000 if i == 7 else 90)) for i in range(400)]  # two bytes a letter, one very long row
+    df = spark.createDataFrame(rows, "id int, s string").repartition(5)
+    for header in (False, True):
+        for limit, most in ((1 << 20, 1), (20_000, 6)):
+            path = f"{scratch_dir}/{limit}-{header}"
+            sinks.export_table(df, path, header=header, max_file_bytes=limit)
+            sizes = sorted(size for _, size in sinks.list_data_files(spark, path) if size)
+            assert len(sizes) <= most and sizes[-1] <= limit + 600_010
+            assert all(size <= limit + 190 for size in sizes[:-1])
+            lines = [r["value"] for r in spark.read.text(path).collect()]
+            assert lines.count("id,s") == (len(sizes) if header else 0)
+            assert sorted(x for x in lines if x != "id,s") == sorted(f"{i},{s}" for i, s in rows)
+
+
+def test_snapshot_comparison_reports_its_failures(spark, odd_tables, caplog):
+    from shiftlens import jobs
+    with caplog.at_level("INFO", logger="shiftlens.jobs"):
+        assert jobs.snapshot_diff(spark, odd_tables, as_of_b="2026-03-15 12:00:00").count() == 0
+        found = jobs.snapshot_diff(spark, odd_tables).count()
+    counts = [r.args[0] for r in caplog.records if r.name == "shiftlens.jobs"]
+    assert found and counts[0] == 0 and counts[1] >= found
+
+
 def test_backfill_resumes_without_repeats(spark, scratch_dir):
     rows = [(i, T(2026, 1, 1) + dt.timedelta(days=i)) for i in range(20)]
     log = spark.createDataFrame(rows, "id int, created_at timestamp_ntz")

@@ -19,7 +19,7 @@ def _plan(df) -> str:
 WRITING_JOBS = {"completed_shifts", "booking_history", "worker_vector_snapshot", "business_vector_snapshot",
                 "pair_vector_snapshot", "daily_feature_run", "compact_worker_log", "worker_log_backfill",
                 "delimited_export", "worker_log_validated_ingest", "urgent_defect_model", "nearby_supply",
-                "number_series", "snapshot_diff_failures", "run_stager", "feature_sets"}
+                "number_series", "snapshot_diff","run_stager", "feature_sets"}
 # Jobs that put one table-wide figure on every row: exactly one nested-loop join
 # whose broadcast side is a global (keyless) aggregate of one row.
 ONE_ROW_ATTACHMENTS = {"table_layout_profile"}
@@ -58,6 +58,12 @@ def test_scan_pushdown_and_pruning(spark, small_tables):
     assert "device_id" not in plan and "created_at" not in scans[0]
 
 
+@pytest.mark.parametrize("name", ["worker_history", "pair_history", "check_feature_health"])
+def test_counters_need_no_sort_and_no_expansion(spark, small_tables, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables))
+    assert "SortAggregate" not in plan and "Expand" not in plan
+
+
 def test_business_features_equal_their_blocks(spark, small_tables, odd_tables):
     from pyspark.sql import functions as F
 
