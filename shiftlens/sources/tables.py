@@ -7,11 +7,19 @@ declared schema fails the read instead of being loaded with guessed types.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftlens.sources.schemas import SCHEMAS
+from shiftlens.sources.sinks import list_data_files
 
 
 class SchemaMismatchError(ValueError):
@@ -42,6 +50,37 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
+def stored_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas among a stored table's files.
+
+    Spark takes a table's schema from one file. Where there are several, tasks read
+    the footer of each. Where Arrow doesn't know the file system, Spark merges the
+    footers instead, which shows other types and further columns but not missing ones."""
+    files = [file for file, _ in list_data_files(spark, path)]
+    if len(files) < 2:
+        return [spark.read.parquet(path).schema]
+    try:
+        FileSystem.from_uri(_arrow_uri(files[0]))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return [spark.read.option("mergeSchema", True).parquet(path).schema]
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for file in batch.column(0).to_pylist():
+                system, inner = FileSystem.from_uri(_arrow_uri(file))
+                found.add(from_arrow_schema(pq.read_schema(inner, filesystem=system), prefer_timestamp_ntz=True).json())
+            yield pa.record_batch([pa.array(sorted(found), pa.string())], names=["schema"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(min(len(files), 1000))
+    return [T.StructType.fromJson(json.loads(r["schema"]))
+            for r in listed.mapInArrow(footers, "schema string").distinct().collect()]
+
+
+def _arrow_uri(path: str) -> str:
+    return "file://" + path.removeprefix("file:") if path.startswith("file:/") and not path.startswith("file://") else path
+
+
 # Stored tables whose schema was already checked in this process, keyed by path,
 # size and modification time, so a table that changes is checked again.
 _CHECKED: set[tuple[str, int, int, str]] = set()
@@ -61,7 +100,8 @@ def read_source(spark: SparkSession, root: str, name: str,
     path = table_path(root, name)
     key = (path, *_file_stamp(spark, path), declared.simpleString())
     if key not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        for stored in stored_schemas(spark, path):
+            check_schema(name, stored, declared)
         _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 

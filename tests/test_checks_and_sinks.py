@@ -164,6 +164,20 @@ def test_typed_read_rejects_a_mismatched_file(spark, scratch_dir):
         read_source(spark, scratch_dir, "regions")
 
 
+def test_typed_read_checks_every_file(spark, small_tables, scratch_dir):
+    import pytest
+    from shiftlens.sources.tables import SchemaMismatchError, read_source
+    regions = read_source(spark, small_tables, "regions")
+    for part in range(3):
+        regions.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/good/regions.parquet")
+        # made up: one of three files lacks a column
+        (regions.drop("geocode") if part == 1 else regions).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/bad/regions.parquet")
+    assert read_source(spark, f"{scratch_dir}/good", "regions").count() == 3 * regions.count()
+    with pytest.raises(SchemaMismatchError, match="geocode"):
+        read_source(spark, f"{scratch_dir}/bad", "regions")
+
+
 def test_backfill_can_include_the_start(spark, scratch_dir):
     rows = [(i, T(2026, 1, 1) + dt.timedelta(days=i)) for i in range(5)]
     log = spark.createDataFrame(rows, "id int, created_at timestamp_ntz")
