@@ -64,3 +64,10 @@ class Clock:
     def days_before_midnight(self, days: int) -> Column:
         day = self.today_value - dt.timedelta(days=days)
         return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
+
+
+def month_starts(first: str | dt.datetime | dt.date, last: str | dt.datetime | dt.date) -> list[Clock]:
+    """Clocks at midnight on the first day of every month from ``first`` to ``last``, both included."""
+    lo, hi = _parse(first), _parse(last)
+    months = range(lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month)
+    return [Clock(day) for day in (dt.datetime(m // 12, m % 12 + 1, 1) for m in months) if lo <= day]

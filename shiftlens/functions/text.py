@@ -24,7 +24,7 @@ def digits_to_integer(text: str | Column, kind: str = "bigint") -> Column:
     """Trimmed text of ASCII digits only (leading zeros allowed) as an integer;
     NULL for anything else or for values outside the type's range."""
     trimmed = F.trim(col_of(text))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast(kind))
+    return F.when(trimmed.rlike("^[0-9]+\\z"), trimmed.try_cast(kind))
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:

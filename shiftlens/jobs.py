@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.clock import DEFAULT_AS_OF, Clock
-from shiftlens.plans import assignments, bookings, business, clickstream, events, profile, quality, reports, vectors
+from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
+from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import sinks
 from shiftlens.sources.tables import Sources, source_row_counts
@@ -99,6 +99,21 @@ def level_milestones(spark: SparkSession, root: str) -> DataFrame:
     return profile.level_milestones(Sources(spark, root).level_log)
 
 
+def worker_history_months(spark: SparkSession, root: str, first_clock="2025-02-01", last_clock="2026-04-01",
+                          full_refresh: bool = True, target: str | None = None) -> DataFrame:
+    """Worker history counters as they stood at the start of each month, from the log
+    rows written until then. Months are loaded one at a time; without
+    ``full_refresh`` a run goes on where an earlier one stopped."""
+    src = Sources(spark, root)
+
+    def as_it_stood(clock: Clock) -> DataFrame:
+        log = src.worker_log.where(F.col("created_at") < clock.as_of)
+        return events.worker_history(src, clock, flags=events.shift_event_flags(log))
+
+    return sinks.dated_backfill(as_it_stood, target or f"{shared_dir(spark)}/worker_history_months",
+                                month_starts(first_clock, last_clock), spark, full_refresh)
+
+
 # --- clickstream ----------------------------------------------------------------------
 
 def app_user_id_cleanup(spark: SparkSession, root: str) -> DataFrame:
@@ -266,6 +281,13 @@ def workload_style(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     return bookings.workload_style(bookings.booking_cancel_pairs(src), bookings.completed_rows(src, clock))
 
 
+def booking_feature_table(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Every booking with its history, cadence, commute and workload style, published as a table."""
+    src, clock = _ctx(spark, root, as_of)
+    features = bookings.booking_features(src, clock, stage=run_stager(spark, "booking_features"))
+    return sinks.publish_table(features, target or f"{shared_dir(spark)}/booking_features")
+
+
 # --- assignments and calendars -----------------------------------------------------------
 
 def assignment_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -329,6 +351,16 @@ def worker_geocode_points(spark: SparkSession, root: str) -> DataFrame:
     return reports.worker_geocode_points(Sources(spark, root).workers)
 
 
+def worker_nearest_region(spark: SparkSession, root: str) -> DataFrame:
+    """The region centre nearest to each worker's home."""
+    return reports.worker_nearest_region(Sources(spark, root))
+
+
+def region_month_report(spark: SparkSession, root: str) -> DataFrame:
+    """Seats, fill rate and billed amount per region and month."""
+    return reports.region_month_report(Sources(spark, root))
+
+
 def log_date_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every log day with the rows created that day."""
     return reports.log_date_spine(Sources(spark, root).worker_log)
@@ -387,6 +419,19 @@ def check_feature_health(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return quality.check_feature_health(history, [c for c in history.columns if c.startswith("rv_")])
 
 
+def feature_drift_report(spark: SparkSession, root: str, as_of_a="2026-02-15 12:00:00", as_of_b=DEFAULT_AS_OF) -> DataFrame:
+    """Each numeric worker feature compared between two clocks."""
+    src = Sources(spark, root)
+    stage = run_stager(spark, "feature_drift")
+    flags = stage("flags", events.shift_event_flags(src.worker_log))
+    builders = {"worker_history": lambda clock: events.worker_history(src, clock, flags=flags),
+                "session_features": lambda clock: clickstream.session_features(src.app_events, clock),
+                "quiz_features": lambda clock: profile.quiz_features(src, clock),
+                "experience_features": lambda clock: profile.experience_features(src, clock)}
+    return drift.feature_drift([(name, build(Clock.at(as_of_a)), build(Clock.at(as_of_b)))
+                                for name, build in builders.items()], stage)
+
+
 def check_vector_rowcount(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           run_id: str = "check") -> DataFrame:
     """The worker vector's row count against active and all workers."""
@@ -593,11 +638,18 @@ def delimited_export(spark: SparkSession, root: str, where: str | None = "is_can
 def worker_log_validated_ingest(spark: SparkSession, root: str, clean: str | None = None,
                                 quarantine: str | None = None) -> DataFrame:
     """Distinct worker-log rows split into a clean table and a quarantine with reasons."""
-    from shiftlens.plans.ingest import validated_worker_log
     src = Sources(spark, root)
     base = shared_dir(spark)
-    return validated_worker_log(src.worker_log, src.shifts, clean or f"{base}/worker_log_clean",
-                                quarantine or f"{base}/worker_log_quarantine")
+    return ingest.split_valid(ingest.label_worker_log(src.worker_log, src.shifts), clean or f"{base}/worker_log_clean",
+                              quarantine or f"{base}/worker_log_quarantine")
+
+
+def work_experience_validated_ingest(spark: SparkSession, root: str, clean: str | None = None,
+                                     quarantine: str | None = None) -> DataFrame:
+    """Self-reported jobs with typed months, years and flags, split like the worker log."""
+    base = shared_dir(spark)
+    return ingest.split_valid(ingest.label_work_experience(Sources(spark, root).work_experience),
+                              clean or f"{base}/work_experience_clean", quarantine or f"{base}/work_experience_quarantine")
 
 
 def urgent_defect_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -334,8 +334,8 @@ def business_centre_distance(src: Sources, cfg: FeatureConfig = DEFAULT_CONFIG,
     regions = src.regions.where(F.col("geocode").isNotNull()).select(
         F.col("id").alias("__rid"), "geocode", F.col("displayname").alias("bus_region_name"),
         geocode_part("geocode", 1).alias("__clat"),
-        F.when(F.col("id") == cfg.centre_override_region, F.lit(cfg.centre_override_longitude).cast("float"))
-        .otherwise(geocode_part("geocode", 2)).alias("__clon"))
+        F.when(F.col("id") == cfg.centre_override_region, F.lit(cfg.centre_override_longitude))
+        .otherwise(geocode_part("geocode", 2).cast("double")).alias("__clon"))
     b = src.businesses.select(F.col("id").alias("business_id"), "name",
                               F.col("place_latitude").alias("latitude"),
                               F.col("place_longitude").alias("longitude"),
@@ -376,6 +376,29 @@ def workload_style(pairs: DataFrame, completed: DataFrame, idle_as_zero: bool =
     return rows.select("worker_id", "shift_id", "booked_time", "first_shift_end", label.alias("shift_style"))
 
 
+def booking_features(src: Sources, clock: Clock, stage=_no_staging) -> DataFrame:
+    """The late-cancel model's input: every booking of :func:`booking_history` with
+    its cadence, commute, workload style and the business's distance from its
+    region's centre. A missing lookup gives NULL; a booking with several styles (tied
+    first shifts) has one row for each."""
+    stored = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        stored[name] = stage(name, df)
+        return stored[name]
+
+    history = booking_history(src, clock, stage=keep).where(F.col("worker_id").isNotNull())
+    pairs = stored["booking_pairs"]
+    booking = ["worker_id", "shift_id", "booked_time"]
+    commute = commute_distance(pairs, src).withColumnRenamed("dist", "commute_dist")
+    centre = business_centre_distance(src).select("business_id", F.col("dist").alias("centre_dist"))
+    style = workload_style(pairs, completed_rows(src, clock)).select(*booking, "shift_style").distinct()
+    out = (history.join(booking_cadence(pairs), booking, "left").join(commute, ["shift_id", "worker_id"], "left")
+           .join(centre, "business_id", "left").join(style, booking, "left"))
+    return out.select(*history.columns, "same_day_booked_shifts", "n_days_shift_book", "avg_shift_booked",
+                      "commute_dist", "centre_dist", "shift_style")
+
+
 # --- nearby supply --------------------------------------------------------------------
 
 def nearby_supply(groups: DataFrame, zip_edges: DataFrame, src: Sources) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.config import KNOWN_EVENT_CODES
-from shiftlens.functions.geo import geocode_part
+from shiftlens.functions.dates import elapsed
+from shiftlens.functions.geo import MILES_TO_KM, geocode_part, haversine_distance
 from shiftlens.functions.keys import equal_width_bucket, surrogate_key
 from shiftlens.operators.aggregate import pivot
 from shiftlens.operators.shape import unpivot
@@ -111,3 +112,47 @@ def largest_group_size(shifts: DataFrame) -> int:
     """The largest number of shifts in one shift group (one scalar to the driver)."""
     row = shifts.groupBy("shift_group_id").count().agg(F.max("count")).first()
     return int(row[0] or 0)
+
+
+def region_month_report(src: Sources) -> DataFrame:
+    """Per region and month of the group's start: seats requested, cancelled and
+    filled, their percentages, and the amount billed for filled seats (paid hours
+    at the business rate plus the booking fee). Shifts without a region form one
+    NULL region; those without a group are left out."""
+    groups = src.shift_groups.select(F.col("id").alias("shift_group_id"), "starts_at", "ends_at", "break_length")
+    regions = (src.gig_templates.select(F.col("id").alias("gig_id"), "business_id")
+               .join(src.businesses.select(F.col("id").alias("business_id"), F.col("regionmapping_id").alias("region_id")),
+                     "business_id").select("gig_id", "region_id"))
+    rows = (src.shifts.select("shift_group_id", "gig_id", "worker_id", "is_cancelled", "business_rate_usd", "booking_fee_usd")
+            .join(groups, "shift_group_id").join(regions, "gig_id", "left"))
+    cancelled = F.coalesce(F.col("is_cancelled") == 1, F.lit(False))
+    filled = ~cancelled & F.col("worker_id").isNotNull()
+    hours = (elapsed("minute", "starts_at", "ends_at") - F.coalesce("break_length", F.lit(0))) / 60
+    billed = F.coalesce(hours * F.col("business_rate_usd"), F.lit(0.0)) + F.coalesce("booking_fee_usd", F.lit(0.0))
+    sums = rows.groupBy("region_id", F.trunc(F.to_date("starts_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("requested"), F.count_if(cancelled).alias("cancelled"),
+        F.count_if(filled).alias("filled"), F.sum(F.when(filled, billed).otherwise(0.0)).alias("billed_usd"))
+    wanted = F.col("requested") - F.col("cancelled")
+    return sums.select(
+        "region_id", "month", "requested", "cancelled", "filled",
+        F.when(wanted > 0, 100.0 * F.col("filled") / wanted).otherwise(0.0).alias("fill_pct"),
+        (100.0 * F.col("cancelled") / F.col("requested")).alias("cancel_pct"), "billed_usd")
+
+
+def worker_nearest_region(src: Sources) -> DataFrame:
+    """Per worker, the region whose centre is nearest to the worker's home (the
+    lowest id of equally near ones) and the distance in miles and kilometres;
+    NULL without a home point.
+
+    The centres are one short list, a row per region, that every task gets as a
+    constant, so workers are neither joined nor shuffled."""
+    lat, lon = geocode_part("geocode", 1), geocode_part("geocode", 2)
+    centres = (src.regions.select("id", lat.alias("lat"), lon.alias("lon")).where("lat IS NOT NULL AND lon IS NOT NULL")
+               .agg(F.collect_list(F.struct("id", "lat", "lon"))).scalar())
+    homes = src.workers.select(F.col("id").alias("worker_id"), lat.alias("lat"), lon.alias("lon"),
+                               centres.alias("centres"))
+    near = F.array_min(F.transform("centres", lambda c: F.struct(
+        haversine_distance(F.col("lat"), F.col("lon"), c["lat"], c["lon"]).alias("dist"), c["id"].alias("id"))))
+    found = homes.select("worker_id", F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), near).alias("near"))
+    return found.select("worker_id", F.col("near.id").alias("region_id"), F.col("near.dist").alias("dist_mi"),
+                        (F.col("near.dist") * MILES_TO_KM).alias("dist_km"))

@@ -116,7 +116,7 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 # --- versioned tables with an atomic pointer ----------------------------------------
 
-def publish_version(df: DataFrame, table_dir: str) -> str:
+def publish_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version folder under ``table_dir``, then publish a pointer
     file naming it. Readers take the newest pointer, so they see the old version or
     the new one, never a mix, and nothing is deleted or overwritten."""
@@ -124,7 +124,7 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     version = f"v-{stamp}-{new_run_token()}"
     root = table_dir.rstrip("/")
-    df.write.mode("errorifexists").parquet(f"{root}/{version}")
+    df.write.mode("errorifexists").parquet(f"{root}/{version}", partitionBy=partition_by)
     write_text_file(spark, f"{root}/{POINTER_PREFIX}{version}", version)
     return f"{root}/{version}"
 
@@ -409,6 +409,24 @@ def period_backfill(build, target_dir: str, ts: str, start: dt.datetime, stop: d
     return loaded
 
 
+def dated_backfill(build, target_dir: str, clocks: list, spark: SparkSession, full_refresh: bool = False) -> DataFrame:
+    """Load ``build(clock)``, whose rows all carry the clock's ``ds``, for every clock
+    into the versioned table ``target_dir`` and return the whole table.
+
+    Each date is committed by itself as one folder, so a date is there completely or
+    not at all, and a repeated run loads only those that are missing.
+    ``full_refresh`` starts a new, empty version first."""
+    schema = build(clocks[0]).schema
+    current = current_version_path(spark, target_dir)
+    if full_refresh or current is None:
+        current = publish_version(spark.createDataFrame([], schema), target_dir, partition_by="ds")
+    for clock in clocks:
+        if not path_exists(spark, f"{current}/ds={clock.ds_value}"):
+            (build(clock).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ds").parquet(current))
+    return spark.read.schema(schema).parquet(current).select(schema.names)
+
+
 def between_bounds(df: DataFrame, ts: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Rows with ``lo < ts <= hi`` (zoneless literals)."""
     lo_c = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -19,7 +19,8 @@ def _plan(df) -> str:
 WRITING_JOBS = {"completed_shifts", "booking_history", "worker_vector_snapshot", "business_vector_snapshot",
                 "pair_vector_snapshot", "daily_feature_run", "compact_worker_log", "worker_log_backfill",
                 "delimited_export", "worker_log_validated_ingest", "urgent_defect_model", "nearby_supply",
-                "number_series", "snapshot_diff","run_stager", "feature_sets"}
+                "number_series", "snapshot_diff", "run_stager", "feature_sets", "work_experience_validated_ingest",
+                "worker_history_months", "booking_feature_table", "feature_drift_report"}
 # Jobs that put one table-wide figure on every row: exactly one nested-loop join
 # whose broadcast side is a global (keyless) aggregate of one row.
 ONE_ROW_ATTACHMENTS = {"table_layout_profile"}
