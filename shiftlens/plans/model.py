@@ -2,16 +2,14 @@
 
 Every training row is one booking with its label (cancelled under 25 hour
 boundaries before the start) and features known at booking time: the worker's
-completed shifts and defects before the booking, booking cadence, the shift's
-length, rate band and lead time, and the worker's profile flags and history
-counters from the daily worker features, and the worker-business pair's
-history counters from the pair features. Rows are split by booking time:
-earlier bookings train, later ones test, so the score is a held-out one.
+completed shifts and defects, booking cadence, the shift's length, rate band and
+lead time, and the outcomes logged before the booking for the worker and for the
+worker with this business. Rows are split by booking time: earlier bookings
+train, later ones test, so the score is a held-out one.
 
 Training runs on Spark ML (vector assembly, scaling and logistic regression
-are distributed). Profile flags and worker and pair history counters are taken
-at the run's clock, so they can see past a booking; the point-in-time features
-come from the booking history itself.
+are distributed). Urgent cancellations are rare, so each counts for as many other
+bookings as there are per cancellation.
 """
 
 from __future__ import annotations
@@ -25,12 +23,22 @@ from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
 from shiftlens.functions.dates import elapsed
-from shiftlens.plans import bookings, events, profile
+from shiftlens.operators.joins import prior_aggregate
+from shiftlens.operators.windows import Measure
+from shiftlens.plans import bookings
 from shiftlens.sources.tables import Sources
 
 BOOKING_FEATURES = ["n_completed_shifts", "n_defects", "booked_shift_n", "wage_bucket_num", "shift_length",
-                    "lead_hours", "booking_applicant_rate_usd", "same_day_booked_shifts",
-                    "n_days_shift_book", "avg_shift_booked"]
+                    "lead_hours", "booking_applicant_rate_usd", "n_days_shift_book", "avg_shift_booked"]
+# Outcomes counted before the booking, by event code: of the worker, and of the worker with the business.
+WORKER_CODES = {1: "business_cancels", 9: "assigneds", 10: "unassigneds", 15: "no_shows", 26: "worker_cancels",
+                43: "auto_cancels", 47: "minor_tardies", 48: "major_tardies", 56: "excuse_cancels"}
+PAIR_CODES = {9: "assigneds_with_business", 10: "unassigneds_with_business"}
+
+
+def _logged_before(bookings_made: DataFrame, log: DataFrame, by: list[str], codes: dict[int, str]) -> DataFrame:
+    counts = [Measure(name, "sum", F.when(F.col("event") == code, 1).otherwise(0)) for code, name in codes.items()]
+    return prior_aggregate(bookings_made, log, by, "booked_time", counts, bucket=F.to_date("booked_time"))
 
 
 def training_rows(src: Sources, clock: Clock, stage=None) -> DataFrame:
@@ -41,66 +49,64 @@ def training_rows(src: Sources, clock: Clock, stage=None) -> DataFrame:
     cadence = bookings.booking_cadence(bookings.booking_cancel_pairs(src))
     rows = (history.join(cadence, ["worker_id", "shift_id", "booked_time"], "left")
             .withColumn("lead_hours", elapsed("hour", "booked_time", "shift_starttime")))
-    worker = profile.worker_profile(src, clock).drop("ds")
-    counters = events.worker_history(src, clock).drop("ds")
-    pair = events.pair_history(src, clock).drop("ds", "mc_business_region")
-    flags = [c for c in worker.columns if c.startswith("b_") or c.startswith("rv_int_days")]
-    hist = [c for c in counters.columns if c.startswith("rv_")]
-    pair_hist = [c for c in pair.columns if c.startswith("rv_")]
-    joined = (rows.join(worker.select("id_worker_id", *flags), rows["worker_id"] == worker["id_worker_id"], "left")
-              .drop("id_worker_id")
-              .join(counters, rows["worker_id"] == counters["id_worker_id"], "left").drop("id_worker_id")
-              .join(pair, (rows["worker_id"] == pair["id_worker_id"]) & (rows["business_id"] == pair["id_business_id"]),
-                    "left").drop("id_worker_id", "id_business_id"))
-    features = BOOKING_FEATURES + flags + hist + pair_hist
-    filled = joined.select("worker_id", "shift_id", "booked_time",
-                           F.col("urgent_defect_shift").cast("double").alias("label"),
-                           *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
-    return filled
+    business = (src.shifts.select(F.col("id").alias("shift_id"), "gig_id")
+                .join(src.gig_templates.select(F.col("id").alias("gig_id"), "business_id"), "gig_id"))
+    log = (src.worker_log.where((F.col("is_deleted") == 0) & F.col("event").isin(list(WORKER_CODES))).distinct()
+           .select("worker_id", "shift_id", "event", F.col("created_at").alias("booked_time")))
+    rows = _logged_before(rows, log, ["worker_id"], WORKER_CODES)
+    rows = _logged_before(rows, log.where(F.col("event").isin(list(PAIR_CODES))).join(business, "shift_id"),
+                          ["worker_id", "business_id"], PAIR_CODES)
+    features = [*BOOKING_FEATURES, *WORKER_CODES.values(), *PAIR_CODES.values()]
+    return rows.select("worker_id", "shift_id", "booked_time", F.col("urgent_defect_shift").cast("double").alias("label"),
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
 
 
 def train_urgent_defect_model(src: Sources, clock: Clock, test_share: float = 0.2,
                               reg_param: float = 0.01, max_iter: int = 50, stage=None):
-    """Fit the classifier on the earlier bookings and score the later ones.
-
-    Returns the fitted pipeline, a one-row metrics table (rows, positives, area
-    under ROC and accuracy on the held-out bookings) and the per-feature weights.
-    The time cut is an approximate quantile of booking time, computed by Spark.
-    """
+    """Fit the classifier on the bookings before the clock; see :func:`fit_and_score`."""
     from shiftlens.session import ensure_checkpoint_dir
-    spark = src.spark
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(src.spark)
     # The optimizer scans the training rows once per iteration: cut the lineage so
     # each pass reads the checkpointed rows instead of recomputing the joins.
-    rows = training_rows(src, clock, stage).checkpoint()
+    return fit_and_score(training_rows(src, clock, stage).checkpoint(), test_share, reg_param, max_iter)
+
+
+def fit_and_score(rows: DataFrame, test_share: float = 0.2, reg_param: float = 0.01, max_iter: int = 50):
+    """Fit on the earlier bookings and score the later ones.
+
+    Returns the fitted pipeline, a one-row metrics table (rows and positives of both
+    parts; area under ROC, accuracy, precision and recall on the held-out bookings)
+    and the per-feature weights. The time cut is an approximate quantile of booking
+    time, computed by Spark."""
+    spark = rows.sparkSession
     features = [c for c in rows.columns if c not in ("worker_id", "shift_id", "booked_time", "label")]
     stamped = rows.withColumn("__t", F.unix_micros(F.col("booked_time").cast("timestamp")))
     quantiles = stamped.approxQuantile("__t", [1.0 - test_share], 0.001)
     if not quantiles:
         raise ValueError("no bookings before the clock to train on")
-    cut = quantiles[0]
-    train = stamped.where(F.col("__t") < F.lit(cut))
-    test = stamped.where(F.col("__t") >= F.lit(cut))
+    train = stamped.where(F.col("__t") < F.lit(quantiles[0]))
+    test = stamped.where(F.col("__t") >= F.lit(quantiles[0]))
+    n_train, n_positive = train.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0)).cast("bigint")).first()
+    weight = (n_train - n_positive) / n_positive if n_positive else 1.0
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param,
+                           maxIter=max_iter),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(train.withColumn("weight", F.when(F.col("label") == 1, weight).otherwise(1.0)))
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
-    test_stats = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"), F.sum("label").cast("bigint").alias("test_positives"),
+    hit = (F.col("prediction") == 1) & (F.col("label") == 1)
+    share = lambda part, of: F.try_divide(F.count_if(part), F.count_if(of))
+    metrics = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("label") == 1).alias("test_positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy"),
-        F.avg(F.when(F.col("label") == 0, 1.0).otherwise(0.0)).alias("majority_accuracy"),
-        F.lit(None).cast("bigint").alias("train_rows"), F.lit(None).cast("bigint").alias("train_positives"))
-    train_stats = train.agg(
-        F.lit(None).cast("bigint").alias("test_rows"), F.lit(None).cast("bigint").alias("test_positives"),
-        F.lit(None).cast("double").alias("test_accuracy"), F.lit(None).cast("double").alias("majority_accuracy"),
-        F.count(F.lit(1)).alias("train_rows"), F.sum("label").cast("bigint").alias("train_positives"))
-    metrics = test_stats.unionByName(train_stats).agg(
-        *[F.max(c).alias(c) for c in test_stats.columns]).withColumn("test_auc", F.lit(float(auc)))
+        F.avg((F.col("label") == 0).cast("double")).alias("majority_accuracy"),
+        share(hit, F.col("prediction") == 1).alias("test_precision"), share(hit, F.col("label") == 1).alias("test_recall"),
+        F.lit(n_train).cast("bigint").alias("train_rows"), F.lit(n_positive).cast("bigint").alias("train_positives"),
+        F.lit(float(auc)).alias("test_auc"))
     weights = model.stages[-1].coefficients.toArray().tolist()
     coef = spark.createDataFrame([(f, float(w)) for f, w in zip(features, weights)], "feature string, weight double")
     return model, metrics, coef
