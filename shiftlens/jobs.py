@@ -428,7 +428,7 @@ def feature_drift_report(spark: SparkSession, root: str, as_of_a="2026-02-15 12:
                 "session_features": lambda clock: clickstream.session_features(src.app_events, clock),
                 "quiz_features": lambda clock: profile.quiz_features(src, clock),
                 "experience_features": lambda clock: profile.experience_features(src, clock)}
-    return drift.feature_drift([(name, build(Clock.at(as_of_a)), build(Clock.at(as_of_b)))
+    return drift.feature_drift([(name, stage(f"{name}_a", build(Clock.at(as_of_a))), stage(f"{name}_b", build(Clock.at(as_of_b))))
                                 for name, build in builders.items()], stage)
 
 
