@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shiftlens.llm import near_vectors, neighbours, urls
@@ -34,6 +35,17 @@ def test_vector_groups_equal_brute_force(table):
     assert {got[k].component_id for k in range(200, 260)} == {200}
 
 
+def test_lone_pairs_are_found_among_many_rows(spark):
+    rows = DRAW.standard_normal((20_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rows[300:600] - (rows[300:600] * rows[:300]).sum(axis=1, keepdims=True) * rows[:300]
+    rows[300:600] = 0.952 * rows[:300] + (1 - 0.952**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float64()))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": vectors}))
+    got = near_vectors.near_duplicate_vectors(frame).where("n_links > 0").collect()
+    assert {r.vec_id: r.component_id for r in got} == {k: k % 300 for k in range(600)}
+
+
 def test_nearest_rows_reach_the_wanted_recall(table):
     frame, rows = table
     found: dict[int, list] = {}
