@@ -46,16 +46,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``(key, fingerprint)`` of every document, the fingerprint as a signed long."""
+    """``(key, text_code, fingerprint)`` of every document, the fingerprint as a signed
+    long. Key and text code together tell apart different texts that share an id."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
+            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)),
                                 dtype=np.uint64, count=batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], names=["key", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found.view(np.int64))],
+                                  names=["key", "text_code", "fingerprint"])
 
-    rows = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(prints, "key long, fingerprint long")
+    rows = docs.select(row_key(id_col, text_col).alias("key"), F.xxhash64(text_col).alias("text_code"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(prints, "key long, text_code long, fingerprint long")
 
 
 def _turned(code: Column, bits: int) -> Column:
@@ -89,34 +91,43 @@ def close_pairs(prints: DataFrame, max_distance: int, segments: int = 8) -> Data
     return left.join(right, (left.turn == right.turn) & (left["head"] == right["head"]) & near).select("a", "b").distinct()
 
 
+def _first_rows(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``(fingerprint, first)``: the least (key, text_code) among the rows that links reach from each fingerprint.
+
+    Fingerprints are linked, not ids, so an id that repeats connects nothing."""
+    classes = staged(prints.groupBy("fingerprint").agg(F.min(F.struct("key", "text_code")).alias("first")))
+    if not max_distance:
+        return classes
+    linked = components(close_pairs(classes.select(F.col("fingerprint").alias("key"), "fingerprint"), max_distance))
+    classes = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    least = staged(classes.groupBy("component").agg(F.min("first").alias("first")))
+    return classes.drop("first").join(least, "component").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``(key, fingerprint, component)`` for every document.
 
     Documents are linked if their fingerprints differ in at most
     ``max_distance`` bits; the component is the smallest key that links reach.
-    Equal fingerprints form one class that is compared once, by its smallest
-    key. Null and blank texts have fingerprint 0 and are linked like others. A
-    null id counts as a key made from the text (see :func:`row_key`)."""
+    Equal fingerprints form one class that is compared once. Null and blank
+    texts have fingerprint 0 and are linked like others. A null id counts as a
+    key made from the text (see :func:`row_key`)."""
     prints = staged(with_fingerprints(docs, shingle_words, id_col, text_col))
-    classes = staged(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    if max_distance:
-        linked = components(close_pairs(classes, max_distance)).withColumnRenamed("node", "key")
-        classes = classes.join(linked, "key", "left")
-    else:
-        classes = classes.withColumn("component", F.lit(None).cast("long"))
-    classes = classes.select("fingerprint", F.coalesce("component", "key").alias("component"))
-    return prints.join(classes, "fingerprint").select("key", "fingerprint", "component")
+    return prints.join(_first_rows(prints, max_distance), "fingerprint").select(
+        "key", "fingerprint", F.col("first.key").alias("component"))
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates: of each component the row with the
-    smallest id stays, one row if that id repeats. All columns are kept."""
-    found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-    first = found.select(F.col("component").alias("key")).distinct()
-    rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    """The documents without near-duplicates: of each component one row with the
+    smallest id stays. Different texts that share an id are judged apart. All
+    columns are kept."""
+    prints = staged(with_fingerprints(docs, shingle_words, id_col, text_col))
+    first = _first_rows(prints, max_distance).select("first.*").distinct()
+    rows = docs.select(row_key(id_col, text_col).alias("key"), F.xxhash64(text_col).alias("text_code"), F.struct("*").alias("row"))
+    return rows.join(first, ["key", "text_code"], "left_semi").dropDuplicates(["key", "text_code"]).select("row.*")
 
 
 def simhash_report(docs: DataFrame) -> DataFrame:

@@ -83,6 +83,17 @@ def test_one_document_of_each_group_stays(docs):
     assert len(ids) == len(set(ids)) and {0, 3, 7}.issubset(ids) and not {1, 2, 8}.intersection(ids)
 
 
+def test_a_shared_id_removes_and_connects_nothing(spark):
+    draw = random.Random(8)
+    river, stone = (" ".join(draw.choice(VOCABULARY) for _ in range(200)) for _ in range(2))
+    frame = spark.createDataFrame([(5, river), (5, stone), (5, stone), (6, stone), (7, river)], "doc_id long, text string")
+    assert rows_of(simhash.one_of_each(frame)) == sorted([(5, river), (5, stone)], key=repr)
+    frame = spark.createDataFrame([(5, river), (5, stone), (4, stone), (7, river)], "doc_id long, text string")
+    assert rows_of(simhash.one_of_each(frame)) == sorted([(5, river), (4, stone)], key=repr)
+    found = {(r.key, r.component) for r in simhash.near_duplicates(frame).collect()}
+    assert found == {(5, 5), (5, 4), (4, 4), (7, 5)}
+
+
 def test_secret_spans_equal_plain_expressions():
     # Random mixtures of made-up key words, quotes and characters; none is a real credential.
     parts = ["token", "PassWd", "api_key", "=", ":", " ", '"', "AKIA", "0123456789", "abcdef", "é", "ABCDEFGH", "\n", "secret", ""]
