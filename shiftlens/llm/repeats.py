@@ -1,19 +1,19 @@
 """Removal of passages that occur more than once in the corpus.
 
 A passage repeats if a window of ``window`` consecutive words starts at two
-places. In a suffix tree over all words these are the inner nodes at least
-``window`` words deep. The tree is never built whole. It is split by prefixes
-whose length depends on how often they occur:
+places. Equal windows are found by counting codes, from coarse to fine, so that few
+windows are ever sent one by one:
 
 1. Every window is filed under its seed, the ``seed_words`` words in it with the
-   smallest code. Equal windows hold the same seed at the same place, and
-   neighbouring windows mostly share one, so a seed stands for a run of about
-   fourteen suffixes. A seed that occurs once has no inner node below it.
-2. A branch below a seed is the whole stretch that its run of windows covers.
-   A stretch that occurs twice makes each window of its run an inner node. The
-   commonest stretch of a seed is settled first, the others by a second look.
-3. Only below seeds with several different stretches is the subtree opened down
-   to single windows, for one occurrence of each stretch.
+   smallest code, wherever in the window they stand. Equal windows hold the same
+   seed at the same place, and neighbouring windows mostly share one, so a seed
+   stands for a run of about fourteen windows. Below a seed that occurs once no
+   window repeats.
+2. A run of windows covers a stretch of words. If a stretch occurs twice, so does
+   each window of its run. The commonest stretch of a seed is settled first, the
+   others by a second look.
+3. Only for seeds with several different stretches are single windows counted,
+   for one occurrence of each stretch.
 
 Each level is an aggregate followed by a join, so a passage held by a third of
 all documents is combined before the shuffle and split like any skewed key.
