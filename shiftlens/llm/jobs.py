@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlens.llm import near_vectors, neighbours, packing, pieces, quality, repeats, secrets, sharding, simhash, urls
+from shiftlens.llm import (alignment, filter_audit, near_vectors, neighbours, packing, pieces, quality, repeats, secrets, sharding,
+                           simhash, urls)
 
 # One vector in so many is a query of the nearest-neighbour search.
 QUERY_EVERY = 20
@@ -63,3 +64,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_report(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes in every order of the filters."""
+    return filter_audit.filter_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, linked where they overlap."""
+    return alignment.alignment_report(_table(spark, folder, "documents"))
