@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
-from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, profile, quality, reports, vectors
+from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, places, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import sinks
 from shiftlens.sources.tables import Sources, source_row_counts
@@ -356,6 +356,13 @@ def worker_nearest_region(spark: SparkSession, root: str) -> DataFrame:
     return reports.worker_nearest_region(Sources(spark, root))
 
 
+def zip_five_mile_links(spark: SparkSession, root: str, miles: float = 5.0, target: str | None = None) -> DataFrame:
+    """Zips whose centres lie within five miles, published as a table. :func:`nearby_supply`
+    takes it as its ``zip_edges``."""
+    src = Sources(spark, root)
+    return sinks.publish_table(places.zip_links(src.workers, src.businesses, miles), target or f"{shared_dir(spark)}/zip_five_mile_links")
+
+
 def region_month_report(spark: SparkSession, root: str) -> DataFrame:
     """Seats, fill rate and billed amount per region and month."""
     return reports.region_month_report(Sources(spark, root))
@@ -466,6 +473,12 @@ def feature_contract_checks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return quality.feature_contract_checks(feature_sets(src, clock))
 
 
+def double_booked_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of shifts that one worker holds at the same time."""
+    src = Sources(spark, root)
+    return bookings.double_booked_shifts(src.shifts, src.shift_groups)
+
+
 # --- snapshots and the daily run ---------------------------------------------------------
 
 def _snapshots_root(spark: SparkSession, root_dir: str | None) -> str:

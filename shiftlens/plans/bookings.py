@@ -21,6 +21,7 @@ from shiftlens.functions.geo import geocode_part, sphere_miles
 from shiftlens.operators.joins import (
     earlier_peers, interval_overlap_sums, neighbour_count, prior_aggregate, prior_excluding,
     trailing_day_totals, valid_from_lookup)
+from shiftlens.operators.proximity import overlapping_pairs
 from shiftlens.operators.shape import rule_labels, threshold_band
 from shiftlens.operators.windows import Measure, sequence_rank
 from shiftlens.plans.business import shift_facts_flat
@@ -399,6 +400,18 @@ def booking_features(src: Sources, clock: Clock, stage=_no_staging) -> DataFrame
                       "commute_dist", "centre_dist", "shift_style")
 
 
+# --- double bookings ------------------------------------------------------------------
+
+def double_booked_shifts(shifts: DataFrame, shift_groups: DataFrame) -> DataFrame:
+    """Pairs of uncancelled shifts that one worker holds at the same time, by the times of
+    their groups, with the time that both claim."""
+    times = shift_groups.select(F.col("id").alias("shift_group_id"), "starts_at", "ends_at")
+    held = shifts.where(F.col("worker_id").isNotNull() & (F.col("is_cancelled") == 0)).select("id", "worker_id", "shift_group_id")
+    return overlapping_pairs(held.join(times, "shift_group_id"), "worker_id", "id", "starts_at", "ends_at").select(
+        "worker_id", F.col("first_key").alias("first_shift_id"), F.col("second_key").alias("second_shift_id"),
+        F.col("overlap_start").alias("overlap_starts_at"), F.col("overlap_end").alias("overlap_ends_at"))
+
+
 # --- nearby supply --------------------------------------------------------------------
 
 def nearby_supply(groups: DataFrame, zip_edges: DataFrame, src: Sources) -> DataFrame:
