@@ -7,6 +7,7 @@ that publish tables write them under the session's shared folder (see
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
 from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, places, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
-from shiftlens.sources import sinks
+from shiftlens.sources import periods, sinks
 from shiftlens.sources.tables import Sources, source_row_counts
 
 log = logging.getLogger(__name__)
@@ -114,6 +115,33 @@ def worker_history_months(spark: SparkSession, root: str, first_clock="2025-02-0
                                 month_starts(first_clock, last_clock), spark, full_refresh)
 
 
+def worker_history_periods(spark: SparkSession, root: str, first_day="2025-02-01", last_day="2026-04-01",
+                           full_refresh: bool = True, target: str | None = None) -> DataFrame:
+    """Worker history counters of every morning, stored as periods in which they stay the same.
+
+    A full refresh stores all mornings before the last in one pass. Then, as in a daily run,
+    the last one is added, or without ``full_refresh`` all that follow the stored ones."""
+    src = Sources(spark, root)
+    target = target or f"{shared_dir(spark)}/worker_history_periods"
+    first, last = Clock.at(first_day).today_value, Clock.at(last_day).today_value
+    keys = ["id_worker_id"]
+
+    def morning(day: dt.date) -> DataFrame:
+        clock = Clock.at(day)
+        log = src.worker_log.where(F.col("created_at") < clock.as_of)
+        return events.worker_history(src, clock, flags=events.shift_event_flags(log)).drop("ds")
+
+    if full_refresh or sinks.current_version_path(spark, target) is None:
+        done = max(first, last - dt.timedelta(days=1))
+        periods.start_changes(events.worker_history_changes(src, first, done), target, done)
+    else:
+        done = periods.last_stored_day(spark, target) or first - dt.timedelta(days=1)
+    for n in range((last - done).days):
+        day = done + dt.timedelta(days=n + 1)
+        periods.add_day(morning(day), target, keys, day)
+    return periods.read_periods(target, morning(last), keys)
+
+
 # --- clickstream ----------------------------------------------------------------------
 
 def app_user_id_cleanup(spark: SparkSession, root: str) -> DataFrame:
@@ -621,7 +649,6 @@ def worker_log_backfill(spark: SparkSession, root: str, start=None, stop=None, f
     """Load the worker log into a target one week at a time, resuming after the
     target's newest created_at. Without bounds, the log's own first and last
     days (widened by a day) are used. Returns the target's rows."""
-    import datetime as dt
     src = Sources(spark, root)
     log = src.worker_log
     if start is None or stop is None:

@@ -16,12 +16,14 @@ The upcoming counters, computed the same way over *later* rows, are always 0;
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
+from shiftlens.config import EVENT_CODES
 from shiftlens.operators.aggregate import event_flags
 from shiftlens.sources.tables import Sources
 
@@ -150,6 +152,39 @@ def worker_history(src: Sources, clock: Clock, include_latest: bool = False,
                           *[f"rv_int_running_{n}" for n, _ in HISTORY_COUNTERS])
 
 
+def worker_history_changes(src: Sources, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Every change of the workers' history counters from the morning of ``first_day`` to that of
+    ``last_day``, as :mod:`shiftlens.sources.periods` stores them. The first day holds all workers.
+
+    The counters of a morning are those of :func:`worker_history` at 00:00 from the log rows
+    written until then. They only change on the day after a shift started or a log row was
+    written, so one running sum per worker over these days gives all mornings at once."""
+    codes = {name: EVENT_CODES[flag.removeprefix("b_is_")] for name, flag in HISTORY_COUNTERS}
+    kept = src.worker_log.where(F.col("shift_id").isNotNull() & (F.col("is_deleted") == 0))
+    seen = kept.groupBy("worker_id", "shift_id").agg(
+        F.min("created_at").alias("known_at"), *[F.min(F.when(F.col("event") == code, F.col("created_at"))).alias(name)
+                                                 for name, code in codes.items()])
+
+    def counts_from(ts: str) -> Column:
+        day = F.greatest(F.date_add(F.to_date(ts), 1), F.date_add(F.to_date("start"), 1), F.lit(first_day))
+        return F.when(F.col(ts).isNotNull(), day)
+
+    placed = flags_with_start(seen, src).where(F.col("start").isNotNull()).select(
+        "worker_id", "shift_id", "start", counts_from("known_at").alias("day_known"), *[counts_from(name).alias(name) for name in codes])
+    shift = F.struct("start", "shift_id", *codes)
+    days = F.array_compact(F.array_distinct(F.array("day_known", *codes)))
+    daily = placed.withColumn("day", F.explode(days)).where(F.col("day") <= F.lit(last_day)).groupBy("worker_id", "day").agg(
+        *[F.count(F.when(F.col(name) == F.col("day"), 1)).alias(f"new_{name}") for name in codes],
+        F.max(F.when(F.col("day_known") == F.col("day"), shift)).alias("newest"))
+    in_order = Window.partitionBy("worker_id").orderBy("day")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.withColumn("latest", F.max("newest").over(upto)).select("worker_id", "day", F.struct(*[
+        (F.sum(f"new_{name}").over(upto) - F.coalesce((F.col("latest")[name] <= F.col("day")).cast("long"), F.lit(0))).alias(
+            f"rv_int_running_{name}") for name in codes]).alias("state"))
+    changed = totals.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select(F.col("worker_id").alias("id_worker_id"), F.col("day").alias("valid_from"), F.lit(True).alias("present"), "state.*")
+
+
 def worker_upcoming(src: Sources, clock: Clock, mode: str = "as_defined",
                     flags: DataFrame | None = None) -> DataFrame:
     """Per worker with future shifts (start after the clock), seven counters."""

@@ -51,6 +51,12 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a folder, hidden ones skipped."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))]
+
+
 def folder_size(spark: SparkSession, path: str) -> int:
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
