@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
+from shiftlens.operators import bitmaps
 from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, places, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import periods, sinks
@@ -177,6 +178,28 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.approx_daily_active_users(Sources(spark, root).app_events)
 
 
+ACTIVE_SPANS = {"active_1d": 1, "active_7d": 7, "active_28d": 28}
+
+
+def rolling_active_workers(spark: SparkSession, root: str, day=None, target: str | None = None) -> DataFrame:
+    """Distinct active workers per day, and in the 7 and 28 days that end with it.
+
+    Without ``day`` all days are summarised anew. With it, as in a daily run, only that
+    day's events are read and its stored summary is replaced, which also brings in events
+    that arrived late; the result then starts at that day."""
+    src = Sources(spark, root)
+    target = target or f"{shared_dir(spark)}/active_workers"
+    if day is None:
+        path = sinks.publish_version(clickstream.active_worker_bitmaps(src.app_events), target, partition_by="day")
+    else:
+        day = Clock.at(day).today_value
+        path = sinks.current_version_path(spark, target)
+        (clickstream.active_worker_bitmaps(src.app_events, day).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    stored = spark.read.schema(bitmaps.BITMAPS).parquet(path)
+    return bitmaps.rolling_distinct(stored, ACTIVE_SPANS, day)
+
+
 def top_event_types(spark: SparkSession, root: str, max_records: int | None = None) -> DataFrame:
     """Event types by frequency with their rank."""
     return clickstream.top_event_types(Sources(spark, root).app_events, max_records)

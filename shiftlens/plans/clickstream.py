@@ -8,6 +8,8 @@ job here is a partial aggregate, so such a key is combined before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shiftlens.clock import Clock
 from shiftlens.config import DEFAULT_CONFIG, FeatureConfig
 from shiftlens.functions.text import digits_to_integer, url_host, url_parameter, url_path
 from shiftlens.operators.aggregate import bucket_label, recency_buckets, session_rollup
+from shiftlens.operators.bitmaps import daily_bitmaps
 from shiftlens.operators.shape import top_values
 
 SESSION_MEASURES = ["num_sessions", "session_length_seconds", "num_event_types",
@@ -33,6 +36,16 @@ def worker_events(app_events: DataFrame) -> DataFrame:
             .where((F.col("session_id") > 0) & F.col("worker_id").isNotNull()))
 
 
+def active_worker_bitmaps(app_events: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Bitmaps of the workers with an event on each day, or on the one given, whose events alone are read."""
+    events = app_events
+    if day is not None:
+        bounds = [F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1))]
+        events = events.where((F.col("client_event_time") >= bounds[0]) & (F.col("client_event_time") < bounds[1]))
+    workers = events.select(F.to_date("client_event_time").alias("day"), digits_to_integer("user_id").alias("worker_id"))
+    return daily_bitmaps(workers, "day", "worker_id")
+
+
 def app_session_rollup(app_events: DataFrame) -> DataFrame:
     """Per calendar day, worker and session over the whole clickstream."""
     rolled = session_rollup(worker_events(app_events), "worker_id", "session_id", "client_event_time")
