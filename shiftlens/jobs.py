@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
-from shiftlens.operators import bitmaps
-from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, ingest, places, profile, quality, reports, vectors
+from shiftlens.operators import bitmaps, ordering
+from shiftlens.operators.checks import rule_report
+from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, feed, ingest, places, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import periods, sinks
+from shiftlens.sources.refresh import refresh
 from shiftlens.sources.tables import Sources, source_row_counts
 
 log = logging.getLogger(__name__)
@@ -431,6 +433,23 @@ def number_series(spark: SparkSession, root: str) -> DataFrame:
 
 # --- data checks ----------------------------------------------------------------------
 
+# Rules that single rows of the source tables should meet: name, table, expression.
+SOURCE_RULES = [
+    ("log_on_time", "worker_log", "created_at <= recorded_at + interval 24 hours"),
+    ("shift_ends_last", "shifts", "actual_ends_at >= actual_starts_at"),
+    ("cancel_after_booking", "bookings", "cancelled_at >= booked_at"),
+    ("login_after_signup", "workers", "last_login >= date_created"),
+    ("edit_after_entry", "work_experience", "date_modified >= date_created"),
+    ("event_on_time", "app_events", "server_received_at <= client_event_time + interval 24 hours"),
+]
+
+
+def source_rule_checks(spark: SparkSession, root: str, rules: list[tuple[str, str, str]] = SOURCE_RULES) -> DataFrame:
+    """How many rows of the source tables break each rule."""
+    src = Sources(spark, root)
+    return rule_report({table: src.table(table) for _, table, _ in rules}, rules)
+
+
 def check_overlapping_shifts(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_overlapping_shifts(Sources(spark, root).shifts)
 
@@ -688,6 +707,26 @@ def worker_log_backfill(spark: SparkSession, root: str, start=None, stop=None, f
     return sinks.read_version(spark, target)
 
 
+def worker_log_refresh(spark: SparkSession, root: str, clock_a="2026-02-15 12:00:00", clock_b=DEFAULT_AS_OF,
+                       full_refresh: bool = True, target: str | None = None) -> DataFrame:
+    """Bring a stored monthly copy of the worker log from one clock to a later one, loading
+    only months whose rows changed. Without ``full_refresh`` the stored copy is taken as it is."""
+    log = Sources(spark, root).worker_log
+    target = target or f"{shared_dir(spark)}/worker_log_months"
+    if full_refresh:
+        refresh(log.where(F.col("created_at") < Clock.at(clock_a).as_of), target, "recorded_at", full_refresh=True)
+    months = refresh(log.where(F.col("created_at") < Clock.at(clock_b).as_of), target, "recorded_at")
+    return months.withColumnRenamed("period", "month")
+
+
+def worker_activity_feed(spark: SparkSession, root: str, rows_per_file: int = 2_000_000, target: str | None = None) -> DataFrame:
+    """What workers did across all logs, numbered in time order and published as a table whose
+    files follow the numbers."""
+    numbered = ordering.numbered(feed.worker_activity(Sources(spark, root)), feed.FEED_ORDER, "seq", run_stager(spark, "worker_activity"))
+    return sinks.publish_table(ordering.in_files(run_stager(spark, "worker_activity")("numbered", numbered), "seq", rows_per_file),
+                               target or f"{shared_dir(spark)}/worker_activity_feed")
+
+
 def delimited_export(spark: SparkSession, root: str, where: str | None = "is_cancelled = 0",
                      delimiter: str = ",", header: bool = False, null_as: str = "", escape: bool = True,
                      max_file_bytes: int = 1024 * 1024, path: str | None = None) -> DataFrame:

@@ -96,6 +96,24 @@ def check_expression(df: DataFrame, expression: Column | str, condition: Column
     return d.where(~expr)
 
 
+def rule_report(tables: dict[str, DataFrame], rules: list[tuple[str, str, str]]) -> DataFrame:
+    """How many rows break each rule ``(name, table, expression)``, and what share that is.
+
+    A row breaks a rule if the expression is false; NULL passes. All rules of a table are
+    counted in one pass over it. :func:`check_expression` gives the rows themselves."""
+    reports = []
+    for table in dict.fromkeys(name for _, name, _ in rules):
+        own = [(name, expression) for name, of, expression in rules if of == table]
+        counts = tables[table].agg(F.count(F.lit(1)).alias("n_rows"), F.array(*[
+            F.struct(F.lit(name).alias("rule_name"), F.count(F.when(~F.expr(rule), 1)).alias("failures")) for name, rule in own]).alias("found"))
+        reports.append(counts.select(F.lit(table).alias("table_name"), "n_rows", F.inline("found")))
+    report = reports[0]
+    for part in reports[1:]:
+        report = report.unionByName(part)
+    share = F.when(F.col("n_rows") > 0, 100 * F.col("failures") / F.col("n_rows")).otherwise(0.0)
+    return report.select("rule_name", "table_name", "n_rows", "failures", share.alias("failed_pct"), (F.col("failures") == 0).alias("passed"))
+
+
 def check_recency(df: DataFrame, col: str, as_of: Column, part: str, interval: int,
                   where=None) -> DataFrame:
     """Newest value and threshold if the newest is older than the threshold."""

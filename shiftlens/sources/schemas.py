@@ -71,6 +71,8 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("event_type", S), ("client_event_time", TS),
                           ("server_received_at", TS), ("page_url", S),
                           ("event_properties", S)),
+    "bookings": _schema(("id", L), ("worker_id", L), ("shift_id", L), ("booked_at", TS), ("cancelled_at", TS)),
 }
 
-SOURCE_TABLES = list(SCHEMAS)
+# Tables of the operational database and the app; bookings come from a system of their own.
+SOURCE_TABLES = [name for name in SCHEMAS if name != "bookings"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shiftlens.sources.schemas import SCHEMAS
+from shiftlens.sources.schemas import SCHEMAS, SOURCE_TABLES
 from shiftlens.sources.sinks import list_data_files
 
 
@@ -131,7 +131,7 @@ def source_row_counts(spark: SparkSession, root: str, names: list[str] | None =
     The counts are computed by one distributed aggregate per table and combined
     into a small table of (source_table, rows).
     """
-    names = names or list(SCHEMAS)
+    names = names or SOURCE_TABLES
     parts = [read_source(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("source_table"), F.col("rows").cast("bigint"))
              for name in names]

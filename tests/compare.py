@@ -12,7 +12,7 @@ import duckdb
 
 SOURCE_TABLES = [
     "regions", "companies", "businesses", "gig_templates", "shift_groups", "shifts",
-    "worker_log", "workers", "level_log", "quiz_scores", "work_experience", "app_events",
+    "worker_log", "workers", "level_log", "quiz_scores", "work_experience", "app_events", "bookings",
 ]
 
 
