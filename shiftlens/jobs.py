@@ -680,6 +680,20 @@ def compact_worker_log(spark: SparkSession, root: str, table_dir: str | None = N
                                target_file_bytes, table_name="worker_log_compacted")
 
 
+# Tables stored by worker: name of the stored copy, source table, its worker column.
+KEYED_TABLES = [("log_by_worker", "worker_log", "worker_id"), ("bookings_by_worker", "bookings", "worker_id"),
+                ("quizzes_by_worker", "quiz_scores", "user_id"), ("tiers_by_worker", "level_log", "worker_id")]
+
+
+def worker_keyed_store(spark: SparkSession, root: str, buckets: int = 32, target: str | None = None) -> DataFrame:
+    """Store the worker log, bookings, quizzes and tier changes laid out by worker, and count
+    from the stored copies what each worker has."""
+    src = Sources(spark, root)
+    target = target or f"{shared_dir(spark)}/by_worker"
+    stored = [sinks.publish_keyed(src.table(table), name, target, key, buckets) for name, table, key in KEYED_TABLES]
+    return reports.worker_totals(src.workers, [(table, key) for table, (_, _, key) in zip(stored, KEYED_TABLES)])
+
+
 def table_layout_profile(spark: SparkSession, root: str, sort_key=("worker_id", "created_at", "id")) -> DataFrame:
     """File layout of the stored worker log."""
     from shiftlens.sources.tables import table_path

@@ -156,3 +156,17 @@ def worker_nearest_region(src: Sources) -> DataFrame:
     found = homes.select("worker_id", F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), near).alias("near"))
     return found.select("worker_id", F.col("near.id").alias("region_id"), F.col("near.dist").alias("dist_mi"),
                         (F.col("near.dist") * MILES_TO_KM).alias("dist_km"))
+
+
+TOTALS = ("log_rows", "bookings", "quiz_attempts", "tier_changes")
+
+
+def worker_totals(workers: DataFrame, tables: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Per worker, the number of distinct ids in each of the tables (frame, worker column), in
+    the order of TOTALS; 0 where there are none."""
+    out = workers.select(F.col("id").alias("worker_id"))
+    for name, (table, key) in zip(TOTALS, tables):
+        # Repeated deliveries of an id go first, so that only counts are left to add up.
+        ids = table.groupBy(F.col(key).alias("worker_id"), "id").agg(F.lit(1).alias("one"))
+        out = out.join(ids.groupBy("worker_id").agg(F.count("one").alias(name)), "worker_id", "left")
+    return out.na.fill(0, list(TOTALS))

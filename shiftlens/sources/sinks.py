@@ -153,6 +153,33 @@ def read_version(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def superseded_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of all versions but the newest published one, for whoever clears storage.
+    Unfinished versions are among them, so call it while nothing writes to the table."""
+    newest = current_version_path(spark, table_dir)
+    root = table_dir.rstrip("/")
+    return sorted(f"{root}/{name}" for name in folder_names(spark, root) if name.startswith("v-") and f"{root}/{name}" != newest)
+
+
+BUCKET_WRITERS = 8  # tasks that may write one bucket
+
+
+def publish_keyed(df: DataFrame, name: str, table_dir: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` in ``buckets`` by a hash of ``key`` and publish it in the catalog as ``name``.
+
+    Tables stored with equal keys and numbers of buckets are joined or grouped by that key
+    without moving their rows. Each time a new table is written and the view ``name`` is
+    pointed at it, so readers see the old copy or the new one. A key with very many rows
+    makes its bucket large; up to BUCKET_WRITERS tasks share writing it."""
+    spark = df.sparkSession
+    version = f"{name}_{new_run_token()}"
+    dealt = df.repartition(buckets * BUCKET_WRITERS, F.pmod(F.hash(key), F.lit(buckets)), F.pmod(F.xxhash64(*df.columns), F.lit(BUCKET_WRITERS)))
+    (dealt.write.bucketBy(buckets, key).sortBy(key).format("parquet").option("path", f"{table_dir.rstrip('/')}/{version}")
+     .saveAsTable(version))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    return spark.table(name)
+
+
 def target_file_count(total_bytes: int, target_file_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_file_bytes)))
 
