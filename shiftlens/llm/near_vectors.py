@@ -6,7 +6,7 @@ alike are all compared, so what else the table holds never comes between two of
 How often two vectors share an axis depends on their cosine only. The number of
 passes follows from it: a pair at the least cosine is missed about once in a
 million, whatever the number of rows. More rows call for more draws a pass, which
-keep the groups to compare small, and so for more passes; a small table is one group.
+keep the groups to compare small, and so for more passes.
 
 The pairs that are close enough give the components. All links within a component
 are then counted by comparing its vectors block by block.
@@ -74,7 +74,7 @@ def _best_draws(vectors: DataFrame, least: float) -> int:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _directions(batch.column(0))
-            for draws in range(MOST_DRAWS + 1 if len(rows) else 0):
+            for draws in range(1, MOST_DRAWS + 1 if len(rows) else 0):
                 yield pa.record_batch([pa.array(np.full(len(rows), draws, np.int32)), pa.array(_places(rows, 0, draws))],
                                       names=["draws", "place"])
 
@@ -82,7 +82,7 @@ def _best_draws(vectors: DataFrame, least: float) -> int:
     work = (vectors.select("vector").mapInArrow(places, "draws int, place long").groupBy("draws", "place")
             .agg(F.count(F.lit(1)).alias("size")).groupBy("draws")
             .agg(F.sum(size * (size + ROW_COST * _blocks(F.col("size")))).alias("work")).collect())
-    return min(work, key=lambda r: (r["work"] * passes_needed(least, r["draws"]), r["draws"]))["draws"] if work else 0
+    return min(work, key=lambda r: (r["work"] * passes_needed(least, r["draws"]), r["draws"]))["draws"] if work else 1
 
 
 def _connecting(near: np.ndarray) -> list[tuple[int, int]]:

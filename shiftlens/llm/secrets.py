@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ RULES = (
     ("github", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     ("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
 )
+# What follows the first line of a private key: header lines, lines of the key, and its last lines if they are there.
+GAP = r"(?:\s|\\[nr])+"
+KEY_BODY = re.compile(rf"(?:{GAP}[A-Za-z-]+: [^\r\n\\]*)*(?:{GAP}[A-Za-z0-9+/=]{{16,}})*(?:{GAP}[A-Za-z0-9+/]+={{1,2}})?"
+                      rf"(?:(?:{GAP}[A-Za-z0-9+/=]+)?{GAP}-----END [A-Z ]*PRIVATE KEY-----)?")
 SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "long").add("end", "long"))
 MASK = "[SECRET]"
 
@@ -30,7 +35,8 @@ def scanner(rules=RULES) -> Automaton:
 
 
 def spans_of(automaton: Automaton, texts: list[str | None]) -> list[list[tuple[str, int, int]]]:
-    """``(kind, start, end)`` in code points for each text, by start and then in the rules' order."""
+    """``(kind, start, end)`` in code points for each text, by start and then in the rules' order.
+    The rule for private keys finds their first line; the span goes on to the key's end."""
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = bytes([SEPARATOR]).join([*parts, b""])
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
@@ -42,7 +48,10 @@ def spans_of(automaton: Automaton, texts: list[str | None]) -> list[list[tuple[s
             done = origin
         chars += len(data[max(done, origin) : start].decode("utf-8", "surrogatepass"))
         done = start
-        found[text].append((automaton.rules[rule].kind, chars, chars + len(data[start:end].decode("utf-8", "surrogatepass"))))
+        kind, stop = automaton.rules[rule].kind, chars + len(data[start:end].decode("utf-8", "surrogatepass"))
+        if kind == "private_key":
+            stop = KEY_BODY.match(texts[text], stop).end()
+        found[text].append((kind, chars, stop))
     return found
 
 

@@ -112,6 +112,17 @@ def test_rules_that_cannot_grow_byte_by_byte_are_refused():
         secrets.scanner([("pairs", "a(bc)+", 0, 1)])
 
 
+@pytest.mark.parametrize("end", ["\nxYz12==\n-----END RSA PRIVATE KEY-----", "\nab\n-----END RSA PRIVATE KEY-----", "\nxYz12==", ""])
+@pytest.mark.parametrize("head", ["", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-256-CBC,00\n\n"])
+def test_private_keys_are_masked_whole(end, head):
+    # A made-up key, cut off in some cases.
+    lines = ["Q" + "0aZ+/9bYtK7" * 5 + str(k) for k in range(4)]
+    for gap in ("\n", "\\n"):
+        key = f"-----BEGIN RSA PRIVATE KEY-----\n{head}" + "\n".join(lines) + end
+        text = f"é before {key} and after".replace("\n", gap) if not head else f"é before {key} and after"
+        assert secrets.masked(text, secrets.spans_of(secrets.scanner(), [text])[0]) == "é before [SECRET] and after"
+
+
 def test_secret_report_covers_every_row(docs):
     assert secrets.secret_report(docs).count() == docs.count()
     assert rows_of(secrets.mask_secrets(docs)) == rows_of(docs)
