@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shiftlens.clock import DEFAULT_AS_OF, Clock, month_starts
 from shiftlens.operators import bitmaps, ordering
 from shiftlens.operators.checks import rule_report
+from shiftlens.operators.shape import frequent_values
 from shiftlens.plans import assignments, bookings, business, clickstream, drift, events, feed, ingest, places, profile, quality, reports, vectors
 from shiftlens.session import new_run_token, shared_dir
 from shiftlens.sources import periods, sinks
@@ -207,6 +208,11 @@ def top_event_types(spark: SparkSession, root: str, max_records: int | None = No
     return clickstream.top_event_types(Sources(spark, root).app_events, max_records)
 
 
+def top_page_urls(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The most visited page urls, each with its own parameters, by number of events."""
+    return frequent_values(Sources(spark, root).app_events, "page_url", k)
+
+
 def check_activity_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Activity days that do not follow the previous one by a day."""
     return clickstream.check_activity_day_gaps(Sources(spark, root).app_events)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from shiftlens.config import URGENT_HOURS
 from shiftlens.functions.dates import elapsed
 from shiftlens.operators.aggregate import event_flags
-from shiftlens.plans.clickstream import app_session_rollup
+from shiftlens.plans.clickstream import worker_events
 from shiftlens.sources.schemas import SCHEMAS
 
 STREAM_FLAGS = ["b_is_worker_assigned", "b_is_worker_unassigned", "b_is_business_cancel", "b_is_no_show",
@@ -40,16 +40,20 @@ def store_new_rows(batch: DataFrame, batch_id: int, store_dir: str, key: str, ts
     """Store the rows of a micro-batch whose ``key`` is not stored yet, under
     ``store_dir/batch=N`` by calendar day of ``ts`` (column ``day``), and return them.
 
-    Repeated deliveries are equal in every column, so only the stored rows of the
-    days that the batch touches are compared, without the batch's own on a replay."""
+    Repeated deliveries are equal in every column. So on each day that the batch touches,
+    only the stored rows between its first and last time there are compared, without the
+    batch's own on a replay."""
     from shiftlens.sources import sinks
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key]).withColumn(day, F.to_date(ts))
     if sinks.path_exists(spark, store_dir):
-        days = [r[0] for r in rows.select(day).distinct().collect()]
+        spans = rows.groupBy(day).agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).collect()
         schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.IntegerType())])
-        same_day = F.col(day).isin([d for d in days if d]) | (F.col(day).isNull() if None in days else F.lit(False))
-        stored = spark.read.schema(schema).parquet(store_dir).where((F.col("batch") != batch_id) & same_day)
+        near = F.lit(False)
+        for span in spans:
+            near = near | (F.col(day).isNull() if span[day] is None else (F.col(day) == span[day]) & F.col(ts).between(
+                *[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (span["lo"], span["hi"])]))
+        stored = spark.read.schema(schema).parquet(store_dir).where((F.col("batch") != batch_id) & near)
         rows = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
     target = f"{store_dir}/batch={batch_id}"
     rows.write.mode("overwrite").partitionBy(day).parquet(target)
@@ -74,38 +78,50 @@ def ingest_clickstream(spark: SparkSession, landing_dir: str, clean_dir: str, ch
     return _run(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
+SESSION = ["event_day", "worker_id", "session_id"]
+SESSION_PARTS = ("event_day date, worker_id bigint, session_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                 "num_event_types bigint, num_event_ids bigint, event_types array<string>, batch int")
 
 
 def session_rollup_stream(spark: SparkSession, landing_dir: str, state_dir: str, rollup_dir: str,
                           checkpoint_dir: str, trigger_once: bool = True):
     """Keep the per day, worker and session rollup current as clickstream files land.
 
-    Each micro-batch stores its new events under ``state_dir`` and recomputes the
-    rollup of the days it touched from all stored events of those days, replacing
-    only those day partitions of ``rollup_dir``. Events that arrive days late
-    recompute their own day, so the result always equals the batch rollup of the
-    deduplicated events."""
+    Each micro-batch stores its new events under ``state_dir`` and what they add to their
+    sessions under ``rollup_dir/batch=N``; :func:`read_session_rollup` puts these parts
+    together. No batch reads the events of earlier ones again, but for the ids that show
+    which are new, and events may arrive days late."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = store_new_rows(batch, batch_id, state_dir, "event_id", "client_event_time", "event_day")
-        days = [r["event_day"] for r in new.select("event_day").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.schema(new.schema).parquet(state_dir).where(F.col("event_day").isin(days))
-        _dynamic_overwrite(app_session_rollup(stored.drop("event_day")), rollup_dir, ["event_day"])
+        parts = worker_events(new).groupBy(*SESSION).agg(
+            F.min("client_event_time").alias("session_start"), F.max("client_event_time").alias("session_end"),
+            F.count("event_type").alias("num_event_types"), F.count("event_id").alias("num_event_ids"),
+            F.collect_set("event_type").alias("event_types"))
+        _replace_partitions(parts.withColumn("batch", F.lit(batch_id)), rollup_dir, "batch")
 
     events = read_landing(spark, landing_dir, "app_events")
     return _run(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
 
+def read_session_rollup(spark: SparkSession, rollup_dir: str) -> DataFrame:
+    """The current rollup from the parts of all batches, as the batch job gives it."""
+    from shiftlens.sources import sinks
+    parts = (spark.read.schema(SESSION_PARTS).parquet(rollup_dir) if sinks.path_exists(spark, rollup_dir)
+             else spark.createDataFrame([], SESSION_PARTS))
+    whole = parts.groupBy(*SESSION).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("num_event_types").alias("num_event_types"), F.sum("num_event_ids").alias("num_event_ids"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("event_types")))).cast("bigint").alias("num_unique_event_types"))
+    # Every event is stored once, so its ids are all different.
+    return whole.select(*SESSION, "session_start", "session_end", elapsed("second", "session_start", "session_end").alias(
+        "session_length_seconds"), "num_event_types", "num_event_ids", "num_unique_event_types", F.col("num_event_ids").alias("num_unique_event_id"))
+
+
 def event_flags_stream(spark: SparkSession, landing_dir: str, partials_dir: str, checkpoint_dir: str,
                        trigger_once: bool = True):
     """Maintain per worker and shift outcome flags from the worker log as it lands.
@@ -120,7 +136,7 @@ def event_flags_stream(spark: SparkSession, landing_dir: str, partials_dir: str,
         kept = batch.where(F.col("shift_id").isNotNull() & (F.col("is_deleted") == 0))
         partial = event_flags(kept).select("worker_id", "shift_id", *STREAM_FLAGS).withColumn(
             "batch", F.lit(batch_id))
-        _dynamic_overwrite(partial, partials_dir, ["batch"])
+        _replace_partitions(partial, partials_dir, "batch")
 
     writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
@@ -172,6 +188,11 @@ def read_event_flags(spark: SparkSession, partials_dir: str, folded_dir: str | N
     return _combine_flags(newer.unionByName(folded.drop("folded_through")))
 
 
+URGENT = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("id", T.LongType()), ("worker_id", T.LongType()), ("shift_id", T.LongType()), ("event", T.IntegerType()),
+    ("created_at", T.TimestampNTZType()), ("starts_at", T.TimestampNTZType()), ("hours_before", T.LongType()))])
+
+
 def urgent_cancellations_stream(spark: SparkSession, landing_dir: str, shifts: Callable[[], DataFrame],
                                 shift_groups: Callable[[], DataFrame], out_dir: str, checkpoint_dir: str,
                                 trigger_once: bool = True):
@@ -188,7 +209,7 @@ def urgent_cancellations_stream(spark: SparkSession, landing_dir: str, shifts: C
                   .drop("shift_group_id"))
         urgent = (batch.where(F.col("event").isin(10, 26, 43) & (F.col("is_deleted") == 0)).join(starts, "shift_id")
                   .where(hours < URGENT_HOURS)
-                  .select("id", "worker_id", "shift_id", "event", "created_at", "starts_at", hours.alias("hours_before")))
+                  .withColumn("hours_before", hours).select(URGENT.names))
         store_new_rows(urgent, batch_id, out_dir, "id", "created_at", "created_day")
 
     log = read_landing(spark, landing_dir, "worker_log")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shiftlens.functions.dates import calendar_features
 from shiftlens.operators.aggregate import distinct_counts, pivot
-from shiftlens.operators.shape import eligible_rows, fill_defaults, threshold_band, time_slice, unpivot
+from shiftlens.operators.shape import eligible_rows, fill_defaults, frequent_values, threshold_band, time_slice, unpivot
 from shiftlens.plans.reports import number_series, period_spine
 
 T = dt.datetime
@@ -94,3 +96,13 @@ def test_select_except_and_tags(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, B int, c int")
     assert select_except(df, ["b"], prefix="x_").columns == ["x_a", "x_c"]
     assert tag_features(df, {"a": "binary", "c": "integer"}).columns == ["b_a", "B", "rv_int_c"]
+
+
+@pytest.mark.parametrize("k, slots", [(1, 50), (7, 50), (7, 3), (40, 1000), (9000, 50)])
+def test_frequent_values_equal_full_counts(spark, k, slots):
+    # Nearly all values occur once, and a few often.
+    values = [f"v{n}" for n in range(3000)] + ["often"] * 300 + [f"v{n % 9}" for n in range(90)] + [None] * 5
+    frame = spark.createDataFrame([(v,) for v in values], "word string").repartition(4)
+    want = sorted(((v, n) for v, n in Counter(values).items() if v), key=lambda r: (-r[1], r[0]))[:k]
+    assert list(map(tuple, frequent_values(frame, "word", k, slots).collect())) == want
+    assert frequent_values(frame.limit(0), "word", k, slots).count() == 0
