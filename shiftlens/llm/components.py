@@ -11,12 +11,12 @@ from shiftlens.llm.staging import staged
 def _toward_least(edges: DataFrame) -> DataFrame:
     """Link every node's neighbours to the least node around it.
 
-    ``edges`` has (node, other). The least neighbour is a plain aggregate and
-    the links are joined to it, so a node with very many neighbours is split
-    like any skewed join key."""
+    ``edges`` has (node, other). The least neighbours are written before the links
+    are joined to them: a join with an aggregate at hand isn't split, but one with a
+    table is, so the links of a node with very many neighbours go to several tasks."""
     least = edges.groupBy("node").agg(F.min("other").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
-    return edges.join(least, "node")
+    return edges.join(staged(least), "node")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -152,7 +152,8 @@ def near_pairs(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 def _link_counts(members: DataFrame, least: float) -> DataFrame:
     """``(id, n)``: partial counts of the rows that each vector is close to within its component,
     its own ones too, one row per block it meets. ``members`` has (component, id, vector, copies)."""
-    sizes = members.groupBy("component").agg(_blocks(F.count(F.lit(1))).alias("blocks"))
+    # Written first, since a join with an aggregate at hand isn't split where a component is large.
+    sizes = staged(members.groupBy("component").agg(_blocks(F.count(F.lit(1))).alias("blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = (members.join(sizes, "component").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
