@@ -13,8 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftlens.operators.joins import attach_totals
-
 BITMAPS = "bucket long, bits binary, day date"
 
 
@@ -33,9 +31,9 @@ def rolling_distinct(bitmaps: DataFrame, spans: dict[str, int], first_day: dt.da
     if first_day is not None:
         bitmaps = bitmaps.where(F.col("day") > F.lit(first_day - dt.timedelta(days=max(spans.values()))))
     # Every bucket gets a row for every day, since its members still count on days without them.
-    ends = bitmaps.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
-    spine = attach_totals(bitmaps.select("bucket").distinct(), ends).select(
-        "bucket", F.lit(None).cast("binary").alias("bits"), F.explode(F.sequence("first", "last")).alias("day"))
+    ends = bitmaps.agg(F.min("day"), F.max("day")).first()
+    all_days = F.sequence(*[F.lit(day).cast("date") for day in ends])
+    spine = bitmaps.select("bucket").distinct().select("bucket", F.lit(None).cast("binary").alias("bits"), F.explode(all_days).alias("day"))
     rows = bitmaps.select("bucket", "bits", "day").unionByName(spine).groupBy("bucket", "day").agg(F.bitmap_or_agg("bits").alias("bits"))
     in_order = Window.partitionBy("bucket").orderBy(F.unix_date("day"))
     counts = rows.select("day", *[F.bitmap_count(F.bitmap_or_agg("bits").over(in_order.rangeBetween(1 - n, 0))).alias(name)
