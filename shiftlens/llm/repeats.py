@@ -1,29 +1,34 @@
 """Removal of passages that occur more than once in the corpus.
 
 A passage repeats if a window of ``window`` consecutive words starts at two
-places. Equal windows are found by counting codes, from coarse to fine, so that few
-windows are ever sent one by one:
+places. Such windows are found with suffix trees, one per group of suffixes that
+begin alike. A suffix is cut off after ``window`` words, since deeper nodes mark
+no further words. Few suffixes reach a tree:
 
 1. Every window is filed under its seed, the ``seed_words`` words in it with the
    smallest code, wherever in the window they stand. Equal windows hold the same
    seed at the same place, and neighbouring windows mostly share one, so a seed
-   stands for a run of about fourteen windows. Below a seed that occurs once no
-   window repeats.
-2. A run of windows covers a stretch of words. If a stretch occurs twice, so does
-   each window of its run. The commonest stretch of a seed is settled first, the
-   others by a second look.
-3. Only for seeds with several different stretches are single windows counted,
-   for one occurrence of each stretch.
-
-Each level is an aggregate followed by a join, so a passage held by a third of
+   stands for a run of about fourteen suffixes. Below a seed that occurs once no
+   window repeats, and its suffixes are dropped.
+2. A run of suffixes covers a stretch of words. Equal stretches are combined
+   before any suffix is sent: all their windows repeat, and one occurrence stands
+   for them in the trees.
+3. The remaining suffixes are counted by their first words, half a window of
+   them. A suffix whose prefix occurs once is dropped. A prefix with more suffixes
+   than fit one group is lengthened, up to the whole window.
+4. Each group of whole prefixes becomes one task's trees. Suffixes below an inner
+   node as deep as the window repeat; those of neighbouring places together cover
+   the maximal repeats.
+
+Each count is an aggregate followed by a join, so a passage held by a third of
 all documents is combined before the shuffle and split like any skewed key.
-Seeds, stretches and windows are compared by 64-bit codes, windows and
-stretches always together with their seed's.
+Seeds, stretches, prefixes and words are compared by 64-bit codes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +43,9 @@ WINDOW_WORDS = 35
 SEED_WORDS = 8
 PLACE_BITS = 28
 RUN_COLUMNS = "doc long, twin long, seed long, stretch long, first int, n int"
-WINDOW_COLUMNS = "doc long, twin long, seed long, path long, first int, lone boolean"
+GROUP_SUFFIXES = 50_000
+BATCH_SUFFIXES = 65_536
+PLACE = "doc long, twin long, first int, lone boolean"
 
 
 def _least_place(codes: np.ndarray, span: int) -> np.ndarray:
@@ -88,10 +95,12 @@ def _runs(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     return docs.select("doc", "twin", "text").mapInArrow(runs, RUN_COLUMNS)
 
 
-def _windows(opened: DataFrame, window: int, text_col: str) -> DataFrame:
-    """The single windows of the runs listed in each document's ``runs``."""
+def _prefixes(opened: DataFrame, lengths: list[int], text_col: str) -> DataFrame:
+    """The suffixes of the runs listed in each document's ``runs``, each with the
+    codes of its prefixes of the given ``lengths``."""
+    names = [f"prefix{k}" for k in range(len(lengths))]
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2).field(text_col)
             for at, to in slices(texts):
@@ -100,17 +109,94 @@ def _windows(opened: DataFrame, window: int, text_col: str) -> DataFrame:
                 codes = word_codes(words)
                 text = np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy()))
                 runs = runs.flatten()
-                first, n, seed, lone = (runs.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+                first, n, lone = (runs.field(k).to_numpy(zero_copy_only=False) for k in range(3))
                 which = np.repeat(np.arange(len(first)), n)
                 inner = first[which] + np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
                 starts, text = inner + words.first[text[which]], pa.array(text[which])
                 yield pa.record_batch([
-                    part.column(0).take(text), part.column(1).take(text), pa.array(seed[which]),
-                    pa.array(range_codes(codes, starts, starts + window).view(np.int64)),
-                    pa.array(inner.astype(np.int32)), pa.array(lone[which])],
-                    names=["doc", "twin", "seed", "path", "first", "lone"])
+                    part.column(0).take(text), part.column(1).take(text), pa.array(inner.astype(np.int32)), pa.array(lone[which]),
+                    *(pa.array(range_codes(codes, starts, starts + length).view(np.int64)) for length in lengths)],
+                    names=["doc", "twin", "first", "lone", *names])
 
-    return opened.mapInArrow(windows, WINDOW_COLUMNS)
+    return opened.mapInArrow(prefixes, ", ".join([PLACE, *(f"{name} long" for name in names)]))
+
+
+def _suffixes(opened: DataFrame, begin: int, window: int, text_col: str) -> DataFrame:
+    """The suffixes listed in each document's ``places`` with ``rest``, the codes of
+    their words from ``begin`` up to ``window``."""
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(2).field(text_col)
+            for at, to in slices(texts):
+                part = batch.slice(at, to - at)
+                words, places = words_of(texts.slice(at, to - at)), part.column(3)
+                rests = np.lib.stride_tricks.sliding_window_view(word_codes(words), window - begin)
+                text = np.repeat(np.arange(len(part)), np.diff(places.offsets.to_numpy()))
+                places = places.flatten()
+                starts = places.field(0).to_numpy() + words.first[text] + begin
+                for low in range(0, len(starts), BATCH_SUFFIXES):
+                    some, own = places.slice(low, BATCH_SUFFIXES), pa.array(text[low : low + BATCH_SUFFIXES])
+                    rest = np.ascontiguousarray(rests[starts[low : low + BATCH_SUFFIXES]])
+                    ends = np.arange(len(rest) + 1, dtype=np.int32) * np.int32(8 * (window - begin))
+                    yield pa.record_batch([
+                        part.column(0).take(own), part.column(1).take(own), *some.flatten(),
+                        pa.Array.from_buffers(pa.binary(), len(rest), [None, pa.py_buffer(ends), pa.py_buffer(rest)])],
+                        names=["doc", "twin", "first", "lone", "prefix", "rest"])
+
+    return opened.mapInArrow(suffixes, f"{PLACE}, prefix long, rest binary")
+
+
+def below_deep_nodes(prefixes: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """Which suffixes hang below an inner node as deep as the suffixes are long.
+
+    The trees are kept as their leaves in order and the depths at which neighbours
+    part, counted in words below the prefix: an inner node is a run of leaves that
+    part no sooner than at its depth."""
+    leaves = np.column_stack([prefixes.view(np.uint64), rests])
+    order = np.argsort(leaves.view(f"S{leaves.shape[1] * 8}").ravel(), kind="stable")
+    leaves = leaves[order]
+    same = leaves[1:] == leaves[:-1]
+    depths = np.where(same.all(axis=1), leaves.shape[1], same.argmin(axis=1)) - 1
+    deep = np.concatenate([[False], depths >= rests.shape[1], [False]])
+    found = np.zeros(len(order), dtype=bool)
+    found[order] = deep[1:] | deep[:-1]
+    return found
+
+
+def _tree_repeats(group: pa.Table) -> pa.Table:
+    """Places of the group's suffixes that repeat, without those known to repeat before."""
+    group = group.combine_chunks()
+    rests = np.frombuffer(b"".join(group["rest"].to_pylist()), dtype=np.uint64).reshape(len(group), -1)
+    found = below_deep_nodes(group["prefix"].to_numpy(), rests) & group["lone"].to_numpy()
+    return group.select(["doc", "twin", "first"]).filter(pa.array(found))
+
+
+def _repeated_suffixes(rows: DataFrame, stretches: DataFrame, window: int, group_suffixes: int, text_col: str) -> DataFrame:
+    """Places of windows that repeat although their stretch doesn't."""
+    lengths = sorted({window // 2, window * 3 // 4, window} - {0})
+    opened = (stretches.select("one.*", F.expr("times = 1").alias("lone")).groupBy("doc", "twin")
+              .agg(F.collect_list(F.struct("first", "n", "lone")).alias("runs")))
+    left = staged(_prefixes(rows.join(opened, ["doc", "twin"]).select("doc", "twin", "row", "runs"), lengths, text_col))
+    parts, total = [], 0
+    for k in range(len(lengths) - 1):
+        prefix = f"prefix{k}"
+        sizes = staged(left.groupBy(prefix).agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+        fits = F.col("size") <= group_suffixes
+        total += sizes.where(fits).agg(F.sum("size")).first()[0] or 0
+        shared = left.join(sizes, prefix)
+        parts.append(shared.where(fits).select("doc", "twin", "first", "lone", F.col(prefix).alias("prefix")))
+        left = shared.where(~fits).drop("size")
+    # A prefix as long as the window is the deep node itself.
+    nodes = staged(left.groupBy(f"prefix{len(lengths) - 1}").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"))
+    found = left.where("lone").join(nodes, nodes.columns).select("doc", "twin", "first")
+    if not parts:
+        return found
+    places = reduce(DataFrame.unionByName, parts).groupBy("doc", "twin").agg(
+        F.collect_list(F.struct("first", "lone", "prefix")).alias("places"))
+    suffixes = _suffixes(rows.join(places, ["doc", "twin"]).select("doc", "twin", "row", "places"), lengths[0], window, text_col)
+    groups = F.expr(f"pmod(xxhash64(prefix), {total // group_suffixes + 1})")
+    return found.unionByName(suffixes.groupBy(groups.alias("group")).applyInArrow(_tree_repeats, "doc long, twin long, first int"))
 
 
 def _cut(marked: DataFrame, window: int, text_col: str) -> DataFrame:
@@ -155,14 +241,15 @@ def _without(text: str, words: Words, gone: np.ndarray, first: int, end: int) ->
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed_words: int = SEED_WORDS,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    group_suffixes: int = GROUP_SUFFIXES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row`` (the document as a struct), ``kept`` (its text without repeated
     passages), ``n_words`` and ``n_removed`` for every document.
 
     A word goes if a window of ``window`` words over it also starts anywhere
     else, in the same document too, so all copies go. Windows are judged on the
     texts as given. Blanks between kept words stay. Null texts stay null and
-    have no words; rows that repeat count as copies of each other."""
+    have no words; rows that repeat count as copies of each other. About
+    ``group_suffixes`` suffixes share a task's memory."""
     if not 0 < seed_words <= window:
         raise ValueError("a seed has at least one word and fits the window")
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.coalesce(F.crc32(text_col), F.lit(-1)).alias("twin"),
@@ -181,12 +268,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed_words: int
         stretches.where("times > 1").select("seed", "stretch"), ["seed", "stretch"])
     ranges = live.where("settled").unionByName(whole.select(live.columns)).select("doc", "twin", "first", "n")
 
-    opened = (stretches.select("one.*", "seed", F.expr("times = 1").alias("lone")).groupBy("doc", "twin")
-              .agg(F.collect_list(F.struct("first", "n", "seed", "lone")).alias("runs")))
-    windows = staged(_windows(rows.join(opened, ["doc", "twin"]).select("doc", "twin", "row", "runs"), window, text_col))
-    deep = staged(windows.groupBy("seed", "path").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed", "path"))
-    single = windows.where("lone").join(deep, ["seed", "path"]).select("doc", "twin", "first", F.lit(1).alias("n"))
-
+    single = _repeated_suffixes(rows, stretches, window, group_suffixes, text_col).withColumn("n", F.lit(1))
     marks = ranges.unionByName(single).groupBy("doc", "twin").agg(F.collect_set(F.struct("first", "n")).alias("marks"))
     marked = rows.join(marks, ["doc", "twin"], "left").withColumn(
         "marks", F.coalesce("marks", F.array().cast("array<struct<first:int,n:int>>")))

@@ -54,6 +54,30 @@ def test_repeated_passages_equal_brute_force(docs):
     assert cut[0] is None and cut[11] == TEXTS[11] and cut[7] == ""
 
 
+def test_small_groups_of_suffixes_find_the_same_repeats(spark):
+    # Made-up texts that share stretches of every length around the window's, in changing company.
+    rng = random.Random(11)
+    shared = [" ".join(rng.choice("abc") for _ in range(n)) for n in (3, 5, 6, 7, 9, 14)]
+    texts = [" ".join(rng.choice([*shared, *"abcdefgh"]) for _ in range(12)) for _ in range(60)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    split = [t.split() for t in texts]
+    times = Counter(tuple(w[k:k + 6]) for w in split for k in range(len(w) - 5))
+    want = {}
+    for key, words in enumerate(split):
+        gone = {j for k in range(len(words) - 5) if times[tuple(words[k:k + 6])] > 1 for j in range(k, k + 6)}
+        want[key] = " ".join(w for k, w in enumerate(words) if k not in gone)
+    for size in (1, 4, 1000):
+        found = repeats.without_repeats(made, window=6, seed_words=2, group_suffixes=size).select("row.doc_id", "kept")
+        assert {r.doc_id: " ".join(r.kept.split()) for r in found.collect()} == want
+
+
+def test_suffixes_below_deep_nodes():
+    prefixes = np.array([5, 5, 5, 9, 9, 5, -1])
+    rests = np.array([[1, 2], [1, 3], [1, 2], [1, 2], [7, 2], [1, 2], [1, 3]], dtype=np.uint64)
+    assert repeats.below_deep_nodes(prefixes, rests).tolist() == [True, False, True, False, False, True, False]
+    assert repeats.below_deep_nodes(prefixes[:1], rests[:1]).tolist() == [False]
+
+
 def test_simhash_groups_equal_brute_force(docs):
     got = {r.doc_id: r for r in simhash.simhash_report(docs).collect()}
     prints = {}
