@@ -13,8 +13,8 @@ no further words. Few suffixes reach a tree:
 2. A run of suffixes covers a stretch of words. Equal stretches are combined
    before any suffix is sent: all their windows repeat, and one occurrence stands
    for them in the trees.
-3. The remaining suffixes are counted by their first words, half a window of
-   them. A suffix whose prefix occurs once is dropped. A prefix with more suffixes
+3. The remaining suffixes are counted by their first words, three quarters of a
+   window. A suffix whose prefix occurs once is dropped. A prefix with more suffixes
    than fit one group is lengthened, up to the whole window.
 4. Each group of whole prefixes becomes one task's trees. Suffixes below an inner
    node as deep as the window repeat; those of neighbouring places together cover
@@ -95,14 +95,14 @@ def _runs(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     return docs.select("doc", "twin", "text").mapInArrow(runs, RUN_COLUMNS)
 
 
-def _prefixes(opened: DataFrame, lengths: list[int], text_col: str) -> DataFrame:
+def _prefixes(opened: DataFrame, lengths: list[int]) -> DataFrame:
     """The suffixes of the runs listed in each document's ``runs``, each with the
     codes of its prefixes of the given ``lengths``."""
     names = [f"prefix{k}" for k in range(len(lengths))]
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(2).field(text_col)
+            texts = batch.column(2)
             for at, to in slices(texts):
                 part = batch.slice(at, to - at)
                 words, runs = words_of(texts.slice(at, to - at)), part.column(3)
@@ -174,19 +174,20 @@ def _tree_repeats(group: pa.Table) -> pa.Table:
 
 def _repeated_suffixes(rows: DataFrame, stretches: DataFrame, window: int, group_suffixes: int, text_col: str) -> DataFrame:
     """Places of windows that repeat although their stretch doesn't."""
-    lengths = sorted({window // 2, window * 3 // 4, window} - {0})
+    lengths = sorted({window * 3 // 4, window * 7 // 8, window} - {0})
     opened = (stretches.select("one.*", F.expr("times = 1").alias("lone")).groupBy("doc", "twin")
               .agg(F.collect_list(F.struct("first", "n", "lone")).alias("runs")))
-    left = staged(_prefixes(rows.join(opened, ["doc", "twin"]).select("doc", "twin", "row", "runs"), lengths, text_col))
+    left = staged(_prefixes(rows.join(opened, ["doc", "twin"]).select("doc", "twin", F.col("row")[text_col].alias("text"), "runs"), lengths))
     parts, total = [], 0
     for k in range(len(lengths) - 1):
         prefix = f"prefix{k}"
         sizes = staged(left.groupBy(prefix).agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
         fits = F.col("size") <= group_suffixes
         total += sizes.where(fits).agg(F.sum("size")).first()[0] or 0
-        shared = left.join(sizes, prefix)
-        parts.append(shared.where(fits).select("doc", "twin", "first", "lone", F.col(prefix).alias("prefix")))
-        left = shared.where(~fits).drop("size")
+        parts.append(left.select("doc", "twin", "first", "lone", F.col(prefix).alias("prefix"))
+                     .join(sizes.where(fits).select(F.col(prefix).alias("prefix")), "prefix"))
+        # Few prefixes are too common for one group; written apart, they are joined by their own size.
+        left = left.join(staged(sizes.where(~fits).select(prefix)), prefix).drop(prefix)
     # A prefix as long as the window is the deep node itself.
     nodes = staged(left.groupBy(f"prefix{len(lengths) - 1}").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"))
     found = left.where("lone").join(nodes, nodes.columns).select("doc", "twin", "first")
@@ -194,6 +195,7 @@ def _repeated_suffixes(rows: DataFrame, stretches: DataFrame, window: int, group
         return found
     places = reduce(DataFrame.unionByName, parts).groupBy("doc", "twin").agg(
         F.collect_list(F.struct("first", "lone", "prefix")).alias("places"))
+    # The same rows meet their marks in the same query, so the texts are shuffled once for both.
     suffixes = _suffixes(rows.join(places, ["doc", "twin"]).select("doc", "twin", "row", "places"), lengths[0], window, text_col)
     groups = F.expr(f"pmod(xxhash64(prefix), {total // group_suffixes + 1})")
     return found.unionByName(suffixes.groupBy(groups.alias("group")).applyInArrow(_tree_repeats, "doc long, twin long, first int"))
