@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +16,10 @@ def usable(vector: Column) -> Column:
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
-    """Rows of double precision from a column of usable vectors of equal length."""
+    """Rows of double precision from a column of usable vectors; unequal lengths raise an error."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if len(pc.unique(pc.list_value_length(vectors))) > 1:
+        raise ValueError("vectors of unequal length can't be compared")
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(vectors), -1) if len(vectors) else flat.reshape(0, 1)

@@ -8,6 +8,7 @@ import pytest
 
 from shiftlens.llm import near_vectors, neighbours, urls
 from shiftlens.llm.components import components
+from shiftlens.llm.vectors import matrix
 
 DRAW = np.random.default_rng(11)
 KIND = "vec_id long, embedding array<float>, score double"
@@ -86,3 +87,9 @@ def test_rules_and_reputation(spark):
     assert (got[0].host, got[0].path, got[6].host, got[7].path) == ("a.com", "/x", "", "")
     assert (got[100].verdict, got[101].verdict, got[900].verdict) == ("block", "allow", "block")
     assert len(got) == len(pages)
+
+
+def test_vectors_of_unequal_length_are_refused():
+    assert matrix(pa.array([[1.0, 2.0], [3.0, 4.0]])).tolist() == [[1, 2], [3, 4]]
+    with pytest.raises(ValueError, match="unequal length"):
+        matrix(pa.array([[1.0, 2.0], [1.0, 2.0, 3.0, 4.0]]))
