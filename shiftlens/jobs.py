@@ -355,6 +355,12 @@ def assignment_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return assignments.assignment_features(src, clock)
 
 
+def assignment_training_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Every past assignment with what was known that morning and its outcome, published as a table."""
+    src, clock = _ctx(spark, root, as_of)
+    return sinks.publish_table(assignments.assignment_training_set(src, clock), target or f"{shared_dir(spark)}/assignment_training_set")
+
+
 def assignment_lead_periods(spark: SparkSession, root: str) -> DataFrame:
     """Calendar boundaries from assignment to shift start in five units."""
     return assignments.assignment_lead_periods(Sources(spark, root))

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from shiftlens.clock import Clock
 from shiftlens.functions.dates import day_of_week, elapsed, local_time_in_column, period_last_day, period_start
+from shiftlens.operators.shape import select_except
+from shiftlens.plans.events import HISTORY_COUNTERS, PAIR_COUNTERS, history_on_mornings
 from shiftlens.sources.tables import Sources
 
+URGENT_EVENTS = (15, 26, 43)
+URGENT_HOURS = 25
+
 
 def paid_hours(start: str, end: str, break_minutes: str) -> F.Column:
     """(minute boundaries from start to end, minus the break) / 60, as a double.
@@ -29,6 +34,11 @@ def assignment_features(src: Sources, clock: Clock) -> DataFrame:
     log = src.worker_log.where((F.col("event") == 9) &
                                (F.col("created_at") >= clock.days_before_midnight(1)) &
                                (F.col("created_at") < clock.midnight))
+    return _on_uncancelled_shifts(log, src).select(clock.ds.alias("ds"), "*").drop("log_id")
+
+
+def _on_uncancelled_shifts(log: DataFrame, src: Sources) -> DataFrame:
+    """The log rows on uncancelled shifts, with the features of their shift."""
     shifts = src.shifts.where(F.col("is_cancelled") == 0).select(
         F.col("id").alias("shift_id"), "shift_group_id", "gig_id", "is_shift_lead", "business_rate_usd",
         "booking_fee_usd")
@@ -44,7 +54,7 @@ def assignment_features(src: Sources, clock: Clock) -> DataFrame:
     hours = paid_hours("starts_at", "ends_at", "break_length")
     local = local_time_in_column("starts_at", "place_timezone")
     return rows.select(
-        clock.ds.alias("ds"), F.col("business_id").alias("id_business_id"),
+        F.col("id").alias("log_id"), F.col("business_id").alias("id_business_id"),
         F.col("worker_id").alias("id_worker_id"), F.col("shift_id").alias("id_shift_id"),
         F.col("created_at").alias("ts_event_created_at"), F.col("recorded_at").alias("ts_event_recorded_at"),
         F.col("event").cast("int").alias("mc_event"), F.col("is_shift_lead").alias("b_is_shift_lead"),
@@ -70,6 +80,33 @@ def assignment_features(src: Sources, clock: Clock) -> DataFrame:
         local.alias("ts_local_starts_at"), F.col("starts_at").alias("ts_shift_group_starts_at"))
 
 
+def assignment_training_set(src: Sources, clock: Clock) -> DataFrame:
+    """One row per past assignment for models of late cancellations and no-shows.
+
+    Besides the shift's features it has the worker's and the pair's history as known on the
+    morning of the assignment, so that nothing written later leaks into it, and the outcome:
+    whether the worker dropped out less than 25 hours before the start, or later."""
+    log = src.worker_log
+    past = (_on_uncancelled_shifts(log.where(F.col("event") == 9), src)
+            .where(F.col("ts_shift_group_starts_at") < clock.as_of).dropDuplicates(["log_id"])
+            .withColumn("day", F.to_date("ts_event_created_at")))
+    asked = past.select(F.col("id_worker_id").alias("worker_id"), F.col("id_business_id").alias("business_id"), "day")
+    for by, counters in ((["worker_id"], HISTORY_COUNTERS), (["worker_id", "business_id"], PAIR_COUNTERS)):
+        history = history_on_mornings(src, asked.dropna(subset=by), by, counters)
+        keys = {name: f"id_{name}" for name in by}
+        past = past.join(history.withColumnsRenamed(keys), [*keys.values(), "day"], "left")
+    starts = (src.shifts.select(F.col("id").alias("shift_id"), "shift_group_id")
+              .join(src.shift_groups.select(F.col("id").alias("shift_group_id"), "starts_at"), "shift_group_id"))
+    dropped = (log.where(F.col("event").isin(*URGENT_EVENTS)).join(starts, "shift_id")
+               .where(elapsed("hour", "created_at", "starts_at") < URGENT_HOURS)
+               .groupBy(F.col("worker_id").alias("id_worker_id"), F.col("shift_id").alias("id_shift_id"))
+               .agg(F.max("created_at").alias("dropped_at")))
+    late = F.coalesce(F.col("dropped_at") > F.col("ts_event_created_at"), F.lit(False)).cast("int")
+    labelled = past.join(dropped, ["id_worker_id", "id_shift_id"], "left").withColumn("urgent_defect", late)
+    front = ["log_id", "id_business_id", "id_worker_id", "id_shift_id"]
+    return labelled.select(*front, *select_except(labelled, [*front, "day", "dropped_at", "mc_event"]).columns)
+
+
 def assignment_lead_periods(src: Sources) -> DataFrame:
     """For every assignment event on an existing shift and group: calendar boundaries
     crossed from when it was recorded to the shift start, in five units."""

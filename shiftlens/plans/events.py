@@ -159,7 +159,29 @@ def worker_history_changes(src: Sources, first_day: dt.date, last_day: dt.date)
     The counters of a morning are those of :func:`worker_history` at 00:00 from the log rows
     written until then. They only change on the day after a shift started or a log row was
     written, so one running sum per worker over these days gives all mornings at once."""
-    codes = {name: EVENT_CODES[flag.removeprefix("b_is_")] for name, flag in HISTORY_COUNTERS}
+    changed = _counter_changes(src, ["worker_id"], HISTORY_COUNTERS, first_day, last_day)
+    return changed.select(F.col("worker_id").alias("id_worker_id"), F.col("day").alias("valid_from"), F.lit(True).alias("present"), "state.*")
+
+
+def history_on_mornings(src: Sources, wanted: DataFrame, by: list[str], counters: list[tuple[str, str]]) -> DataFrame:
+    """History counters of the groups and days in ``wanted`` (columns ``by`` and ``day``), as they
+    stood at 00:00 from the log rows written until then; NULL for a group without any past shift.
+
+    A group has at most one change and one question a day, so however many log rows a worker
+    has, the search for each day's latest change sorts no more than two rows a day."""
+    changes = _counter_changes(src, by, counters, dt.date(1970, 1, 1), dt.date(9999, 1, 1))
+    asked = wanted.select(*by, "day").distinct().select(*by, "day", F.lit(True).alias("asked"))
+    both = changes.unionByName(asked, allowMissingColumns=True)
+    upto = Window.partitionBy(*by).orderBy("day", F.col("asked").asc_nulls_first())
+    found = both.withColumn("state", F.last("state", ignorenulls=True).over(upto)).where("asked")
+    return found.select(*by, "day", "state.*")
+
+
+def _counter_changes(src: Sources, by: list[str], counters: list[tuple[str, str]], first_day: dt.date,
+                     last_day: dt.date) -> DataFrame:
+    """The days on which the counters of a group (a worker, or a worker and business) change, with
+    all counters as ``state``. Shifts without a known business are in no pair."""
+    codes = {name: EVENT_CODES[flag.removeprefix("b_is_")] for name, flag in counters}
     kept = src.worker_log.where(F.col("shift_id").isNotNull() & (F.col("is_deleted") == 0))
     seen = kept.groupBy("worker_id", "shift_id").agg(
         F.min("created_at").alias("known_at"), *[F.min(F.when(F.col("event") == code, F.col("created_at"))).alias(name)
@@ -169,20 +191,22 @@ def worker_history_changes(src: Sources, first_day: dt.date, last_day: dt.date)
         day = F.greatest(F.date_add(F.to_date(ts), 1), F.date_add(F.to_date("start"), 1), F.lit(first_day))
         return F.when(F.col(ts).isNotNull(), day)
 
-    placed = flags_with_start(seen, src).where(F.col("start").isNotNull()).select(
-        "worker_id", "shift_id", "start", counts_from("known_at").alias("day_known"), *[counts_from(name).alias(name) for name in codes])
+    paired = "business_id" in by
+    known = F.col("start").isNotNull() & (F.col("business_id").isNotNull() if paired else F.lit(True))
+    placed = flags_with_start(seen, src, with_business=paired).where(known).select(
+        *by, "shift_id", "start", counts_from("known_at").alias("day_known"), *[counts_from(name).alias(name) for name in codes])
     shift = F.struct("start", "shift_id", *codes)
     days = F.array_compact(F.array_distinct(F.array("day_known", *codes)))
-    daily = placed.withColumn("day", F.explode(days)).where(F.col("day") <= F.lit(last_day)).groupBy("worker_id", "day").agg(
+    daily = placed.withColumn("day", F.explode(days)).where(F.col("day") <= F.lit(last_day)).groupBy(*by, "day").agg(
         *[F.count(F.when(F.col(name) == F.col("day"), 1)).alias(f"new_{name}") for name in codes],
         F.max(F.when(F.col("day_known") == F.col("day"), shift)).alias("newest"))
-    in_order = Window.partitionBy("worker_id").orderBy("day")
+    in_order = Window.partitionBy(*by).orderBy("day")
     upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = daily.withColumn("latest", F.max("newest").over(upto)).select("worker_id", "day", F.struct(*[
+    totals = daily.withColumn("latest", F.max("newest").over(upto)).select(*by, "day", F.struct(*[
         (F.sum(f"new_{name}").over(upto) - F.coalesce((F.col("latest")[name] <= F.col("day")).cast("long"), F.lit(0))).alias(
             f"rv_int_running_{name}") for name in codes]).alias("state"))
     changed = totals.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
-    return changed.select(F.col("worker_id").alias("id_worker_id"), F.col("day").alias("valid_from"), F.lit(True).alias("present"), "state.*")
+    return changed.drop("before")
 
 
 def worker_upcoming(src: Sources, clock: Clock, mode: str = "as_defined",
