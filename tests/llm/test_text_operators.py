@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -180,6 +181,23 @@ def test_remembered_stretches_give_the_tokenizers_ids(text):
     assert tokens([text, text])[1] == tokens._ids(text)
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    tokens = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_NAME))
+    tokens(["a word, a word. word; word! word|\nword"])
+    assert sorted(tokens.known) == sorted(["a", " a", " word", "\nword", ",", ".", ";", "!", "|"])
+
+
+def test_texts_cut_at_odd_characters_give_the_tokenizers_ids():
+    tokens = packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_NAME))
+    # Made-up texts of blanks of all kinds, marks, wide letters and a control string.
+    parts = ["a", "b", "Z", "0", "19", ".", ",", "'s", "_", " ", "  ", "\n", "\t", "\r", "\v", "\0", "\x1c", "\x85", "\xa0", "\u2003", "\u2028",
+             "\u3000", "é", "à", "ß", "中", "倀", "\u0301", "²", "😀", " the", "<|endoftext|>"]
+    choose = random.Random(7)
+    texts = [None, *("".join(choose.choices(parts, k=choose.randrange(12))) for _ in range(5000)), None]
+    found = tokens(pa.array(["cut off", *texts]).slice(1))
+    assert found == [tokens._ids(t or "") for t in texts]
+
+
 def test_pieces_equal_the_models_own_and_decode(docs):
     coder = pieces.coder(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_NAME))
     from sentencepiece import SentencePieceProcessor
