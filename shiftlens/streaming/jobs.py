streaming_session_rollup: carry only the columns that sessions need

Symptom: streaming_session_rollup decoded every event's page, properties and device each time a micro-batch was used, and shuffled and stored them, though no session needs them.
Evidence: inside a micro-batch no column pruning reaches the files; over 1.7 million events in four batches the job shuffled 224 MB, used 0.23 GB of disk and took 1624 task seconds and 829 JVM CPU seconds a GB.
Fix: the stream selects the five columns of a rollup before its micro-batches start, so scans, de-duplication and the stored state hold only these.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1082 -> 757 s, shuffle 2.43 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.38 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 318 -> 183 MB; at 6 GB of input CPU 3771 -> 2359 s, shuffle 15.38 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 25.26 -> 20.06 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 520 MB; with hot keys, at 1 GB of input CPU 1094 -> 803 s, shuffle 2.63 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.51 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 304 -> 183 MB.

@@ -83,6 +83,7 @@ def _replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
 
 
 SESSION = ["event_day", "worker_id", "session_id"]
+SESSION_SOURCE = ["event_id", "user_id", "session_id", "event_type", "client_event_time"]  # what a rollup needs of an event
 SESSION_PARTS = ("event_day date, worker_id bigint, session_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
                  "num_event_types bigint, num_event_ids bigint, event_types array<string>, batch int")
 
@@ -91,10 +92,11 @@ def session_rollup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                           checkpoint_dir: str, trigger_once: bool = True):
     """Keep the per day, worker and session rollup current as clickstream files land.
 
-    Each micro-batch stores its new events under ``state_dir`` and what they add to their
-    sessions under ``rollup_dir/batch=N``; :func:`read_session_rollup` puts these parts
-    together. No batch reads the events of earlier ones again, but for the ids that show
-    which are new, and events may arrive days late."""
+    Each micro-batch stores its new events under ``state_dir``, with the columns that the
+    rollup needs, and what they add to their sessions under ``rollup_dir/batch=N``;
+    :func:`read_session_rollup` puts these parts together. No batch reads the events of
+    earlier ones again, but for the ids that show which are new, and events may arrive
+    days late."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = store_new_rows(batch, batch_id, state_dir, "event_id", "client_event_time", "event_day")
@@ -104,7 +106,8 @@ def session_rollup_stream(spark: SparkSession, landing_dir: str, state_dir: str,
             F.collect_set("event_type").alias("event_types"))
         _replace_partitions(parts.withColumn("batch", F.lit(batch_id)), rollup_dir, "batch")
 
-    events = read_landing(spark, landing_dir, "app_events")
+    # Chosen before the stream starts: inside a micro-batch every use reads all columns it was given.
+    events = read_landing(spark, landing_dir, "app_events").select(*SESSION_SOURCE)
     return _run(events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftlens import jobs
+from shiftlens.plans.clickstream import app_session_rollup
 from shiftlens.session import shared_dir
 from shiftlens.sources.tables import Sources
 from shiftlens.streaming import jobs as streams
@@ -25,6 +26,24 @@ def test_events_that_land_weeks_late_are_kept_once(spark, odd_tables, scratch_di
     assert stored.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
 
 
+def test_session_stream_carries_only_the_columns_of_a_rollup(spark, scratch_dir):
+    # made up: events that come twice, late, without a user, type or session, or for another day
+    rows = [(i, [7, 7, None, 0][i % 4], ["12", " 12 ", None, "x1", "13"][i % 5], [None, "tap", "view"][i % 3], f"2026-03-0{1 + i % 2} 10:{i:02d}:00")
+            for i in range(40)]
+    events = spark.createDataFrame(rows, "event_id long, session_id long, user_id string, event_type string, at string").select(
+        "event_id", "session_id", "user_id", F.lit("phone").alias("device_id"), "event_type", F.col("at").cast("timestamp_ntz").alias("client_event_time"),
+        F.lit("2026-03-09").cast("timestamp_ntz").alias("server_received_at"), F.lit("/a").alias("page_url"), F.lit("{}").alias("event_properties"))
+    landing, state, rollup = (f"{scratch_dir}/{name}" for name in ("landing", "state", "rollup"))
+    for name, part in (("a", "event_id >= 15"), ("b", "event_id < 25")):
+        landed = events.where(part)
+        landed.unionByName(landed.where("event_id % 7 = 0")).write.parquet(f"{landing}/slice={name}")
+        streams.session_rollup_stream(spark, landing, state, rollup, f"{scratch_dir}/progress")
+    whole = app_session_rollup(events)
+    got = streams.read_session_rollup(spark, rollup).select(whole.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect())) != []
+    assert {*spark.read.parquet(state).columns} == {"event_id", "user_id", "session_id", "event_type", "client_event_time", "event_day", "batch"}
+
+
 @pytest.mark.parametrize("run_id", ["2026-03-15", "0012", "2026-03-15T12:00:00"])
 def test_a_snapshot_run_can_be_repeated(spark, odd_tables, scratch_dir, run_id):
     def once():
