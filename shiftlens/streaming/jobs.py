@@ -36,6 +36,11 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str, max_files: i
     return reader.parquet(landing_dir)
 
 
+def day_spans(rows: DataFrame, day: str, ts: str) -> DataFrame:
+    """The first and last ``ts`` (``lo`` and ``hi``) of each ``day``. Repeated deliveries don't change them."""
+    return rows.groupBy(day).agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
+
+
 def store_new_rows(batch: DataFrame, batch_id: int, store_dir: str, key: str, ts: str, day: str) -> DataFrame:
     """Store the rows of a micro-batch whose ``key`` is not stored yet, under
     ``store_dir/batch=N`` by calendar day of ``ts`` (column ``day``), and return them.
@@ -45,9 +50,10 @@ def store_new_rows(batch: DataFrame, batch_id: int, store_dir: str, key: str, ts
     batch's own on a replay."""
     from shiftlens.sources import sinks
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key]).withColumn(day, F.to_date(ts))
+    delivered = batch.withColumn(day, F.to_date(ts))
+    rows = delivered.dropDuplicates([key])
     if sinks.path_exists(spark, store_dir):
-        spans = rows.groupBy(day).agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).collect()
+        spans = day_spans(delivered, day, ts).collect()
         schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.IntegerType())])
         near = F.lit(False)
         for span in spans:

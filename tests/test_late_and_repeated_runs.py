@@ -26,6 +26,26 @@ def test_events_that_land_weeks_late_are_kept_once(spark, odd_tables, scratch_di
     assert stored.count() == stored.select("event_id").distinct().count() == events.select("event_id").distinct().count()
 
 
+def test_repeats_are_found_without_grouping_a_batch_by_id_twice(spark, scratch_dir, monkeypatch):
+    # made up: rows that come twice in a batch, again in a later one, and without an id or a time
+    early = [(1, "2026-03-01 08:00:00"), (1, "2026-03-01 08:00:00"), (2, "2026-03-02 09:00:00"), (3, None), (None, "2026-03-01 07:00:00")]
+    late = [(2, "2026-03-02 09:00:00"), (3, None), (4, "2026-03-02 09:00:00"), (4, "2026-03-02 09:00:00"), (None, "2026-03-01 07:00:00")]
+    plans, spans = [], streams.day_spans
+
+    def seen(*args):
+        plans.append(spans(*args)._jdf.queryExecution().executedPlan().toString())
+        return spans(*args)
+
+    monkeypatch.setattr(streams, "day_spans", seen)
+    stored = []
+    for number, rows in enumerate((early, late, late)):
+        batch = spark.createDataFrame(rows, "id long, at string").select("id", F.col("at").cast("timestamp_ntz").alias("at"))
+        new = streams.store_new_rows(batch, min(number, 1), f"{scratch_dir}/store", "id", "at", "day")  # the last one is a replay
+        stored.append(sorted((r["id"] or 0) for r in new.collect()))
+    assert stored == [[0, 1, 2, 3], [0, 4], [0, 4]]
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 def test_session_stream_carries_only_the_columns_of_a_rollup(spark, scratch_dir):
     # made up: events that come twice, late, without a user, type or session, or for another day
     rows = [(i, [7, 7, None, 0][i % 4], ["12", " 12 ", None, "x1", "13"][i % 5], [None, "tap", "view"][i % 3], f"2026-03-0{1 + i % 2} 10:{i:02d}:00")
